@@ -10,9 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from subscope.model import read_tables
+from pyspark.sql import functions as F
+
+from subscope.model import read_tables, table_path
 from subscope.operators import accounts, churn, engagement, plan_moves, quality, reports, revenue, views
-from subscope.session import run_date
+from subscope.session import run_date, work_dir
+from subscope.sources import dump, keys, load, scan
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -413,3 +416,44 @@ def recently_active_users_approx(spark: SparkSession, data_dir: str) -> DataFram
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`subscope.operators.reports.kpi_summary` over ``data_dir`` at the run date."""
     return reports.kpi_summary(read_tables(spark, data_dir), run_date(spark))
+
+
+def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the payments table under its declared schema."""
+    return scan.typed_scan(spark, table_path(data_dir, "payments"), "payments")
+
+
+def _seed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan.typed_scan(spark, table_path(data_dir, "seed_lines"), "seed_lines")
+
+
+def ingest_insert_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the dump lines of ``data_dir`` into raw fields per table."""
+    return dump.ingest_insert_dump(_seed_lines(spark, data_dir))
+
+
+def conform_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the well-formed payments dump lines to declared types."""
+    raw = dump.ingest_insert_dump(_seed_lines(spark, data_dir)).where(
+        (F.col("table_name") == "payments") & F.col("reject_reason").isNull()
+    )
+    return dump.conform_types(raw, "payments")
+
+
+def enforce_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark repeated payment ids in the stored payments table."""
+    stored = keys.with_row_identity(
+        scan.typed_scan(spark, table_path(data_dir, "payments"), "payments")
+    )
+    return keys.enforce_primary_key(stored, "payment_id", "_row_id").drop("_row_id")
+
+
+def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows of ``data_dir`` whose declared parent is missing."""
+    return keys.enforce_foreign_keys(read_tables(spark, data_dir))
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump lines of ``data_dir`` into a new store under the
+    session's checkpoint folder and return the per-table counts."""
+    return load.load_dataset(spark, _seed_lines(spark, data_dir), work_dir(spark, "load"))
