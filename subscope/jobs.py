@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from subscope.model import read_tables, table_path
+from subscope.model import SCHEMAS, read_tables, table_path
 from subscope.operators import accounts, churn, engagement, plan_moves, quality, reports, revenue, views
+from subscope.plans import files, layout
 from subscope.session import run_date, work_dir
 from subscope.sources import dump, keys, load, scan
 
@@ -457,3 +458,49 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the dump lines of ``data_dir`` into a new store under the
     session's checkpoint folder and return the per-table counts."""
     return load.load_dataset(spark, _seed_lines(spark, data_dir), work_dir(spark, "load"))
+
+
+def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scan.typed_scan(spark, table_path(data_dir, "payments"), "payments")
+
+
+def bucket_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments rewritten as 16 buckets on subscription_id, read back."""
+    return layout.bucket_by_key(
+        _payments(spark, data_dir), "subscription_id", 16, work_dir(spark, "bucketed")
+    )
+
+
+def partition_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments rewritten as one folder per month of payment_date, read back."""
+    return layout.partition_by_month(
+        _payments(spark, data_dir), "payment_date", work_dir(spark, "by-month")
+    )
+
+
+def cluster_by_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments rewritten range-split and sorted on payment_status, read back."""
+    return layout.cluster_by_filter(
+        _payments(spark, data_dir), "payment_status", work_dir(spark, "clustered")
+    )
+
+
+def cluster_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage logs rewritten as 16 buckets on user_id sorted by activity_date,
+    read back."""
+    usage = scan.typed_scan(spark, table_path(data_dir, "usage_logs"), "usage_logs")
+    return layout.cluster_composite(
+        usage, "user_id", "activity_date", 16, work_dir(spark, "composite")
+    )
+
+
+def layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Partitions, files, rows and bytes of the eight stored tables."""
+    return files.layout_inventory(
+        spark, {name: table_path(data_dir, name) for name in SCHEMAS}
+    )
+
+
+def optimize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All eight tables rewritten in their default layouts; row counts."""
+    return layout.optimize_layout(read_tables(spark, data_dir), work_dir(spark, "layout"))
