@@ -17,6 +17,7 @@ from subscope.operators import accounts, churn, engagement, plan_moves, quality,
 from subscope.plans import files, layout
 from subscope.session import run_date, work_dir
 from subscope.sources import dump, keys, load, scan
+from subscope.streaming import summaries
 
 
 def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -504,3 +505,26 @@ def layout_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def optimize_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eight tables rewritten in their default layouts; row counts."""
     return layout.optimize_layout(read_tables(spark, data_dir), work_dir(spark, "layout"))
+
+
+def _stream_source(data_dir: str, table: str) -> str:
+    """A glob matching exactly the stored table: a file stream source watches
+    a directory or a glob, not a single file."""
+    path = table_path(data_dir, table)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def usage_engagement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the usage rows of ``data_dir`` into the engagement summary."""
+    base = work_dir(spark, "engagement-stream")
+    return summaries.usage_engagement_stream(
+        spark, _stream_source(data_dir, "usage_logs"), f"{base}/table", f"{base}/checkpoint"
+    )
+
+
+def payments_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the payment rows of ``data_dir`` into revenue per month."""
+    base = work_dir(spark, "revenue-stream")
+    return summaries.payments_revenue_stream(
+        spark, _stream_source(data_dir, "payments"), f"{base}/table", f"{base}/checkpoint"
+    )
