@@ -51,9 +51,9 @@ def with_global_position(
     within the partition, so no further shuffle is needed.
     """
     n = _partitions(df, num_partitions)
+    split = df.repartitionByRange(n, *order)
     ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        split.sortWithinPartitions(*order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn(
             "_idx",
@@ -61,7 +61,9 @@ def with_global_position(
             - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS),
         )
     )
-    offsets = _partition_offsets(ranged, F.lit(1))
+    # Both branches read the same range exchange (Spark reuses it), so the
+    # partition numbers agree; the count branch needs no sort.
+    offsets = _partition_offsets(split.withColumn("_part", F.spark_partition_id()), F.lit(1))
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn("_pos", F.col("_offset") + F.col("_idx") + 1)

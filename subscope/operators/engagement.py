@@ -121,7 +121,7 @@ def power_users(t: Tables, buckets: int = 5) -> DataFrame:
     """
     sessions = t.usage_logs.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
     ordered = with_global_position(sessions, [F.desc("sessions"), F.asc("user_id")])
-    top = F.ceil(F.col("_total") / F.lit(buckets))
+    top = F.expr(f"(_total + {buckets - 1}) div {buckets}")
     return ordered.where(F.col("_pos") <= top).select("user_id", "sessions")
 
 
