@@ -28,6 +28,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from subscope.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS
 from subscope.sources.dump import conform_types, ingest_insert_dump
@@ -57,9 +58,16 @@ def _commits(spark: SparkSession, store: str) -> list[tuple[str, str]]:
     return sorted(first.items())
 
 
-def read_store_table(spark: SparkSession, store: str, table: str) -> DataFrame:
+def read_store_table(
+    spark: SparkSession,
+    store: str,
+    table: str,
+    commits: list[tuple[str, str]] | None = None,
+) -> DataFrame:
     """All committed rows of ``table`` in a store, under its declared schema."""
-    paths = [f"{attempt}/{table}" for _batch, attempt in _commits(spark, store)]
+    if commits is None:
+        commits = _commits(spark, store)
+    paths = [f"{attempt}/{table}" for _batch, attempt in commits]
     if not paths:
         return spark.createDataFrame([], SCHEMAS[table])
     return spark.read.schema(SCHEMAS[table]).parquet(*paths)
@@ -87,6 +95,7 @@ def _load_table(
     attempt: str,
     parsed: DataFrame,
     table: str,
+    commits: list[tuple[str, str]],
 ) -> None:
     key = PRIMARY_KEYS[table]
     columns = SCHEMAS[table].fieldNames()
@@ -99,7 +108,7 @@ def _load_table(
     valid = typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
     # Keys already held by committed batches are taken.
-    earlier = read_store_table(spark, store, table).select(F.col(key).alias("_taken"))
+    earlier = read_store_table(spark, store, table, commits).select(F.col(key).alias("_taken"))
     fresh = valid.join(earlier, valid[key] == earlier["_taken"], "left_anti")
     first = fresh.groupBy(key).agg(F.min(F.struct("line_no", "line_id")).alias("_first"))
     first_ids = first.select(F.col("_first.line_id").alias("line_id"), F.lit(True).alias("_first"))
@@ -118,13 +127,17 @@ def _load_table(
         if child != table:
             continue
         pk = PRIMARY_KEYS[parent]
-        parents = read_store_table(spark, store, parent).select(pk).unionByName(
+        parents = read_store_table(spark, store, parent, commits).select(pk).unionByName(
             spark.read.schema(SCHEMAS[parent]).parquet(f"{attempt}/{parent}").select(pk)
         )
         flag = f"_has_{column}"
         parents = parents.select(F.col(pk).alias(column), F.lit(True).alias(flag)).distinct()
         checked = checked.join(parents, column, "left")
         reason = F.when(reason.isNotNull(), reason).when(F.col(flag).isNull(), F.lit(why))
+    # Both outputs come from the typed, key-checked rows; keep them between
+    # the two writes instead of converting and joining twice.  Lost blocks
+    # are recomputed from the staged lines.
+    typed.persist(StorageLevel.MEMORY_AND_DISK)
     checked = checked.withColumn("reject_reason", reason)
     accepted = checked.where(F.col("reject_reason").isNull()).select(*columns)
     orphans = checked.where(F.col("reject_reason").isNotNull())
@@ -137,6 +150,7 @@ def _load_table(
         .unionByName(_rejects(orphans, table))
     )
     rejected.write.mode("errorifexists").parquet(f"{attempt}/_rejected/{table}")
+    typed.unpersist()
 
 
 def load_batch(spark: SparkSession, seed_lines: DataFrame, store: str, batch: str) -> DataFrame:
@@ -146,7 +160,8 @@ def load_batch(spark: SparkSession, seed_lines: DataFrame, store: str, batch: st
     eight tables.  Rerunning a committed batch returns its recorded counts
     without loading again.
     """
-    for done_batch, attempt in _commits(spark, store):
+    commits = _commits(spark, store)
+    for done_batch, attempt in commits:
         if done_batch == batch:
             return _batch_counts(spark, attempt)
     attempt = f"{store}/batches/{batch}-{uuid.uuid4().hex}"
@@ -155,7 +170,7 @@ def load_batch(spark: SparkSession, seed_lines: DataFrame, store: str, batch: st
     )
     parsed = spark.read.parquet(f"{attempt}/_parsed")
     for table in LOAD_ORDER:
-        _load_table(spark, store, attempt, parsed, table)
+        _load_table(spark, store, attempt, parsed, table, commits)
 
     rejects = spark.read.schema(REJECT_SCHEMA).parquet(f"{attempt}/_rejected/*")
     counts = None
