@@ -528,3 +528,18 @@ def payments_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.payments_revenue_stream(
         spark, _stream_source(data_dir, "payments"), f"{base}/table", f"{base}/checkpoint"
     )
+
+
+def revenue_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.revenue.revenue_by_acquisition_channel` over ``data_dir``."""
+    return revenue.revenue_by_acquisition_channel(read_tables(spark, data_dir))
+
+
+def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.engagement.monthly_active_users` over ``data_dir``."""
+    return engagement.monthly_active_users(read_tables(spark, data_dir))
+
+
+def ticket_stats_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.engagement.ticket_stats_by_issue_type` over ``data_dir``."""
+    return engagement.ticket_stats_by_issue_type(read_tables(spark, data_dir))

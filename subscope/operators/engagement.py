@@ -174,3 +174,33 @@ def engaged_without_subscription(t: Tables, more_than: int = 10) -> DataFrame:
         .join(active, "user_id", "left_anti")
         .select("user_id", "total_sessions", "total_minutes")
     )
+
+
+def monthly_active_users(t: Tables) -> DataFrame:
+    """Distinct users with a session in each ``yyyy-MM`` month, in month
+    order (users need not exist in users).  Distinct (user, month) pairs are
+    formed first, so a very active user is one row per month."""
+    return (
+        t.usage_logs.select("user_id", F.trunc("activity_date", "month").alias("_m"))
+        .distinct()
+        .groupBy("_m")
+        .agg(F.count(F.lit(1)).alias("active_users"))
+        .orderBy("_m")
+        .select(ym("_m").alias("month"), "active_users")
+    )
+
+
+def ticket_stats_by_issue_type(t: Tables) -> DataFrame:
+    """Per stored issue type: tickets, tickets with a resolved date, and the
+    truncated mean days to resolve over those (null when none is
+    resolved).  A null issue type is one group."""
+    days = F.datediff("resolved_date", "created_date").cast("long")
+    return (
+        t.support_tickets.select("issue_type", days.alias("_days"))
+        .groupBy("issue_type")
+        .agg(
+            F.count(F.lit(1)).alias("tickets"),
+            F.count("_days").alias("resolved_tickets"),
+            int_avg("_days").alias("avg_resolution_days"),
+        )
+    )

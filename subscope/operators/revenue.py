@@ -269,3 +269,18 @@ def top_countries(t: Tables, n: int = 5) -> DataFrame:
         .orderBy(F.desc("revenue"), F.asc_nulls_first("country"))
         .limit(n)
     )
+
+
+def revenue_by_acquisition_channel(t: Tables) -> DataFrame:
+    """Successful revenue per stored acquisition channel of the paying user,
+    largest first; payments whose subscription or user is missing are left
+    out, and a null channel is one group.  Which channels bring paying
+    customers, not just sign-ups."""
+    users = t.users.select("user_id", "acquisition_channel")
+    return (
+        paid_by_user(t)
+        .join(users, "user_id")
+        .groupBy("acquisition_channel")
+        .agg(F.sum("_revenue").alias("revenue"))
+        .orderBy(F.desc("revenue"))
+    )
