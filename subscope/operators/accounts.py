@@ -54,7 +54,7 @@ def avg_subscription_days(t: Tables, as_of: str | dt.date | None = None) -> Data
 def inactive_users_with_active_subscription(t: Tables) -> DataFrame:
     """Users whose status is exactly ``Inactive`` and who hold a subscription
     whose status is exactly ``Active``."""
-    active = vw_active_subscriptions(t).select("user_id")
+    active = vw_active_subscriptions(t).select("user_id").distinct()
     return (
         t.users.where(F.col("status") == INACTIVE)
         .join(active, "user_id", "left_semi")

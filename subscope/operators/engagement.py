@@ -167,7 +167,7 @@ def usage_drop(t: Tables, factor: float = 0.5) -> DataFrame:
 def engaged_without_subscription(t: Tables, more_than: int = 10) -> DataFrame:
     """Users with more than ``more_than`` sessions and no ``Active``
     subscription: a conversion target list."""
-    active = vw_active_subscriptions(t).select("user_id")
+    active = vw_active_subscriptions(t).select("user_id").distinct()
     return (
         vw_user_engagement(t)
         .where(F.col("total_sessions") > more_than)

@@ -37,7 +37,7 @@ def early_payments_rows(t: Tables) -> DataFrame:
 
 
 def missing_cancellations_rows(t: Tables) -> DataFrame:
-    records = t.cancellations.select("subscription_id")
+    records = t.cancellations.select("subscription_id").distinct()
     return t.subscriptions.where(F.col("subscription_status") == CANCELLED).join(
         records, "subscription_id", "left_anti"
     )
@@ -67,14 +67,16 @@ def duplicate_payment_groups_rows(t: Tables) -> DataFrame:
 
 
 def inactive_users_with_usage_rows(t: Tables) -> DataFrame:
+    # Distinct ids first: a user with a huge share of sessions becomes one
+    # row before the join instead of one skewed join partition.
     return t.users.where(F.col("status") == INACTIVE).join(
-        t.usage_logs.select("user_id"), "user_id", "left_semi"
+        t.usage_logs.select("user_id").distinct(), "user_id", "left_semi"
     )
 
 
 def active_users_without_subscription_rows(t: Tables) -> DataFrame:
     return t.users.where(F.col("status") == ACTIVE).join(
-        t.subscriptions.select("user_id"), "user_id", "left_anti"
+        t.subscriptions.select("user_id").distinct(), "user_id", "left_anti"
     )
 
 
@@ -188,22 +190,66 @@ CHECKS = {
 }
 
 
-def quality_report(t: Tables) -> DataFrame:
-    """All twelve checks as one job: (check_name, offending), one row each.
+def _payment_checks(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """The five payment checks from one pass over payments.
 
-    The single-table payment checks share one scan; Spark reuses the
-    exchanges that several checks have in common.
+    Payments are grouped once by (subscription, date, amount); duplicate
+    groups, zero successful and negative payments are read off those groups,
+    which are then rolled up per (subscription, date) and joined once to
+    subscriptions for orphans and early payments.
     """
-    p = t.payments.agg(
-        F.count_if((F.col("payment_status") == SUCCESS) & (F.col("amount") == 0)).alias(
-            "zero_amount_success_payments"
+    groups = t.payments.groupBy("subscription_id", "payment_date", "amount").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if((F.col("payment_status") == SUCCESS) & (F.col("amount") == 0)).alias("_zero"),
+    )
+    by_group = groups.agg(
+        F.count_if(F.col("_n") > 1).alias("duplicate_payment_groups"),
+        F.coalesce(F.sum("_zero"), F.lit(0)).alias("zero_amount_success_payments"),
+        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("_n"))), F.lit(0)).alias(
+            "negative_payments"
         ),
-        F.count_if(F.col("amount") < 0).alias("negative_payments"),
     )
+    subs = t.subscriptions.select(
+        "subscription_id", "start_date", F.lit(True).alias("_exists")
+    )
+    by_day = (
+        groups.groupBy("subscription_id", "payment_date")
+        .agg(F.sum("_n").alias("_n"))
+        .join(subs, "subscription_id", "left")
+        .agg(
+            F.coalesce(F.sum(F.when(F.col("_exists").isNull(), F.col("_n"))), F.lit(0)).alias(
+                "orphan_payments"
+            ),
+            F.coalesce(
+                F.sum(F.when(F.col("payment_date") < F.col("start_date"), F.col("_n"))), F.lit(0)
+            ).alias("early_payments"),
+        )
+    )
+    return by_group, by_day
+
+
+PAYMENT_CHECKS = (
+    "duplicate_payment_groups",
+    "zero_amount_success_payments",
+    "negative_payments",
+)
+PAYMENT_JOIN_CHECKS = ("orphan_payments", "early_payments")
+
+
+def quality_report(t: Tables) -> DataFrame:
+    """All twelve checks as one job: (check_name, offending), one row each.
+
+    The five payment checks share one pass over payments (see
+    :func:`_payment_checks`); the others are small aggregates over the
+    remaining tables.
+    """
+    by_group, by_day = _payment_checks(t)
     parts = []
     for name, check in CHECKS.items():
-        if name in ("zero_amount_success_payments", "negative_payments"):
-            df = p.select(F.col(name).alias("offending"))
+        if name in PAYMENT_CHECKS:
+            df = by_group.select(F.col(name).cast("long").alias("offending"))
+        elif name in PAYMENT_JOIN_CHECKS:
+            df = by_day.select(F.col(name).cast("long").alias("offending"))
         else:
             df = check(t).select(F.col(name).alias("offending"))
         parts.append(df.select(F.lit(name).alias("check_name"), "offending"))
