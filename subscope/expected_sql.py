@@ -14,7 +14,7 @@ from importlib import resources
 _PACKAGES = ("subscope.operators", "subscope.sources", "subscope.plans", "subscope.streaming")
 
 
-def oracle_statements() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Map of query name to its SQL statement."""
     out: dict[str, str] = {}
     for package in _PACKAGES:

@@ -1,11 +1,11 @@
-"""Every query with a reference SQL statement gives the same rows as DuckDB
+"""Every query with a plain SQL statement of its result gives the same rows as DuckDB
 running that statement over the same Parquet tables."""
 
 import duckdb
 import pytest
 
 from subscope import jobs
-from subscope.oracles import oracle_statements
+from subscope.expected_sql import expected_sql
 
 TABLES = (
     "plans",
@@ -18,7 +18,7 @@ TABLES = (
     "support_tickets",
     "seed_lines",
 )
-STATEMENTS = oracle_statements()
+STATEMENTS = expected_sql()
 
 
 def _sort_key(row):

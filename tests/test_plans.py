@@ -5,7 +5,7 @@ all user-level rows in one partition."""
 import pytest
 
 from subscope import jobs
-from subscope.oracles import oracle_statements
+from subscope.expected_sql import expected_sql
 
 # Jobs that write files or run streams are checked by their own tests.
 WRITERS = {
@@ -18,7 +18,7 @@ WRITERS = {
     "usage_engagement_stream",
     "payments_revenue_stream",
 }
-READ_ONLY = sorted(set(oracle_statements()) - WRITERS) + ["recently_active_users_approx"]
+READ_ONLY = sorted(set(expected_sql()) - WRITERS) + ["recently_active_users_approx"]
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
 
