@@ -18,12 +18,15 @@ ACTIVE = "Active"
 
 
 def plans_dim(t: Tables) -> DataFrame:
-    """The plan catalogue, marked for broadcast.
+    """The plan catalogue's join columns.
 
-    Plans are a fixed price list (a handful of rows that does not grow with
-    activity), so every join to it is a map-side broadcast join.
+    Plans are a price list of a handful of rows.  No broadcast is forced:
+    Spark broadcasts a join side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` (the plan file is a few
+    kilobytes) and falls back to a sort-merge join beyond it, so a catalogue
+    that grew unexpectedly would still join correctly.
     """
-    return F.broadcast(t.plans.select("plan_id", "plan_name", "price"))
+    return t.plans.select("plan_id", "plan_name", "price")
 
 
 def vw_active_subscriptions(t: Tables) -> DataFrame:

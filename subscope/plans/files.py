@@ -128,7 +128,7 @@ def compact_small_files(
         rows = table.where(F.col(partition_col).cast("string").isin(values)).withColumn(
             "_partition", F.col(partition_col).cast("string")
         )
-        slotted = rows.join(F.broadcast(slots), "_partition").withColumn(
+        slotted = rows.join(slots, "_partition").withColumn(
             "_slot", F.pmod(F.hash(*table.columns), F.col("_slots"))
         )
         (
