@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 from pyspark.storagelevel import StorageLevel
 
-from subscope.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS
+from subscope.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables
 from subscope.sources.dump import conform_types, ingest_insert_dump
 
 REJECT_SCHEMA = "table_name string, line_id bigint, reject_reason string"
@@ -219,3 +219,12 @@ def incremental_load(
     no-op that returns its counts.
     """
     return load_batch(spark, seed_lines, store, batch)
+
+
+def store_tables(spark: SparkSession, store: str) -> Tables:
+    """The committed contents of a store as :class:`Tables`, so every report
+    runs on loaded, validated data."""
+    commits = _commits(spark, store)
+    return Tables(
+        spark, None, {name: read_store_table(spark, store, name, commits) for name in SCHEMAS}
+    )
