@@ -29,6 +29,20 @@ def _table_name(prefix: str) -> str:
     return f"{re.sub(r'[^A-Za-z0-9_]', '_', prefix)}_{uuid.uuid4().hex[:12]}"
 
 
+# Aim for output files of about this size when the caller gives no count.
+TARGET_FILE_BYTES = 256 << 20
+
+
+def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Number of write tasks that gives files of about ``target_bytes``.
+
+    Uses the optimizer's size estimate of ``df`` (for a scan, the stored
+    bytes), so no data is read to decide it.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return max(1, -(-size // target_bytes))
+
+
 def month_column(date_col: str) -> str:
     """Name of the month column derived from a date column
     (``payment_date`` gives ``payment_month``)."""
@@ -73,12 +87,13 @@ def partition_by_month(
     Rows are range-partitioned on the date (then on ``tiebreak``, default the
     first column) before writing: each task holds a contiguous date range and
     writes one or two month folders, and a large month is spread over several
-    tasks instead of landing in one.
+    tasks instead of landing in one.  Without ``num_partitions`` the task
+    count follows the input size, for files of about 256 MB.
     """
     spark = df.sparkSession
     month = month_column(date_col)
     tiebreak = tiebreak or [df.columns[0]]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or planned_partitions(df)
     out = df.withColumn(month, F.trunc(date_col, "month"))
     (
         out.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in tiebreak])
@@ -102,11 +117,12 @@ def cluster_by_filter(
     order, so its row groups carry narrow min/max statistics and a scan with
     a filter on ``col`` skips the others.  A tiebreak column in the range key
     (default the first column) lets a value shared by most rows spread over
-    several files.  Nulls sort first and are kept.
+    several files.  Nulls sort first and are kept.  Without
+    ``num_partitions`` the file count follows the input size.
     """
     spark = df.sparkSession
     tiebreak = tiebreak or [df.columns[0]]
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or planned_partitions(df)
     order: list[Column] = [F.col(col).asc_nulls_first()] + [F.col(c) for c in tiebreak]
     (
         df.repartitionByRange(n, *order)
