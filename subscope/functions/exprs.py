@@ -40,7 +40,9 @@ def ratio_sql(numerator: str, denominator: str, precision: int = 5, scale: int =
 
     Only long arithmetic is used: the result in units of ``10**-scale`` is
     ``sign * (2*10**scale*|n| + |d|) div (2*|d|)``, which is exact for any
-    operands whose scaled numerator fits in 64 bits.
+    operands whose scaled numerator fits in 64 bits.  A value too large for
+    the result type (a growth rate after a month of one unit, say) is null
+    rather than failing the whole report.
     """
     unit = 10**scale
     n, d = f"({numerator})", f"({denominator})"
@@ -49,7 +51,7 @@ def ratio_sql(numerator: str, denominator: str, precision: int = 5, scale: int =
     )
     return (
         f"CASE WHEN {d} IS NULL OR {d} = 0 THEN NULL "
-        f"ELSE CAST(CAST({units} AS DECIMAL(38, 0)) / {unit} AS DECIMAL({precision}, {scale})) END"
+        f"ELSE TRY_CAST(CAST({units} AS DECIMAL(38, 0)) / {unit} AS DECIMAL({precision}, {scale})) END"
     )
 
 
