@@ -51,21 +51,19 @@ def typed_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
 
     The stored schema comes from the Parquet footers (no data is read to get
     it) and is checked first: a missing declared column or an incompatible
-    type fails the call instead of yielding nulls or wrong values.  Columns
-    that are stored but not declared are not returned, and values are passed
-    through unchanged.  The returned scan prunes columns and pushes filters
-    into the Parquet reader like any other.
+    type fails the call instead of yielding nulls or wrong values, and a file
+    whose footer disagrees fails when it is read.  Columns that are stored
+    but not declared are not returned, and values are passed through
+    unchanged (narrow integers widen to 64 bits).  The files are listed once;
+    the projection prunes columns and filters still reach the Parquet reader.
     """
     declared = declared_schema(table)
-    stored = spark.read.parquet(path).schema
-    check_stored_schema(stored, declared, table)
-    widened = any(
-        by.dataType != f.dataType
-        for f in declared.fields
-        for by in stored.fields
-        if by.name == f.name
-    )
-    if not widened:
-        return spark.read.schema(declared).parquet(path)
     raw = spark.read.parquet(path)
-    return raw.select([raw[f.name].cast(f.dataType).alias(f.name) for f in declared.fields])
+    check_stored_schema(raw.schema, declared, table)
+    stored = {f.name: f.dataType for f in raw.schema.fields}
+    return raw.select(
+        [
+            raw[f.name] if stored[f.name] == f.dataType else raw[f.name].cast(f.dataType).alias(f.name)
+            for f in declared.fields
+        ]
+    )
