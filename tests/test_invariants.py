@@ -50,3 +50,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert one == many
+
+
+def test_registered_views_answer_sql(spark, data_root):
+    from subscope.operators import views
+
+    t = read_tables(spark, f"{data_root}/odd")
+    counts = {r.view_name: r.row_count for r in views.register_views(t).collect()}
+    assert set(counts) == set(views.VIEWS)
+    for name, view in views.VIEWS.items():
+        assert rows(spark.sql(f"SELECT * FROM {name}")) == rows(view(t))
+        assert counts[name] == view(t).count()

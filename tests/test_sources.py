@@ -263,3 +263,17 @@ def test_load_matches_line_by_line_loader(spark, data_root, folder):
     assert again == counts
     assert load.read_store_table(spark, store, "payments").count() == counts["payments"][0]
     assert load.read_store_rejects(spark, store).count() == sum(v[1] for v in counts.values())
+
+
+def test_stopped_load_is_invisible_and_rerun_completes(spark, data_root):
+    lines = scan.typed_scan(spark, f"{data_root}/odd/seed_lines.parquet", "seed_lines")
+    store = f"{spark.sparkContext.getCheckpointDir()}/load-stopped-test"
+    # An attempt that stopped after writing part of its output: no commit.
+    partial = f"{store}/batches/initial-stopped"
+    lines.limit(0).write.parquet(f"{partial}/_parsed")
+    spark.createDataFrame([], SCHEMAS["users"]).write.parquet(f"{partial}/users")
+    assert load.read_store_table(spark, store, "users").count() == 0
+    counts = {r.table_name: (r.accepted, r.rejected) for r in load.load_dataset(spark, lines, store).collect()}
+    expected = brute_force_load([tuple(r) for r in lines.collect()])
+    assert counts == expected
+    assert load.read_store_table(spark, store, "users").count() == expected["users"][0]
