@@ -10,7 +10,11 @@ Every micro-batch emits only the groups it changed (update mode), appended
 under ``<table>/batch_id=<n>/``.  A micro-batch that is replayed after a
 failure recomputes the same values from the same committed state, so a
 replayed or partial write only repeats rows.  The current summary is the
-newest row of each group: :func:`read_summary`.
+newest row of each group: :func:`read_summary`.  :func:`snapshot_summary`
+writes the summary as of a batch under ``<table>/_snapshots/upto=<n>/``;
+readers then start from the newest snapshot and read only later batch
+folders, which partition pruning skips to, so reading stays proportional
+to the summary rather than to the stream's history.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from subscope.functions import ym
 from subscope.model import SCHEMAS
@@ -33,16 +38,74 @@ def _append_batch(location: str):
     return write
 
 
-def read_summary(spark: SparkSession, location: str, key: str, schema: str) -> DataFrame:
-    """The current summary: for each ``key``, the row of the newest batch."""
-    stored = spark.read.schema(f"{schema}, batch_id bigint").parquet(location)
-    value_cols = [c for c in stored.columns if c not in (key, "batch_id")]
-    newest = stored.groupBy(key).agg(
+def _snapshots(spark: SparkSession, location: str, schema: str) -> DataFrame | None:
+    try:
+        return spark.read.schema(f"{schema}, upto bigint").parquet(f"{location}/_snapshots")
+    except AnalysisException:
+        return None
+
+
+def _newest(key: str, rows: DataFrame) -> DataFrame:
+    value_cols = [c for c in rows.columns if c not in (key, "batch_id")]
+    newest = rows.groupBy(key).agg(
         F.max_by(F.struct(*value_cols), F.col("batch_id")).alias("_v")
     )
     return newest.select(key, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
+def read_summary(
+    spark: SparkSession,
+    location: str,
+    key: str,
+    schema: str,
+    upto: int | None = None,
+) -> DataFrame:
+    """The current summary: for each ``key``, the row of the newest batch
+    (optionally only batches up to ``upto``), starting from the newest
+    snapshot when there is one."""
+    updates = spark.read.schema(f"{schema}, batch_id bigint").parquet(location)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    snaps = _snapshots(spark, location, schema)
+    if snaps is not None:
+        if upto is not None:
+            snaps = snaps.where(F.col("upto") <= upto)
+        latest = snaps.agg(F.max("upto")).scalar()
+        base = snaps.where(F.col("upto") == latest).withColumnRenamed("upto", "batch_id")
+        updates = updates.where(F.col("batch_id") > F.coalesce(latest, F.lit(-1))).unionByName(
+            base
+        )
+    return _newest(key, updates)
+
+
+def snapshot_summary(spark: SparkSession, location: str, key: str, schema: str) -> int | None:
+    """Write the summary as of the newest written batch as a snapshot and
+    return that batch id (None when nothing has been written).
+
+    Batches written later are not included, so this can run while the
+    stream is running.  An existing snapshot of the same batch is kept.
+    """
+    try:
+        newest = (
+            spark.read.schema(f"{schema}, batch_id bigint")
+            .parquet(location)
+            .agg(F.max("batch_id"))
+            .first()[0]
+        )
+    except AnalysisException:
+        return None
+    if newest is None:
+        return None
+    target = f"{location}/_snapshots/upto={newest}"
+    try:
+        read_summary(spark, location, key, schema, upto=newest).write.mode(
+            "errorifexists"
+        ).parquet(target)
+    except AnalysisException:
+        pass
+    return newest
+
+
 def _start(
     aggregated: DataFrame, location: str, checkpoint: str, name: str, available_now: bool
 ) -> StreamingQuery:

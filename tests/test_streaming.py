@@ -55,3 +55,26 @@ def test_revenue_stream_equals_monthly_view(spark, scratch):
     t = Tables(spark, None, {"payments": spark.createDataFrame(rows, schema)})
     assert sorted_rows(got) == sorted_rows(vw_monthly_revenue(t))
     assert got.where(F.col("revenue_month") == "2023-01").first().total_revenue == -4
+
+
+def test_snapshots_keep_the_summary_and_later_batches_apply(spark, scratch):
+    schema = nullable(SCHEMAS["usage_logs"])
+    rows = [
+        (1, 1, date(2024, 3, 1), "API", 5),
+        (2, 2, date(2024, 3, 2), "API", None),
+        (3, 1, date(2024, 1, 1), "API", 7),
+        (4, 3, date(2024, 2, 1), None, -1),
+    ]
+    source = f"{scratch}/source"
+    spark.createDataFrame(rows[:2], schema).coalesce(1).write.parquet(f"{source}/part0")
+    location, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+    summaries.start_usage_engagement_stream(spark, f"{source}/*", location, checkpoint).awaitTermination()
+    upto = summaries.snapshot_summary(spark, location, "user_id", summaries.ENGAGEMENT_SCHEMA)
+    assert upto is not None
+    spark.createDataFrame(rows[2:], schema).coalesce(1).write.parquet(f"{source}/part1")
+    summaries.start_usage_engagement_stream(spark, f"{source}/*", location, checkpoint).awaitTermination()
+    got = summaries.read_summary(spark, location, "user_id", summaries.ENGAGEMENT_SCHEMA)
+    t = Tables(spark, None, {"usage_logs": spark.createDataFrame(rows, schema)})
+    assert sorted_rows(got) == sorted_rows(vw_user_engagement(t))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(batch_id" in plan
