@@ -169,6 +169,15 @@ VIEWS = {
 }
 
 
+def register_tables(t: Tables) -> None:
+    """Register the eight tables as temp views under their own names, so SQL
+    users can join them with the views."""
+    from subscope.model import SCHEMAS
+
+    for name in SCHEMAS:
+        t.table(name).createOrReplaceTempView(name)
+
+
 def register_views(t: Tables) -> DataFrame:
     """Register the eight views as temp views and report each one's row count.
 

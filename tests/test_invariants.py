@@ -61,3 +61,19 @@ def test_registered_views_answer_sql(spark, data_root):
     for name, view in views.VIEWS.items():
         assert rows(spark.sql(f"SELECT * FROM {name}")) == rows(view(t))
         assert counts[name] == view(t).count()
+
+
+def test_tables_answer_sql_next_to_views(spark, data_root):
+    from subscope.operators import views
+
+    t = read_tables(spark, f"{data_root}/odd")
+    views.register_tables(t)
+    views.register_views(t)
+    total = spark.sql(
+        "SELECT sum(revenue) FROM vw_country_revenue"
+    ).first()[0]
+    direct = spark.sql(
+        "SELECT sum(p.amount) FROM payments p JOIN subscriptions s USING (subscription_id) "
+        "JOIN users u USING (user_id) WHERE p.payment_status = 'Success'"
+    ).first()[0]
+    assert total == direct

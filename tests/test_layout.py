@@ -112,3 +112,18 @@ def test_inventory_and_default_layouts_keep_counts(spark, data_root, scratch):
     assert counts == {name: t.table(name).count() for name in SCHEMAS}
     month_inv = files.layout_inventory(spark, {"payments": f"{scratch}/opt/payments"}).collect()
     assert all(r.partition for r in month_inv)
+
+
+def test_default_layouts_co_bucket_the_subscription_family(spark, data_root, scratch):
+    t = read_tables(spark, f"{data_root}/odd")
+    pay = layout.write_default_layout(t.payments, "payments", f"{scratch}/dp", 8)
+    subs = layout.write_default_layout(t.subscriptions, "subscriptions", f"{scratch}/ds", 8)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = pay.join(subs, "subscription_id")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == t.payments.join(t.subscriptions, "subscription_id").count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
