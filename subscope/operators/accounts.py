@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions import as_of_date, int_avg
 from subscope.model import Tables
-from subscope.operators.views import ACTIVE, plans_dim, vw_active_subscriptions
+from subscope.operators.views import plans_dim, vw_active_subscriptions
 
 INACTIVE = "Inactive"
 

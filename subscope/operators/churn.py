@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import int_avg, ratio, stale_before, ym
+from subscope.functions import ratio, stale_before, ym
 from subscope.model import Tables
 from subscope.operators.views import ACTIVE, plans_dim, vw_churn_details
 

@@ -6,7 +6,6 @@ from datetime import date
 
 import pytest
 from conftest import nullable
-from pyspark.sql import functions as F
 
 from subscope.model import LABELS, LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, SCHEMAS
 from subscope.sources import dump, keys, load, scan
