@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -72,3 +72,23 @@ def as_of_date(as_of: str | dt.date | None) -> Column:
 def stale_before(as_of: str | dt.date | None, days: int) -> Column:
     """Cut-off date: activity on or before it is ``days`` old or more."""
     return F.date_sub(as_of_date(as_of), days)
+
+
+def month_of(date_col: str) -> str:
+    """Name of the month-partition column that layouts derive from a date
+    column (``payment_date`` gives ``payment_month``)."""
+    return (date_col[: -len("_date")] if date_col.endswith("_date") else date_col) + "_month"
+
+
+def since(df: DataFrame, date_col: str, cutoff: Column, strict: bool = False) -> DataFrame:
+    """Rows dated on or after ``cutoff`` (after it when ``strict``).
+
+    When ``df`` is a month-partitioned table that carries the month column,
+    the same bound is also put on the month, which is a partition filter:
+    Spark then skips every older month folder instead of reading it.
+    """
+    cond = F.col(date_col) > cutoff if strict else F.col(date_col) >= cutoff
+    month = month_of(date_col)
+    if month in df.columns:
+        cond = cond & (F.col(month) >= F.trunc(cutoff, "month"))
+    return df.where(cond)

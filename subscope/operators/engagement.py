@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import int_avg, stale_before, ym
+from subscope.functions.exprs import since
 from subscope.functions.ordering import with_global_position, with_prefix_sum
 from subscope.model import Tables
 from subscope.operators.views import vw_active_subscriptions, vw_user_engagement
@@ -35,7 +36,7 @@ def recently_active_users(
     """Distinct users with a session strictly after ``as_of - days``; there is
     no upper bound, so later dates count."""
     return (
-        t.usage_logs.where(F.col("activity_date") > stale_before(as_of, days))
+        since(t.usage_logs, "activity_date", stale_before(as_of, days), strict=True)
         .select("user_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("active_users_last_30_days"))
@@ -55,7 +56,8 @@ def recently_active_users_approx(
     deviation of 1% the estimate is within 5% far beyond any practical
     confidence level.  0 exactly when no row qualifies.
     """
-    return t.usage_logs.where(F.col("activity_date") > stale_before(as_of, days)).agg(
+    recent = since(t.usage_logs, "activity_date", stale_before(as_of, days), strict=True)
+    return recent.agg(
         F.approx_count_distinct("user_id", rsd=relative_sd)
         .cast("double")
         .alias("approx_active_users")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import as_of_date, int_avg, ratio, stale_before
+from subscope.functions.exprs import since
 from subscope.model import Tables
 from subscope.operators.churn import CANCELLED
 from subscope.operators.views import ACTIVE, SUCCESS
@@ -36,7 +37,7 @@ def kpi_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
     recent = stale_before(as_of, 30)
     usage_avg = t.usage_logs.agg(int_avg("session_duration_minutes").alias("v"))
     recent_users = (
-        t.usage_logs.where(F.col("activity_date") > recent)
+        since(t.usage_logs, "activity_date", recent, strict=True)
         .select("user_id")
         .distinct()
         .agg(F.count(F.lit(1)).alias("v"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import ratio, ym
+from subscope.functions.exprs import since
 from subscope.model import Tables
 from subscope.operators.views import (
     SUCCESS,
@@ -236,7 +237,7 @@ def recent_payment_trend(t: Tables, months: int = 6) -> DataFrame:
     """
     cutoff = t.payments.agg(F.add_months(F.max("payment_date"), -months)).scalar()
     return (
-        t.payments.where(F.col("payment_date") >= cutoff)
+        since(t.payments, "payment_date", cutoff)
         .groupBy(F.trunc("payment_date", "month").alias("_m"))
         .agg(F.count(F.lit(1)).alias("total_payments"))
         .orderBy("_m")

@@ -19,10 +19,11 @@ from __future__ import annotations
 import re
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.model import Tables
+from subscope.functions.exprs import month_of
+from subscope.model import SCHEMAS, Tables
 
 
 def _table_name(prefix: str) -> str:
@@ -46,7 +47,7 @@ def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) ->
 def month_column(date_col: str) -> str:
     """Name of the month column derived from a date column
     (``payment_date`` gives ``payment_month``)."""
-    return re.sub(r"_date$", "", date_col) + "_month"
+    return month_of(date_col)
 
 
 def bucket_by_key(
@@ -236,3 +237,39 @@ def optimize_layout(t: Tables, location: str, buckets: int = 16) -> DataFrame:
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+def register_layout_tables(
+    spark: SparkSession, location: str, buckets: int = 16, prefix: str | None = None
+) -> Tables:
+    """Register the tables that :func:`optimize_layout` wrote under
+    ``location`` in the catalog, with their partitioning and bucket specs,
+    and return them as :class:`Tables`.
+
+    Reading through the catalog keeps the bucket spec, so joins and
+    aggregations on the bucket key between tables written with the same
+    ``buckets`` need no shuffle; month-partitioned tables keep their month
+    column, so date filters written with :func:`~subscope.functions.exprs.since`
+    skip other months.
+    """
+    prefix = prefix or _table_name("layout")
+    given = {}
+    for table, spec in DEFAULT_LAYOUTS.items():
+        name = f"{prefix}_{table}"
+        columns = [f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS[table].fields]
+        clauses = []
+        if "month" in spec:
+            columns.append(f"`{month_column(spec['month'])}` date")
+            clauses.append(f"PARTITIONED BY (`{month_column(spec['month'])}`)")
+        if "bucket" in spec:
+            sort = ", ".join(f"`{c}`" for c in [spec["bucket"], *spec.get("sort", [])])
+            clauses.append(f"CLUSTERED BY (`{spec['bucket']}`) SORTED BY ({sort}) INTO {buckets} BUCKETS")
+        spark.sql(
+            f"CREATE TABLE {name} ({', '.join(columns)}) USING parquet "
+            f"{' '.join(clauses)} LOCATION '{location}/{table}'"
+        )
+        if "month" in spec:
+            # The catalog tracks partitions; register the month folders found.
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        given[table] = spark.table(name)
+    return Tables(spark, None, given)

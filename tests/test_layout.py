@@ -127,3 +127,48 @@ def test_default_layouts_co_bucket_the_subscription_family(spark, data_root, scr
         assert joined.count() == t.payments.join(t.subscriptions, "subscription_id").count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def _table_queries():
+    import inspect
+
+    from subscope.operators import accounts, churn, engagement, plan_moves, quality, reports, revenue, views
+
+    found = {}
+    for module in (accounts, churn, engagement, plan_moves, quality, reports, revenue, views):
+        for name, fn in inspect.getmembers(module, inspect.isfunction):
+            if fn.__module__ != module.__name__ or name.startswith("_") or name.endswith("_rows"):
+                continue
+            params = list(inspect.signature(fn).parameters.values())
+            if params and params[0].name == "t" and all(p.default is not p.empty for p in params[1:]):
+                found[name] = fn
+    return found
+
+
+def test_every_query_gives_the_same_result_on_the_default_layouts(spark, data_root, scratch):
+    from subscope.operators.reports import kpi_summary
+
+    t = read_tables(spark, f"{data_root}/odd")
+    layout.optimize_layout(t, f"{scratch}/opt", 4).collect()
+    laid_out = layout.register_layout_tables(spark, f"{scratch}/opt", 4)
+    queries = _table_queries()
+    assert len(queries) > 80
+    for name, fn in queries.items():
+        if name in ("register_views", "register_tables"):
+            continue
+        kwargs = {"as_of": "2026-01-01"} if "as_of" in fn.__code__.co_varnames else {}
+        before, after = fn(t, **kwargs), fn(laid_out, **kwargs)
+        assert after.columns == before.columns, name
+        assert rows_of(after) == rows_of(before), name
+    recent = kpi_summary(laid_out, "2026-01-01")
+    assert "PartitionFilters: [isnotnull(activity_month" in recent._jdf.queryExecution().executedPlan().toString()
+
+
+def test_bucketed_layout_needs_no_shuffle_to_count_per_subscription(spark, data_root, scratch):
+    from subscope.operators import revenue
+
+    t = read_tables(spark, f"{data_root}/odd")
+    layout.optimize_layout(t, f"{scratch}/opt2", 4).collect()
+    laid_out = layout.register_layout_tables(spark, f"{scratch}/opt2", 4)
+    plan = revenue.payments_per_subscription(laid_out)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan
