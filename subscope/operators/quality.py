@@ -190,69 +190,77 @@ CHECKS = {
 }
 
 
-def _payment_checks(t: Tables) -> tuple[DataFrame, DataFrame]:
-    """The five payment checks from one pass over payments.
+def _payment_checks(t: Tables) -> DataFrame:
+    """The five payment checks from one pass over payments, as one row.
 
-    Payments are grouped once by (subscription, date, amount); duplicate
-    groups, zero successful and negative payments are read off those groups,
-    which are then rolled up per (subscription, date) and joined once to
-    subscriptions for orphans and early payments.
+    Payments are grouped once by (subscription, date, amount); those groups
+    are rolled up per (subscription, date), carrying the duplicate-group,
+    zero and negative counts along, and joined once to subscriptions for
+    orphans and early payments.  One chain means one scan of payments.
     """
     groups = t.payments.groupBy("subscription_id", "payment_date", "amount").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if((F.col("payment_status") == SUCCESS) & (F.col("amount") == 0)).alias("_zero"),
     )
-    by_group = groups.agg(
-        F.count_if(F.col("_n") > 1).alias("duplicate_payment_groups"),
-        F.coalesce(F.sum("_zero"), F.lit(0)).alias("zero_amount_success_payments"),
-        F.coalesce(F.sum(F.when(F.col("amount") < 0, F.col("_n"))), F.lit(0)).alias(
-            "negative_payments"
-        ),
+    by_day = groups.groupBy("subscription_id", "payment_date").agg(
+        F.sum("_n").alias("_n"),
+        F.count_if(F.col("_n") > 1).alias("_dup"),
+        F.sum("_zero").alias("_zero"),
+        F.sum(F.when(F.col("amount") < 0, F.col("_n")).otherwise(0)).alias("_neg"),
     )
-    subs = t.subscriptions.select(
-        "subscription_id", "start_date", F.lit(True).alias("_exists")
-    )
-    by_day = (
-        groups.groupBy("subscription_id", "payment_date")
-        .agg(F.sum("_n").alias("_n"))
-        .join(subs, "subscription_id", "left")
+    subs = t.subscriptions.select("subscription_id", "start_date", F.lit(True).alias("_exists"))
+    return (
+        by_day.join(subs, "subscription_id", "left")
         .agg(
-            F.coalesce(F.sum(F.when(F.col("_exists").isNull(), F.col("_n"))), F.lit(0)).alias(
-                "orphan_payments"
+            F.sum("_dup").alias("duplicate_payment_groups"),
+            F.sum("_zero").alias("zero_amount_success_payments"),
+            F.sum("_neg").alias("negative_payments"),
+            F.sum(F.when(F.col("_exists").isNull(), F.col("_n"))).alias("orphan_payments"),
+            F.sum(F.when(F.col("payment_date") < F.col("start_date"), F.col("_n"))).alias(
+                "early_payments"
             ),
-            F.coalesce(
-                F.sum(F.when(F.col("payment_date") < F.col("start_date"), F.col("_n"))), F.lit(0)
-            ).alias("early_payments"),
+        )
+        .select(
+            *[
+                F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+                for c in PAYMENT_CHECKS
+            ]
         )
     )
-    return by_group, by_day
 
 
 PAYMENT_CHECKS = (
     "duplicate_payment_groups",
     "zero_amount_success_payments",
     "negative_payments",
+    "orphan_payments",
+    "early_payments",
 )
-PAYMENT_JOIN_CHECKS = ("orphan_payments", "early_payments")
 
 
 def quality_report(t: Tables) -> DataFrame:
     """All twelve checks as one job: (check_name, offending), one row each.
 
     The five payment checks share one pass over payments (see
-    :func:`_payment_checks`); the others are small aggregates over the
-    remaining tables.
+    :func:`_payment_checks`), unpivoted into rows; the others are small
+    aggregates over the remaining tables.
     """
-    by_group, by_day = _payment_checks(t)
-    parts = []
+    payments = _payment_checks(t).select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("check_name"), F.col(c).alias("offending"))
+                    for c in PAYMENT_CHECKS
+                ]
+            )
+        ).alias("_c")
+    ).select("_c.check_name", "_c.offending")
+    parts = [payments]
     for name, check in CHECKS.items():
-        if name in PAYMENT_CHECKS:
-            df = by_group.select(F.col(name).cast("long").alias("offending"))
-        elif name in PAYMENT_JOIN_CHECKS:
-            df = by_day.select(F.col(name).cast("long").alias("offending"))
-        else:
-            df = check(t).select(F.col(name).alias("offending"))
-        parts.append(df.select(F.lit(name).alias("check_name"), "offending"))
+        if name not in PAYMENT_CHECKS:
+            parts.append(
+                check(t).select(F.lit(name).alias("check_name"), F.col(name).alias("offending"))
+            )
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
