@@ -40,7 +40,12 @@ def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) ->
     Uses the optimizer's size estimate of ``df`` (for a scan, the stored
     bytes), so no data is read to decide it.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except AttributeError:
+        # No JVM plan handle (a Spark Connect session): use the session's
+        # shuffle width instead.
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return max(1, -(-size // target_bytes))
 
 

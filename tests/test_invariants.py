@@ -77,3 +77,14 @@ def test_tables_answer_sql_next_to_views(spark, data_root):
         "JOIN users u USING (user_id) WHERE p.payment_status = 'Success'"
     ).first()[0]
     assert total == direct
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_approximate_active_users_is_within_five_percent(spark, data_root, folder):
+    from subscope.operators import engagement
+
+    t = read_tables(spark, f"{data_root}/{folder}")
+    exact = engagement.recently_active_users(t, "2026-01-01").first()[0]
+    approx = engagement.recently_active_users_approx(t, "2026-01-01").first()[0]
+    assert abs(approx - exact) <= 0.05 * exact
+    assert engagement.recently_active_users_approx(t, "2030-01-01").first()[0] == 0.0

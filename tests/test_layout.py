@@ -172,3 +172,18 @@ def test_bucketed_layout_needs_no_shuffle_to_count_per_subscription(spark, data_
     laid_out = layout.register_layout_tables(spark, f"{scratch}/opt2", 4)
     plan = revenue.payments_per_subscription(laid_out)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan
+
+
+def test_inventory_bytes_are_the_file_sizes(spark, data_root, scratch):
+    import os
+
+    src = payments(spark, data_root)
+    src.repartition(3).write.parquet(f"{scratch}/inv")
+    inv = files.file_inventory(spark, f"{scratch}/inv").collect()
+    on_disk = {
+        os.path.join(f"{scratch}/inv", n): os.path.getsize(os.path.join(f"{scratch}/inv", n))
+        for n in os.listdir(f"{scratch}/inv")
+        if n.endswith(".parquet")
+    }
+    assert {r.file_path.replace("file:", ""): r.bytes for r in inv} == on_disk
+    assert sum(r.rows for r in inv) == src.count()

@@ -276,3 +276,43 @@ def test_stopped_load_is_invisible_and_rerun_completes(spark, data_root):
     expected = brute_force_load([tuple(r) for r in lines.collect()])
     assert counts == expected
     assert load.read_store_table(spark, store, "users").count() == expected["users"][0]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_split_and_conversion_match_the_line_by_line_reader(spark, data_root, folder):
+    lines = scan.typed_scan(spark, f"{data_root}/{folder}/seed_lines.parquet", "seed_lines")
+    raw = dump.ingest_insert_dump(lines)
+    got = {r.line_id: (r.table_name, r.fields, r.reject_reason) for r in raw.collect()}
+    expected = {}
+    for line_id, file_name, _no, line in (tuple(r) for r in lines.collect()):
+        s = line.strip()
+        if s == "" or s.startswith("--") or s.upper() == "GO":
+            continue
+        table = file_name[:-4]
+        m = _STATEMENT.match(line)
+        names = SCHEMAS[table].fieldNames() if table in SCHEMAS else None
+        cols = [c.strip().lower() for c in m.group(2).split(",")] if m else None
+        vals = _split_values(m.group(3)) if m else None
+        ok = m and names and m.group(1).lower() == table and cols == names and vals is not None and len(vals) == len(names)
+        expected[line_id] = (table, vals, None) if ok else (table, None, "malformed")
+    assert got == expected
+
+    typed = {r.line_id: r for r in dump.conform_types(
+        raw.where("table_name = 'payments' AND reject_reason IS NULL"), "payments"
+    ).collect()}
+    schema = SCHEMAS["payments"]
+    for line_id, (_t, vals, reason) in expected.items():
+        if _t != "payments" or reason:
+            continue
+        conv = [_convert("payments", f, v) for f, v in zip(schema.fields, vals)]
+        row = typed[line_id]
+        for f, (value, bad) in zip(schema.fields, conv):
+            assert row[f.name] == (None if bad else value)
+        if any(bad for _, bad in conv):
+            assert row.reject_reason == "bad_value"
+        elif any(v is None for v, _ in conv):
+            assert row.reject_reason == "missing_value"
+        elif any(len(row[c]) > 20 for c in ("payment_status", "payment_method")):
+            assert row.reject_reason == "too_long"
+        else:
+            assert row.reject_reason is None
