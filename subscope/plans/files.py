@@ -96,6 +96,10 @@ def compact_small_files(
     does each old partition folder move aside (to ``_replaced-<run>``, which
     readers ignore) and the new one take its place.  Nothing is deleted.
 
+    Meant for month-partitioned tables without buckets: the rewritten files
+    carry no bucket numbers, so a bucketed table should be rewritten with
+    its layout job instead.
+
     Returns (partition, files_before, files_after, rows) per partition.
     """
     run = uuid.uuid4().hex
