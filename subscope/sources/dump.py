@@ -121,7 +121,7 @@ def _convert(table: str, column: str, data_type, raw: Column) -> tuple[Column, C
     return typed, raw.isNotNull() & typed.isNull()
 
 
-def conform_types(raw: DataFrame, table: str) -> DataFrame:
+def conform_types(raw: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Convert the well-formed dump rows of ``table`` to its declared types.
 
     ``raw`` holds (line_id, fields) rows of one table.  Integers are an
@@ -130,7 +130,8 @@ def conform_types(raw: DataFrame, table: str) -> DataFrame:
     take their one spelling.  ``reject_reason`` is ``bad_value`` if a field
     does not convert, else ``missing_value`` if a required field is null,
     else ``too_long`` if text exceeds its declared length, else null.
-    Typed columns are null where conversion failed.
+    Typed columns are null where conversion failed.  Columns named in
+    ``keep`` are carried along unchanged.
     """
     schema = SCHEMAS[table]
     typed_cols, failed, missing, too_long = [], [], [], []
@@ -156,5 +157,4 @@ def conform_types(raw: DataFrame, table: str) -> DataFrame:
         .when(any_of(missing), F.lit("missing_value"))
         .when(any_of(too_long), F.lit("too_long"))
     )
-    staged = raw.select("line_id", *typed_cols, reason.alias("reject_reason"))
-    return staged
+    return raw.select("line_id", *typed_cols, reason.alias("reject_reason"), *keep)

@@ -102,8 +102,8 @@ def _load_table(
     raw = parsed.where(F.col("table_name") == table)
     malformed = raw.where(F.col("reject_reason").isNotNull())
     typed = conform_types(
-        raw.where(F.col("reject_reason").isNull()).select("line_id", "fields"), table
-    ).join(raw.select("line_id", "line_no"), "line_id")
+        raw.where(F.col("reject_reason").isNull()), table, keep=("line_no",)
+    )
     bad_values = typed.where(F.col("reject_reason").isNotNull())
     valid = typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
@@ -134,11 +134,11 @@ def _load_table(
         parents = parents.select(F.col(pk).alias(column), F.lit(True).alias(flag)).distinct()
         checked = checked.join(parents, column, "left")
         reason = F.when(reason.isNotNull(), reason).when(F.col(flag).isNull(), F.lit(why))
-    # Both outputs come from the typed, key-checked rows; keep them between
-    # the two writes instead of converting and joining twice.  Lost blocks
-    # are recomputed from the staged lines.
+    # Both outputs come from the typed and the key-checked rows; keep them
+    # between the two writes instead of converting and joining twice.  Lost
+    # blocks are recomputed from the staged lines.
     typed.persist(StorageLevel.MEMORY_AND_DISK)
-    checked = checked.withColumn("reject_reason", reason)
+    checked = checked.withColumn("reject_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = checked.where(F.col("reject_reason").isNull()).select(*columns)
     orphans = checked.where(F.col("reject_reason").isNotNull())
 
@@ -150,6 +150,7 @@ def _load_table(
         .unionByName(_rejects(orphans, table))
     )
     rejected.write.mode("errorifexists").parquet(f"{attempt}/_rejected/{table}")
+    checked.unpersist()
     typed.unpersist()
 
 
