@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import as_of_date, int_avg, ratio, stale_before
-from subscope.functions.exprs import since
 from subscope.model import Tables
 from subscope.operators.churn import CANCELLED
 from subscope.operators.views import ACTIVE, SUCCESS
@@ -17,10 +16,11 @@ from subscope.operators.views import ACTIVE, SUCCESS
 def kpi_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
     """One row with the headline metrics as of ``as_of``.
 
-    Each source table is scanned once: one aggregate computes every
-    subscription metric, one the usage metrics, one the ticket metrics.  The
-    per-table aggregates are joined into one row as scalar subqueries, each a
-    single value, so no cross join is involved.
+    Each source table is read by one aggregate: one computes every
+    subscription metric, one (via a per-user fold) both usage metrics, one
+    both ticket metrics.  They are combined into one row as scalar
+    subqueries, each a single value, so no cross join is involved; Spark
+    reuses the exchange that two subqueries share.
     """
     sub_days = F.datediff(F.coalesce("end_date", as_of_date(as_of)), "start_date").cast("long")
     sub_stats = t.subscriptions.select("subscription_status", sub_days.alias("_days")).agg(
@@ -34,13 +34,17 @@ def kpi_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
         ratio("100 * churned_subscriptions", "_subs").alias("churn_rate_percentage"),
         "avg_subscription_days",
     )
+    # One pass over usage: per user the minute sum and count and whether any
+    # session is recent, then one global aggregate over the users.
     recent = stale_before(as_of, 30)
-    usage_avg = t.usage_logs.agg(int_avg("session_duration_minutes").alias("v"))
-    recent_users = (
-        since(t.usage_logs, "activity_date", recent, strict=True)
-        .select("user_id")
-        .distinct()
-        .agg(F.count(F.lit(1)).alias("v"))
+    per_user = t.usage_logs.groupBy("user_id").agg(
+        F.sum("session_duration_minutes").alias("_s"),
+        F.count("session_duration_minutes").alias("_c"),
+        F.max(F.col("activity_date") > recent).alias("_recent"),
+    )
+    usage = per_user.agg(
+        F.expr("sum(_s) div sum(_c)").alias("avg"),
+        F.count_if(F.col("_recent")).alias("recent"),
     )
     tickets = t.support_tickets.select(
         F.datediff("resolved_date", "created_date").cast("long").alias("_days")
@@ -55,8 +59,8 @@ def kpi_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
         "churned_subscriptions",
         "churn_rate_percentage",
         revenue.scalar().alias("total_revenue"),
-        usage_avg.scalar().alias("avg_session_minutes"),
-        recent_users.scalar().alias("active_users_last_30_days"),
+        usage.select("avg").scalar().alias("avg_session_minutes"),
+        usage.select("recent").scalar().alias("active_users_last_30_days"),
         tickets.select("n").scalar().alias("total_tickets"),
         tickets.select("avg").scalar().alias("avg_resolution_days"),
         "avg_subscription_days",

@@ -146,7 +146,7 @@ def _table_queries():
 
 
 def test_every_query_gives_the_same_result_on_the_default_layouts(spark, data_root, scratch):
-    from subscope.operators.reports import kpi_summary
+    from subscope.operators.engagement import recently_active_users
 
     t = read_tables(spark, f"{data_root}/odd")
     layout.optimize_layout(t, f"{scratch}/opt", 4).collect()
@@ -160,7 +160,7 @@ def test_every_query_gives_the_same_result_on_the_default_layouts(spark, data_ro
         before, after = fn(t, **kwargs), fn(laid_out, **kwargs)
         assert after.columns == before.columns, name
         assert rows_of(after) == rows_of(before), name
-    recent = kpi_summary(laid_out, "2026-01-01")
+    recent = recently_active_users(laid_out, "2026-01-01")
     assert "PartitionFilters: [isnotnull(activity_month" in recent._jdf.queryExecution().executedPlan().toString()
 
 
