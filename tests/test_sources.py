@@ -316,3 +316,27 @@ def test_split_and_conversion_match_the_line_by_line_reader(spark, data_root, fo
             assert row.reject_reason == "too_long"
         else:
             assert row.reject_reason is None
+
+
+def test_primary_key_with_a_third_of_rows_copies_of_one_key(spark, scratch):
+    # Made-up payments: key 7 repeats as many identical copies plus variants.
+    rows = [(i, i % 50, date(2024, 1, 1 + i % 28), i % 9, "Success", "Card") for i in range(1, 401)]
+    rows += [(7, 3, date(2024, 5, 5), 10, "Failed", None)] * 150
+    rows += [(7, 3, date(2024, 5, 5), 10, None, "Card"), (7, 2, date(2030, 1, 1), 0, "Success", "UPI")]
+    spark.createDataFrame(rows, nullable(SCHEMAS["payments"])).repartition(7).write.parquet(f"{scratch}/hot")
+    stored = keys.with_row_identity(scan.typed_scan(spark, f"{scratch}/hot", "payments"))
+    out = keys.enforce_primary_key(stored, "payment_id", "_row_id").drop("_row_id").collect()
+    assert len(out) == len(rows)
+    kept = {}
+    for r in out:
+        if r.reject_reason is None:
+            assert r.payment_id not in kept
+            kept[r.payment_id] = tuple(r)[:6]
+    assert len(kept) == len({r[0] for r in rows})
+
+    def order_key(row):
+        return tuple((v is not None, v) for v in row[1:])
+
+    for key in kept:
+        candidates = [r for r in rows if r[0] == key]
+        assert kept[key] == min(candidates, key=order_key)
