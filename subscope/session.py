@@ -16,15 +16,28 @@ DEFAULT_AS_OF = "2026-01-01"
 AS_OF_SETTING = "subscope.as_of"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8) -> SparkSession:
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    input_partition_bytes: int = 128 << 20,
+    shuffle_partition_bytes: int = 64 << 20,
+) -> SparkSession:
     """A session configured the way the library expects: UTC dates, AQE with
-    partition coalescing and skew-join splitting, and no web UI."""
+    partition coalescing and skew-join splitting, and no web UI.
+
+    On a cluster, set ``shuffle_partitions`` for the largest shuffle (its
+    bytes divided by ``shuffle_partition_bytes``); AQE coalesces smaller
+    shuffles toward ``shuffle_partition_bytes`` and splits skewed partitions,
+    and scans split files into tasks of ``input_partition_bytes``.
+    """
     return (
         SparkSession.builder.master(master)
         .appName("subscope")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", str(input_partition_bytes))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(shuffle_partition_bytes))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
