@@ -223,13 +223,31 @@ def write_default_layout(
     return spark.table(name).select(*df.columns)
 
 
-def optimize_layout(t: Tables, location: str, buckets: int = 16) -> DataFrame:
+def choose_buckets(t: Tables, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """One bucket count for the subscription family, sized so that a month of
+    payments splits into files of about ``target_bytes``.
+
+    Counts the payment months with one aggregate over the date column; the
+    rewrite reads every table in full anyway.
+    """
+    months = t.payments.agg(F.countDistinct(F.trunc("payment_date", "month"))).first()[0] or 1
+    return max(1, -(-planned_partitions(t.payments, target_bytes) // months))
+
+
+def optimize_layout(t: Tables, location: str, buckets: int | None = None) -> DataFrame:
     """Rewrite all eight tables in their default layouts under ``location``.
 
-    Returns (table_name, row_count) of each rewritten table, counted by
-    reading it back; contents are unchanged row for row.
+    ``buckets`` is the common bucket count of the subscription family and of
+    users and usage; by default it follows the size of payments per month
+    (:func:`choose_buckets`).  Returns (table_name, row_count) of each
+    rewritten table, counted by reading it back; contents are unchanged row
+    for row.
     """
-    spark = t.spark
+    buckets = buckets or choose_buckets(t)
+    # Readers must declare the same bucket count, so it is recorded.
+    t.spark.createDataFrame([(buckets,)], "buckets int").coalesce(1).write.mode(
+        "errorifexists"
+    ).json(f"{location}/_layout")
     counts = []
     for table in DEFAULT_LAYOUTS:
         rewritten = write_default_layout(t.table(table), table, f"{location}/{table}", buckets)
@@ -245,7 +263,7 @@ def optimize_layout(t: Tables, location: str, buckets: int = 16) -> DataFrame:
 
 
 def register_layout_tables(
-    spark: SparkSession, location: str, buckets: int = 16, prefix: str | None = None
+    spark: SparkSession, location: str, buckets: int | None = None, prefix: str | None = None
 ) -> Tables:
     """Register the tables that :func:`optimize_layout` wrote under
     ``location`` in the catalog, with their partitioning and bucket specs,
@@ -255,8 +273,11 @@ def register_layout_tables(
     aggregations on the bucket key between tables written with the same
     ``buckets`` need no shuffle; month-partitioned tables keep their month
     column, so date filters written with :func:`~subscope.functions.exprs.since`
-    skip other months.
+    skip other months.  ``buckets`` defaults to the count that
+    :func:`optimize_layout` recorded.
     """
+    if buckets is None:
+        buckets = spark.read.schema("buckets int").json(f"{location}/_layout").first()[0]
     prefix = prefix or _table_name("layout")
     given = {}
     for table, spec in DEFAULT_LAYOUTS.items():

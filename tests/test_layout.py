@@ -187,3 +187,12 @@ def test_inventory_bytes_are_the_file_sizes(spark, data_root, scratch):
     }
     assert {r.file_path.replace("file:", ""): r.bytes for r in inv} == on_disk
     assert sum(r.rows for r in inv) == src.count()
+
+
+def test_layout_records_its_bucket_count(spark, data_root, scratch):
+    from subscope.operators import revenue
+
+    t = read_tables(spark, f"{data_root}/odd")
+    layout.optimize_layout(t, f"{scratch}/opt3").collect()
+    laid_out = layout.register_layout_tables(spark, f"{scratch}/opt3")
+    assert rows_of(revenue.revenue_by_plan(laid_out)) == rows_of(revenue.revenue_by_plan(t))
