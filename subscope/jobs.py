@@ -543,3 +543,13 @@ def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def ticket_stats_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`subscope.operators.engagement.ticket_stats_by_issue_type` over ``data_dir``."""
     return engagement.ticket_stats_by_issue_type(read_tables(spark, data_dir))
+
+
+def revenue_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.revenue.revenue_by_payment_method` over ``data_dir``."""
+    return revenue.revenue_by_payment_method(read_tables(spark, data_dir))
+
+
+def churn_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.churn.churn_rate_by_channel` over ``data_dir``."""
+    return churn.churn_rate_by_channel(read_tables(spark, data_dir))

@@ -188,3 +188,26 @@ def top_cancellation_reason_per_plan(t: Tables) -> DataFrame:
         .where(F.col("rnk") == 1)
         .select("plan_name", "cancellation_reason", "cnt", "rnk")
     )
+
+
+def churn_rate_by_channel(t: Tables) -> DataFrame:
+    """Per stored acquisition channel of existing users: subscriptions,
+    subscriptions whose status is exactly ``Cancelled``, and the cancelled
+    share as an exact percentage with two decimals.  Subscriptions are
+    folded per user before the join to users; a null channel is one group."""
+    per_user = t.subscriptions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count_if(F.col("subscription_status") == CANCELLED).alias("_c"),
+    )
+    users = t.users.select("user_id", "acquisition_channel")
+    return (
+        per_user.join(users, "user_id")
+        .groupBy("acquisition_channel")
+        .agg(F.sum("_n").alias("subscriptions"), F.sum("_c").alias("cancelled"))
+        .select(
+            "acquisition_channel",
+            "subscriptions",
+            "cancelled",
+            ratio("100 * cancelled", "subscriptions").alias("churn_rate_percentage"),
+        )
+    )

@@ -285,3 +285,15 @@ def revenue_by_acquisition_channel(t: Tables) -> DataFrame:
         .agg(F.sum("_revenue").alias("revenue"))
         .orderBy(F.desc("revenue"))
     )
+
+
+def revenue_by_payment_method(t: Tables) -> DataFrame:
+    """Successful payments and revenue per stored payment method, largest
+    first; orphan payments count and a null method is one group.  Shows
+    which billing rails carry the money."""
+    return (
+        t.payments.where(F.col("payment_status") == SUCCESS)
+        .groupBy("payment_method")
+        .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").alias("revenue"))
+        .orderBy(F.desc("revenue"))
+    )
