@@ -6,6 +6,8 @@ from datetime import date
 
 import pytest
 from conftest import nullable
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from subscope.model import LABELS, LOAD_ORDER, MAX_TEXT_LENGTH, PRIMARY_KEYS, SCHEMAS
 from subscope.sources import dump, keys, load, scan
@@ -340,3 +342,24 @@ def test_primary_key_with_a_third_of_rows_copies_of_one_key(spark, scratch):
     for key in kept:
         candidates = [r for r in rows if r[0] == key]
         assert kept[key] == min(candidates, key=order_key)
+
+
+_TEXT = st.text(alphabet=st.sampled_from(list("ab ,'()null;-0é")), max_size=12)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**12, 10**12), _TEXT, st.one_of(st.none(), _TEXT)), min_size=1, max_size=15))
+def test_dump_lines_round_trip(spark, values):
+    # Made-up ticket rows, rendered the way a dump writes them.
+    def quote(v):
+        return "null" if v is None else "'" + v.replace("'", "''") + "'"
+
+    cols = ", ".join(SCHEMAS["support_tickets"].fieldNames())
+    lines = [
+        f"insert into support_tickets ({cols}) values ({n}, {n}, {quote(a)}, '2024-01-01', null, {quote(b)});"
+        for n, a, b in values
+    ]
+    out = {r.line_id: r for r in dump.ingest_insert_dump(lines_df(spark, lines, "support_tickets.sql")).collect()}
+    for i, (n, a, b) in enumerate(values, 1):
+        assert out[i].reject_reason is None
+        assert out[i].fields == [str(n), str(n), a, "2024-01-01", None, b]
