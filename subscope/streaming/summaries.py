@@ -106,6 +106,18 @@ def snapshot_summary(spark: SparkSession, location: str, key: str, schema: str)
     return newest
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed to the
+    checkpoint folder) instead of executor memory: the right choice when a
+    summary holds one state row per user for many millions of users.  Set
+    it before a checkpoint's first run; the provider is fixed per
+    checkpoint."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _start(
     aggregated: DataFrame, location: str, checkpoint: str, name: str, available_now: bool
 ) -> StreamingQuery:

@@ -78,3 +78,21 @@ def test_snapshots_keep_the_summary_and_later_batches_apply(spark, scratch):
     assert sorted_rows(got) == sorted_rows(vw_user_engagement(t))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(batch_id" in plan
+
+
+def test_engagement_stream_with_rocksdb_state(spark, scratch):
+    schema = nullable(SCHEMAS["usage_logs"])
+    rows = [(1, 1, date(2024, 3, 1), "API", 5), (2, 1, date(2024, 1, 1), "API", 7), (3, 2, date(2024, 2, 1), None, None)]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/src/part0")
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key, None)
+    try:
+        summaries.use_rocksdb_state(spark)
+        got = summaries.usage_engagement_stream(spark, f"{scratch}/src/*", f"{scratch}/t", f"{scratch}/c")
+        t = Tables(spark, None, {"usage_logs": spark.createDataFrame(rows, schema)})
+        assert sorted_rows(got) == sorted_rows(vw_user_engagement(t))
+    finally:
+        if old is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, old)
