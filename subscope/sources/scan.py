@@ -46,7 +46,9 @@ def check_stored_schema(stored: StructType, declared: StructType, table: str) ->
         raise ValueError(f"{table}: " + "; ".join(problems))
 
 
-def typed_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
+def typed_scan(
+    spark: SparkSession, path: str, table: str, check_all_files: bool = False
+) -> DataFrame:
     """Read ``table`` at ``path`` with exactly its declared columns, in order.
 
     The stored schema comes from the Parquet footers (no data is read to get
@@ -56,9 +58,14 @@ def typed_scan(spark: SparkSession, path: str, table: str) -> DataFrame:
     but not declared are not returned, and values are passed through
     unchanged (narrow integers widen to 64 bits).  The files are listed once;
     the projection prunes columns and filters still reach the Parquet reader.
+
+    With ``check_all_files`` every footer is read (a distributed schema
+    merge), so two files that store a column in conflicting types fail here
+    rather than part-way through a job.
     """
     declared = declared_schema(table)
-    raw = spark.read.parquet(path)
+    reader = spark.read.option("mergeSchema", "true") if check_all_files else spark.read
+    raw = reader.parquet(path)
     check_stored_schema(raw.schema, declared, table)
     stored = {f.name: f.dataType for f in raw.schema.fields}
     return raw.select(

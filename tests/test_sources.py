@@ -363,3 +363,17 @@ def test_dump_lines_round_trip(spark, values):
     for i, (n, a, b) in enumerate(values, 1):
         assert out[i].reject_reason is None
         assert out[i].fields == [str(n), str(n), a, "2024-01-01", None, b]
+
+
+def test_typed_scan_can_check_every_file(spark, scratch):
+    good = [(1, 2, date(2024, 1, 1), 5, "Success", "Card")]
+    spark.createDataFrame(good, nullable(SCHEMAS["payments"])).write.parquet(f"{scratch}/mixed/a")
+    spark.createDataFrame(
+        [("x", 2, date(2024, 1, 1), 5, "Success", "Card")],
+        "payment_id string, subscription_id bigint, payment_date date, amount bigint, "
+        "payment_status string, payment_method string",
+    ).write.parquet(f"{scratch}/mixed/b")
+    with pytest.raises(Exception):
+        scan.typed_scan(spark, f"{scratch}/mixed/*", "payments", check_all_files=True)
+    only_good = scan.typed_scan(spark, f"{scratch}/mixed/a", "payments", check_all_files=True)
+    assert [tuple(r) for r in only_good.collect()] == good
