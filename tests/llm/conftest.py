@@ -1,0 +1,14 @@
+import pytest
+
+DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
+
+
+@pytest.fixture()
+def documents(spark):
+    """A documents table from texts, or from (doc_id, text, lang, source) rows."""
+
+    def make(rows):
+        full = [r if isinstance(r, tuple) else (i, r, "en", "a") for i, r in enumerate(rows)]
+        return spark.createDataFrame([(*r, len(r[1] or "")) for r in full], DOCUMENT)
+
+    return make
