@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import ann, code_search, language_id, mixing, page_text, substring_dedup, warc
+from subscope.llm import ann, code_search, language_id, mixing, ngram_join, page_text, substring_dedup, suffix_tree, warc
 from subscope.session import work_dir
 
 
@@ -74,3 +74,19 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
     return ann.search(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a suffix tree, beside that of
+    plain word frequencies; a tenth is held out of training."""
+    docs = _table(spark, data_dir, "documents", "doc_id", "text")
+    tree = suffix_tree.fit_tree(docs.where(~held_out("doc_id", 10)))
+    base = suffix_tree.unigram_scores(docs, ~held_out("doc_id", 10))
+    numbers = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    scored = suffix_tree.score_texts(base.select("doc.doc_id", "doc.text", *numbers), tree)
+    return scored.select("doc.doc_id", held_out("doc.doc_id", 10).alias("held_out"), *(f"doc.{c}" for c in numbers), "score")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 80 % of their five-word sequences."""
+    return ngram_join.join_similar(_table(spark, data_dir, "documents", "doc_id", "text"), n=5, percent=80)
