@@ -10,13 +10,12 @@ each exact:
    rarest first;
 3. sets that share one of their first n-grams are compared.
 
-Sets are compared along a prefix tree: the candidates of one set are walked in
-the order of their n-grams, what they share is matched once, and a branch ends
-when the n-grams left cannot reach the overlap that is needed.
+Sets are compared along a prefix tree: sets that begin with the same n-grams
+share a branch, what they have in common with another set is counted once, and a
+branch ends when the n-grams left cannot reach the overlap that is needed.
 
-Equal sets are one node of the graph.  Among the sets that share an n-gram one
-leads, and the others are compared with it; once they are in one component,
-further comparisons could not change the result and are left out.
+Equal sets are one node of the graph, and sets that are already in one component
+are not compared again: that could not change the result.
 """
 
 from __future__ import annotations
@@ -25,7 +24,7 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.llm import chunks
@@ -33,8 +32,11 @@ from subscope.llm.components import components
 from subscope.llm.tables import materialise
 from subscope.llm.words import Words, mix, runs, text_slices, words_of
 
-# Candidates compared with one set in one task.
-GROUP = 1000
+# Bytes of n-gram hashes that one part of a block holds.
+GROUP_BYTES = 8 << 20
+
+# N-grams in one node of the prefix tree.
+STRIDE = 32
 
 
 def _missing(size: int, percent: int) -> int:
@@ -60,85 +62,108 @@ def gram_sets(words: Words, n: int) -> list[np.ndarray]:
     return sets
 
 
-def similar(query: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
-    """Which of ``others`` have an intersection with ``query`` of at least
-    ``percent`` of the union.  All sets are sorted arrays."""
-    order = sorted(range(len(others)), key=lambda i: others[i].byteswap().tobytes())
-    result = np.zeros(len(others), bool)
-    path = np.zeros(0, np.uint64)
-    shared = np.zeros(1, np.int64)  # matches among the first i n-grams of the path
-    place = np.zeros(1, np.int64)  # n-grams of the query passed by then
-    for i in order:
-        other = others[i]
-        needed = -(-percent * (len(query) + len(other)) // (100 + percent))
-        length = min(len(path), len(other))
-        differs = path[:length] != other[:length]
-        depth = int(differs.argmax()) if differs.any() else length
-        if shared[depth] + min(len(other) - depth, len(query) - place[depth]) < needed:
-            path, shared, place = path[:depth], shared[: depth + 1], place[: depth + 1]
-            continue
-        rest = other[depth:]
-        at = np.searchsorted(query, rest)
-        hit = query[np.minimum(at, len(query) - 1)] == rest
-        path = other
-        shared = np.r_[shared[: depth + 1], shared[depth] + np.cumsum(hit)]
-        place = np.r_[place[: depth + 1], at + hit]
-        result[i] = shared[-1] >= needed
-    return result
-
-
-def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` that are similar enough."""
-    part = F.pmod(F.xxhash64("b"), F.ceil(F.count("*").over(Window.partitionBy("a")) / GROUP)).cast("int")
-    pairs = pairs.withColumn("part", part)
-    others = pairs.join(sets.select(F.col("node").alias("b"), "grams"), "b")
-    leads = pairs.select(F.col("a").alias("lead"), F.col("part").alias("of")).distinct().join(
-        sets.select(F.col("node").alias("lead"), F.col("grams").alias("own")), "lead")
-
-    def work(lead: pa.Table, rest: pa.Table) -> pa.Table:
-        read = lambda column: [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
-        found = similar(read(lead.column("own"))[0], read(rest.column("grams")), percent)
-        return rest.select(["a", "b"]).filter(pa.array(found))
-
-    return leads.groupBy("lead", "of").cogroup(others.groupBy("a", "part")).applyInArrow(work, pairs.select("a", "b").schema)
+class PrefixTree:
+    """Sets of n-grams as a tree of their sorted sequences.
+
+    A node holds :data:`STRIDE` n-grams and stands for all sets that begin with
+    the same ones up to there, so what those sets share with a query is counted
+    once.  ``levels`` has, per depth, the nodes' n-grams and parents, the
+    largest and smallest set below each, and the sets that end there.
+    """
+
+    def __init__(self, sets: list[np.ndarray]) -> None:
+        grams, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.sizes = np.array([len(s) for s in sets])
+        self.codes = np.split(codes + 1, np.cumsum(self.sizes)[:-1])
+        self.marks = np.zeros(len(grams) + 1, np.int32)
+        self.levels = []
+        inside, node = np.arange(len(sets)), np.zeros(len(sets), np.int64)
+        while len(inside):
+            begin = len(self.levels) * STRIDE
+            names: dict[tuple[int, bytes], int] = {}
+            parts, parents = [], []
+            for i in inside:
+                part = self.codes[i][begin : begin + STRIDE]
+                name = names.setdefault((int(node[i]), part.tobytes()), len(names))
+                if name == len(parts):
+                    parts.append(np.pad(part, (0, STRIDE - len(part))))
+                    parents.append(node[i])
+                node[i] = name
+            most, least = np.zeros(len(parts), np.int64), np.full(len(parts), 2**62)
+            np.maximum.at(most, node[inside], self.sizes[inside])
+            np.minimum.at(least, node[inside], self.sizes[inside])
+            ended = self.sizes[inside] <= begin + STRIDE
+            self.levels.append((np.array(parts), np.array(parents), most, least, inside[ended], node[inside[ended]]))
+            inside = inside[~ended]
+
+    def similar(self, query: int, percent: int) -> np.ndarray:
+        """The sets whose intersection with set ``query`` is at least
+        ``percent`` of their union, itself included.  A branch ends where the
+        n-grams left below it cannot reach the overlap needed."""
+        needed = lambda size: -(-percent * (self.sizes[query] + size) // (100 + percent))
+        self.marks[self.codes[query]] = 1
+        shared, found = np.zeros(1, np.int64), []
+        for depth, (parts, parents, most, least, ended, node) in enumerate(self.levels, 1):
+            before = shared[parents]
+            live = np.flatnonzero(before >= 0)
+            if not len(live):
+                break
+            shared = np.full(len(parts), -1)
+            shared[live] = before[live] + self.marks[parts[live]].sum(axis=1)
+            done = shared[node] >= needed(self.sizes[ended])
+            found.append(ended[done])
+            shared[shared + np.maximum(most - depth * STRIDE, 0) < needed(least)] = -1
+        self.marks[self.codes[query]] = 0
+        return np.concatenate(found)
+
+
+def _spanning_links(sets: list[np.ndarray], side: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets; with two sides, only sets of
+    different sides are compared."""
+    tree, root, links = PrefixTree(sets), np.arange(len(sets)), []
+    for i in range(len(sets)):
+        if (root == root[i]).all():
+            break
+        for j in tree.similar(i, percent):
+            if root[j] != root[i] and (side[j] != side[i] or not side.any()):
+                root[root == root[j]] = root[i]
+                links.append((i, int(j)))
+    return links
 
 
 def _links(firsts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets; ``firsts`` has the first n-grams of
-    each set: ``gram``, ``node``, ``size``."""
-    links = None
-    turn = 0
-    fits = f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"
-    firsts = firsts.withColumn("root", F.col("node"))
-    while True:
-        if links is not None:
-            roots = components(links)
-            firsts = firsts.drop("root").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        groups = firsts.groupBy("gram").agg(
-            F.count("*").alias("n"),
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("draw"), "node", "size", "root")).alias("lead"),
-        ).where("low <> high")
-        firsts = materialise(firsts.join(groups.select("gram", "n", "lead"), "gram"), "first-ngrams")
-        rows, pairs = firsts.agg(F.count("*"), F.sum((F.col("n") - 1) / 2)).first()
-        if not rows:
-            return links if links is not None else firsts.select(F.col("node").alias("a"), F.col("node").alias("b"))
-        last = turn > 0 and pairs <= 8 * rows
-        x = firsts.alias("x")
-        if last:
-            # Few comparisons are left: make them all.
-            chosen = x.join(firsts.alias("y"), F.expr(f"x.gram = y.gram AND x.node < y.node AND x.root <> y.root AND {fits}")).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        else:
-            fits_lead = fits.replace("y.", "x.lead.")
-            chosen = x.where(f"x.root <> x.lead.root AND {fits_lead}").select(F.col("lead.node").alias("a"), F.col("node").alias("b"))
-        chosen = chosen.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = materialise(_compare(chosen, sets, percent), "links")
-        links = found if links is None else links.unionByName(found)
-        if last:
-            return links
-        firsts = firsts.where("node <> lead.node").drop("n", "lead")
-        turn += 1
+    """Links ``(a, b)`` that connect all similar sets; ``firsts`` has the first
+    n-grams of each set: ``gram``, ``node``.
+
+    Sets that first n-grams connect form a block.  Small blocks share tasks; a
+    large one is cut into parts, and every two parts meet in one task.
+    """
+    held = firsts.groupBy("gram").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = materialise(firsts.join(held, "gram"), "shared-ngrams")
+    blocks = components(shared.select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct())
+    rows = materialise(blocks.withColumnRenamed("root", "block").join(sets, "node"), "blocks")
+    weight = rows.groupBy("block").agg(F.ceil(F.sum("size") * 8 / GROUP_BYTES).cast("int").alias("parts"))
+    tasks = (rows.agg(F.sum("size")).first()[0] or 0) * 8 // GROUP_BYTES + 2 * firsts.sparkSession.sparkContext.defaultParallelism
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    rows = rows.join(weight, "block").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    rows = rows.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    rows = rows.withColumn("task", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("block"), F.lit(tasks))).otherwise(F.xxhash64("block")))
+
+    def work(table: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("grams")]
+        side = table.column("part").to_numpy() - table.column("low")[0].as_py()
+        _, block = np.unique(table.column("block").to_numpy(zero_copy_only=False), return_inverse=True)
+        order = np.argsort(block, kind="stable")
+        links = []
+        for mine in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
+            found = _spanning_links([sets[i] for i in mine], side[mine], percent)
+            links += [(mine[a], mine[b]) for a, b in found]
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        nodes = table.column("node")
+        return pa.table({"a": nodes.take(pa.array(ends[:, 0])), "b": nodes.take(pa.array(ends[:, 1]))})
+
+    columns = rows.select("task", "parts", "low", "high", "part", "block", "node", "grams")
+    return columns.groupBy("task", "parts", "low", "high").applyInArrow(work, "a binary, b binary")
 
 
 def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -198,15 +223,14 @@ def join_similar(docs: DataFrame, n: int = 5, percent: int = 80, key: str = "doc
             if room > 0:
                 order = np.lexsort((grams, held))[(held < 2).sum() :][:room]
                 firsts.append(grams[order].view(np.int64))
-                nodes += [(node, len(grams))] * len(order)
+                nodes += [node] * len(order)
         return pa.table({
             "gram": np.concatenate([np.zeros(0, np.int64), *firsts]),
-            "node": pa.array([x for x, _ in nodes], pa.binary()),
-            "size": pa.array([x for _, x in nodes], pa.int64()),
+            "node": pa.array(nodes, pa.binary()),
         })
 
     held = chunks.tally(dealt.groupBy("_chunk").applyInArrow(holders, chunks.ENTRIES))
-    firsts = materialise(chunks.together(dealt, held, rarest, "gram long, node binary, size long"), "first-ngrams")
+    firsts = materialise(chunks.together(dealt, held, rarest, "gram long, node binary"), "first-ngrams")
     roots = components(_links(firsts, sets, percent))
     # Smallest key of each set, then of each component.
     keys = marked.where("node IS NOT NULL").groupBy("node").agg(F.min("key").alias("least"))

@@ -96,21 +96,24 @@ def _build(counts: pa.Table, gain: float) -> SuffixTree:
         found, row = np.unique(context[mine], return_inverse=True)
         if not len(found) and depth:
             break
-        seen = np.zeros((max(len(found), 1), width))
+        seen = np.zeros((max(len(found), 1), width), np.float32)
         seen[row, code[symbol[mine]]] = n[mine]
-        total, kinds = seen.sum(axis=1, keepdims=True), (seen > 0).sum(axis=1, keepdims=True)
         if depth == 0:
-            shorter, ahead = np.full((1, width), 1 / 256), np.zeros((1, width), np.int32)
-            kinds = np.maximum(kinds, 1)
+            shorter, ahead = np.full((1, width), 1 / 256, np.float32), np.zeros((1, width), np.int32)
         else:
             parent = np.searchsorted(names[-1], found & ((1 << 8 * (depth - 1)) - 1))
             shorter, ahead = chance[-1][parent], following[-1][parent]
-        share = seen / np.maximum(total, 1)
-        bits = (seen * np.log2(np.where(seen > 0, share, 1) / shorter * (seen > 0) + (seen == 0))).sum(axis=1)
-        own = (bits >= gain) | (depth == 0)
-        kept += int(own.sum())
-        chance.append(np.where(own[:, None], (seen + kinds * shorter) / (total + kinds), shorter))
-        following.append(ahead.copy())
+        for at in range(0, len(seen), 4096):
+            part, rest = seen[at : at + 4096].astype(float), shorter[at : at + 4096]
+            total = part.sum(axis=1, keepdims=True)
+            kinds = np.maximum((part > 0).sum(axis=1, keepdims=True), 1)
+            ratio = np.where(part > 0, part / np.maximum(total, 1) / rest, 1)
+            own = ((part * np.log2(ratio)).sum(axis=1, keepdims=True) >= gain) | (depth == 0)
+            kept += int(own.sum())
+            shorter[at : at + 4096] = np.where(own, (part + kinds * rest) / (total + kinds), rest)
+        del seen
+        chance.append(shorter)
+        following.append(ahead)
         names.append(found)
         first.append(sum(map(len, chance[:-1])))
         if depth:
@@ -119,10 +122,10 @@ def _build(counts: pa.Table, gain: float) -> SuffixTree:
             before = np.searchsorted(names[-2], found >> 8)
             following[-2][before, code[found & 255]] = first[-1] + np.arange(len(found))
             following[-1] = following[-2][parent].copy()
-    return SuffixTree(code, np.concatenate(following).astype(np.int32), np.log10(np.concatenate(chance)).astype(np.float32), kept)
+    return SuffixTree(code, np.concatenate(following), np.log10(np.concatenate(chance)), kept)
 
 
-def fit_tree(docs: DataFrame, text: str = "text", least_share: float = 2e-6, gain: float = 16.0) -> SuffixTree:
+def fit_tree(docs: DataFrame, text: str = "text", least_share: float = 4e-6, gain: float = 16.0) -> SuffixTree:
     """Train on all texts of ``docs``; a null text is an empty one.
 
     A context is frequent if it precedes at least ``least_share`` of all

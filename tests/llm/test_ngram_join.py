@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from subscope.llm.components import components
-from subscope.llm.ngram_join import join_similar, similar
+from subscope.llm.ngram_join import PrefixTree, join_similar
 
 
 def plain(rows, n=5):
@@ -55,8 +55,8 @@ def test_comparison_along_the_tree():
     for _ in range(200):
         kept = query[rng.random(len(query)) > rng.random() * 0.3]
         others.append(np.unique(np.r_[kept, rng.integers(0, 400, rng.integers(0, 20)).astype(np.uint64)]))
-    want = [100 * len(np.intersect1d(query, o)) >= 80 * len(np.union1d(query, o)) for o in others]
-    assert similar(query, others, 80).tolist() == want
+    want = [i for i, o in enumerate(others) if 100 * len(np.intersect1d(query, o)) >= 80 * len(np.union1d(query, o))]
+    assert sorted(PrefixTree([*others, query]).similar(200, 80)) == [*want, 200]
 
 
 def test_components_of_a_chain_and_no_links(spark):
