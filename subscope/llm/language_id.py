@@ -24,6 +24,9 @@ SAMPLE_CHARS = 600
 
 UNDETERMINED = "und"
 
+# Compressed bytes from which a narrow win says something about the text.
+SHORT = 200
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _REPEATED = re.compile(r"\b(\w+)(?: \1\b)+")
 
@@ -39,12 +42,12 @@ def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
 
     The sample is about :data:`SAMPLE_DOCUMENTS` documents of each language,
     chosen by a hash of the text, with an excerpt of each; rows without text or
-    language are left out.
+    language are left out.  The most frequent language comes first.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
-    share = known.groupBy("lang").agg((F.lit(2.0**32) * SAMPLE_DOCUMENTS / F.count("*")).alias("below"))
+    share = known.groupBy("lang").agg(F.count("*").alias("n"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(2**32))
-    sample = known.join(share, "lang").where(drawn < F.col("below")).select("lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    sample = known.join(share, "lang").where(drawn < 2.0**32 * SAMPLE_DOCUMENTS / F.col("n")).select(-F.col("n"), "lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample.collect()):
         texts.setdefault(row.lang, []).append(letters(row.text))
@@ -58,10 +61,10 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
     ``score`` weighs each dictionary's result by two to the power of minus its
     bytes and gives the winner's share.  A text that is null or has no letter
     is ``und`` with score 0.  Rejected is what is ``und`` or wins by less than
-    ``margin`` of its compressed size; equal sizes go to the first language by
-    name.
+    ``margin`` of its compressed size, unless that is below :data:`SHORT` bytes,
+    where no win can be wide.  Equal sizes go to the first language.
     """
-    names = sorted(dictionaries)
+    names = list(dictionaries)
     row = rows_with(docs.select(F.struct("*").alias("doc")), "lang_pred string, score double, rejected boolean")
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,7 +85,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
                     sizes = np.array([len(c.compress(data)) for c in coders])
                     best = int(sizes.argmin())
                     gap = np.sort(sizes - sizes[best])
-                    found = (names[best], float(1 / np.exp2(-gap.astype(float)).sum()), bool(len(gap) > 1 and gap[1] < margin * sizes[best]))
+                    found = (names[best], float(1 / np.exp2(-gap.astype(float)).sum()), bool(len(gap) > 1 and sizes[best] >= SHORT and gap[1] < margin * sizes[best]))
                 for column, x in zip((preds, scores, rejected), found):
                     column.append(x)
             yield pa.record_batch([doc, pa.array(preds, pa.string()), pa.array(scores, pa.float64()), pa.array(rejected, pa.bool_())], names=row.names)

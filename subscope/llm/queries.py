@@ -3,10 +3,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import ann, code_search, language_id, mixing, ngram_join, page_text, substring_dedup, suffix_tree, warc
+from subscope.llm import ann, code_search, language_id, mixing, ngram_join, page_text, pieces, substring_dedup, suffix_tree, warc
 from subscope.session import work_dir
 
 
@@ -90,3 +92,12 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their five-word sequences."""
     return ngram_join.join_similar(_table(spark, data_dir, "documents", "doc_id", "text"), n=5, percent=80)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to its text, by the
+    model in the folder that TOKENIZER_DIR names."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    found = pieces.encode(_table(spark, data_dir, "documents", "doc_id", "text"), model)
+    same = pieces.decode(F.col("ids"), model) == F.coalesce("doc.text", F.lit(""))
+    return found.select("doc.doc_id", "ids", same.alias("restored"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 VERSION = "WARC/1.1"
 _END = b"\r\n\r\n"
-_NEXT = re.compile(rb"(?:(?<=\n)|\A)WARC/1\.[01]\r\n|\x1f\x8b\x08")
+_NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
 
 RECORDS = (
     "path string, begin long, length long, problem string, record_id string, record_type string, "
