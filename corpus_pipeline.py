@@ -6,10 +6,12 @@ written and read again as the next stage's ``docs``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subscope.llm import language_id, mixing, substring_dedup
+from subscope.llm import language_id, mixing, ngram_join, pieces, substring_dedup
 from subscope.llm.tables import materialise
 
 
@@ -20,6 +22,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return found.where("NOT rejected").select(F.col("doc").withField("lang", F.col("lang_pred")).alias("doc")).select("doc.*")
 
 
+def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Of documents linked by 80 % common five-word sequences, keep the one with
+    the smallest id; rows that repeat an id count once, rows without one go."""
+    groups = ngram_join.join_similar(docs, n=5, percent=80)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that stand elsewhere too; documents of
     which nothing is left go."""
@@ -35,10 +45,19 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return mixing.repeat_taken(mixing.mix_sources(docs, weights=[3, 1, 2], share=1.5, most=2.0))
 
 
+def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Token ids of every document of the mix, by the model in the folder that
+    TOKENIZER_DIR names."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return pieces.encode(docs.select("doc_id", "text"), model).select("doc.doc_id", "ids")
+
+
 STAGES = [
     ("language identification", keep_known_languages),
+    ("n-gram join", keep_one_of_near_copies),
     ("substring dedup", drop_repeated_passages),
     ("source mixing", mix_to_weights),
+    ("piece encoding", encode_texts),
 ]
 
 
