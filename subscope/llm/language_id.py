@@ -45,9 +45,10 @@ def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
     language are left out.  The most frequent language comes first.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    # One row per language, so it fits any task.
     share = known.groupBy("lang").agg(F.count("*").alias("n"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(2**32))
-    sample = known.join(share, "lang").where(drawn < 2.0**32 * SAMPLE_DOCUMENTS / F.col("n")).select(-F.col("n"), "lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    sample = known.join(F.broadcast(share), "lang").where(drawn < 2.0**32 * SAMPLE_DOCUMENTS / F.col("n")).select(-F.col("n"), "lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample.collect()):
         texts.setdefault(row.lang, []).append(letters(row.text))

@@ -133,27 +133,27 @@ def read_model(path: str) -> PieceModel:
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word`` and ``segments``, its pieces as (begin, id) in order, for the
-    distinct words of up to :data:`LONGEST` characters."""
-    spark = words.sparkSession
+    """``word`` and ``ids`` for the distinct words that pieces cover whole."""
     longest = max(map(len, model.pieces))
-    table = spark.createDataFrame(pa.table({
+    table = words.sparkSession.createDataFrame(pa.table({
         "piece": list(model.pieces), "id": pa.array([i for i, _ in model.pieces.values()], pa.int32()), "rank": [-s for _, s in model.pieces.values()]}))
-    spans = F.flatten(F.transform(F.sequence(F.lit(1), F.length("word")), lambda begin: F.transform(
-        F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - begin + 1)),
-        lambda size: F.struct((begin - 1).alias("begin"), size.alias("size"), F.substring(F.col("word"), begin, size).alias("piece")))))
+    begins = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
+    ends = F.sequence(F.col("begin") + 1, F.least(F.col("begin") + longest, F.length("word")))
+    spans = begins.select("word", "begin", F.explode(ends).alias("end"))
+    edges = spans.withColumn("piece", F.substring(F.col("word"), F.col("begin") + 1, F.col("end") - F.col("begin"))).join(F.broadcast(table), "piece")
     bit = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n)
-    edges = words.select("word", F.explode(spans).alias("at")).select("word", "at.*").join(F.broadcast(table), "piece")
     edge = F.struct(
-        "rank", "begin", "id",
-        (bit(F.col("begin")) + bit(F.col("begin") + F.col("size"))).alias("ends"),
-        (bit(F.col("begin") + F.col("size")) - bit(F.col("begin") + 1)).alias("inner"))
+        "rank", "begin", "end", "id",
+        (bit(F.col("begin")) + bit(F.col("end"))).alias("ends"),
+        (bit(F.col("end")) - bit(F.col("begin") + 1)).alias("inner"))
     lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
     joins = lambda cuts, e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
     cuts = F.aggregate("edges", bit(F.length("word") + 1) - 1, lambda cuts, e: F.when(joins(cuts, e), cuts.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(cuts))
     chosen = lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inner"]) == 0)
-    return lattice.withColumn("cuts", cuts).select(
-        "word", F.array_sort(F.transform(F.filter("edges", chosen), lambda e: F.struct(e["begin"].alias("begin"), e["id"].alias("id")))).alias("segments"))
+    found = F.array_sort(F.transform(F.filter("edges", chosen), lambda e: F.struct(e["begin"], e["id"].alias("id"))))
+    # Every boundary but the last begins a segment if no character lacks a piece.
+    found = lattice.withColumn("cuts", cuts).withColumn("found", found).where(F.size("found") == F.bit_count("cuts") - 1)
+    return found.select("word", F.col("found.id").alias("ids"))
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -169,23 +169,28 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
         return pa.table({"_chunk": pa.array([table.column("_chunk")[0].as_py()] * len(short), pa.int32()), "word": pa.array(short, pa.string())})
 
     def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = answers.column("segments").combine_chunks()
-        rows = rows if isinstance(rows, pa.ListArray) else pa.concat_arrays(rows.chunks) if answers.num_rows else pa.array([], answers.schema.field("segments").type)
-        pairs = rows.flatten()
-        begin, piece = (pairs.field(i).to_pylist() for i in (0, 1))
-        offsets = np.cumsum([0, *rows.value_lengths().fill_null(0).to_pylist()])
-        known = {w: model.ids(w, list(zip(begin[a:b], piece[a:b]))) for w, a, b in zip(answers.column("word").to_pylist(), offsets[:-1], offsets[1:])}
-        values, sizes = [np.zeros(0, np.int32)], [0]
-        for value in chunks.field(table, text):
-            words = model.words(value.as_py() or "")
-            for word in words:
-                if word not in known:
-                    known[word] = model.ids(word, model.merge(word))
-            ids = np.concatenate([values[0], *(known[w] for w in words)])
-            values.append(ids)
-            sizes.append(len(ids))
-        ids = pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.array(np.concatenate(values)))
-        return pa.table({"doc": chunks.column(table, "doc"), "ids": ids})
+        words, ids = chunks.column(answers, "word"), chunks.column(answers, "ids")
+        place = {w: i for i, w in enumerate(words.to_pylist())}
+        sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+        known = ids.flatten().to_numpy(zero_copy_only=False)
+        found = [model.words(value.as_py() or "") for value in chunks.field(table, text)]
+        # Long words, and those with characters that have no piece.
+        rest = {w for each in found for w in each if w not in place}
+        more = []
+        for word in rest:
+            place[word] = len(place)
+            more.append(model.ids(word, model.merge(word)))
+        known = np.concatenate([known, *more]).astype(np.int32)
+        sizes = np.concatenate([sizes, np.array([len(x) for x in more], np.int64)])
+        begin = np.cumsum(sizes) - sizes
+        values, lengths = [np.zeros(0, np.int32)], [0]
+        for each in found:
+            at = np.fromiter(map(place.__getitem__, each), np.int64, len(each))
+            size = sizes[at]
+            ends = np.cumsum(size)
+            values.append(known[np.repeat(begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+            lengths.append(len(values[-1]))
+        return pa.table({"doc": chunks.column(table, "doc"), "ids": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values)))})
 
     named = chunked.groupBy("_chunk").applyInArrow(distinct, "_chunk int, word string")
     answers = named.join(segment(named.select("word").distinct(), model), "word")
