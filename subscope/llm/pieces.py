@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscope.llm import chunks
+from subscope.llm.words import text_slices
 
 SPACE = "▁"
 
@@ -172,24 +173,26 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
         words, ids = chunks.column(answers, "word"), chunks.column(answers, "ids")
         place = {w: i for i, w in enumerate(words.to_pylist())}
         sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        known = ids.flatten().to_numpy(zero_copy_only=False)
-        found = [model.words(value.as_py() or "") for value in chunks.field(table, text)]
-        # Long words, and those with characters that have no piece.
-        rest = {w for each in found for w in each if w not in place}
-        more = []
-        for word in rest:
-            place[word] = len(place)
-            more.append(model.ids(word, model.merge(word)))
-        known = np.concatenate([known, *more]).astype(np.int32)
-        sizes = np.concatenate([sizes, np.array([len(x) for x in more], np.int64)])
+        known = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
         begin = np.cumsum(sizes) - sizes
+        texts = chunks.field(table, text)
         values, lengths = [np.zeros(0, np.int32)], [0]
-        for each in found:
-            at = np.fromiter(map(place.__getitem__, each), np.int64, len(each))
-            size = sizes[at]
-            ends = np.cumsum(size)
-            values.append(known[np.repeat(begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
-            lengths.append(len(values[-1]))
+        for a, b in text_slices(texts.fill_null("")):
+            found = [model.words(value.as_py() or "") for value in texts.slice(a, b - a)]
+            # Long words, and those with characters that have no piece.
+            rest = sorted({w for each in found for w in each if w not in place})
+            if rest:
+                more = [model.ids(word, model.merge(word)) for word in rest]
+                place |= {word: len(place) + i for i, word in enumerate(rest)}
+                begin = np.concatenate([begin, len(known) + np.cumsum([0, *map(len, more)])[:-1]])
+                sizes = np.concatenate([sizes, [len(x) for x in more]])
+                known = np.concatenate([known, *more])
+            for each in found:
+                at = np.fromiter(map(place.__getitem__, each), np.int64, len(each))
+                size = sizes[at]
+                ends = np.cumsum(size)
+                values.append(known[np.repeat(begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+                lengths.append(len(values[-1]))
         return pa.table({"doc": chunks.column(table, "doc"), "ids": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values)))})
 
     named = chunked.groupBy("_chunk").applyInArrow(distinct, "_chunk int, word string")

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_rows import documents
 from subscope.llm.components import components
 from subscope.llm.ngram_join import PrefixTree, join_similar
 

@@ -5,6 +5,7 @@ import sentencepiece
 
 from pyspark.sql import functions as F
 
+from corpus_rows import documents
 from subscope.llm.pieces import decode, encode, read_model
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")

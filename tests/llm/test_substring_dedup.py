@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_rows import documents
 from subscope.llm.substring_dedup import remove_repeats
 
 

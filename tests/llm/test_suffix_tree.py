@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_rows import documents
 from subscope.llm.suffix_tree import DEPTH, fit_tree, score_texts, unigram_scores
 
 

@@ -4,6 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_rows import documents
 from subscope.llm import language_id, mixing, warc
 from subscope.llm.page_text import extract_text, labelled_tree, main_text
 
