@@ -38,16 +38,17 @@ def int_avg(name: str) -> Column:
 def ratio_sql(numerator: str, denominator: str, precision: int = 5, scale: int = 2) -> str:
     """SQL for ``numerator / denominator`` rounded half away from zero.
 
-    Only long arithmetic is used: the result in units of ``10**-scale`` is
-    ``sign * (2*10**scale*|n| + |d|) div (2*|d|)``, which is exact for any
-    operands whose scaled numerator fits in 64 bits.  A value too large for
+    The result in units of ``10**-scale`` is
+    ``sign * (2*10**scale*|n| + |d|) div (2*|d|)``, computed in decimals that
+    hold any 64-bit operands exactly.  A value too large for
     the result type (a growth rate after a month of one unit, say) is null
     rather than failing the whole report.
     """
     unit = 10**scale
     n, d = f"({numerator})", f"({denominator})"
     units = (
-        f"sign({n}) * sign({d}) * ((2 * {unit} * abs({n}) + abs({d})) div (2 * abs({d})))"
+        f"sign({n}) * sign({d}) * ((CAST({2 * unit} AS DECIMAL(10, 0)) * CAST(abs({n}) AS DECIMAL(20, 0)) + abs({d}))"
+        f" div (2 * CAST(abs({d}) AS DECIMAL(20, 0))))"
     )
     return (
         f"CASE WHEN {d} IS NULL OR {d} = 0 THEN NULL "

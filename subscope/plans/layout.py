@@ -203,7 +203,8 @@ def write_default_layout(
         out = out.withColumn(month, F.trunc(spec["month"], "month"))
         months = [month]
     key = spec["bucket"]
-    sort = [key] + spec.get("sort", [])
+    # The filter column leads, so that filters on it skip row groups.
+    sort = [*spec.get("sort", []), key]
     out = out.withColumn("_bucket", F.expr(f"pmod(hash({key}), {buckets})"))
     shuffle_cols = [*months, "_bucket"]
     if balanced:

@@ -21,9 +21,9 @@ STATEMENT = (
     r"(?i)^\s*insert\s+into\s+([A-Za-z_][A-Za-z0-9_]*)\s*\(([^()]*)\)"
     r"\s*values\s*\((.*)\)\s*;\s*$"
 )
-# One value: a single-quoted string with '' for a quote, a whole number, or
+# One value: a single-quoted string with '' for a quote, a number, or
 # null in any case.
-VALUE = r"'(?:[^']|'')*+'|[+-]?[0-9]+|(?i:null)"
+VALUE = r"'(?:[^']|'')*+'|[+-]?[0-9]+(?:\.[0-9]+)?|(?i:null)"
 VALUE_LIST = rf"^\s*(?:{VALUE})\s*(?:,\s*(?:{VALUE})\s*)*$"
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"

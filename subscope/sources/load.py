@@ -50,7 +50,9 @@ def _commits(spark: SparkSession, store: str) -> list[tuple[str, str]]:
             .json(f"{store}/commits")
         )
         rows = log.orderBy("committed_at").collect()
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     first: dict[str, str] = {}
     for r in rows:
@@ -166,10 +168,9 @@ def load_batch(spark: SparkSession, seed_lines: DataFrame, store: str, batch: st
         if done_batch == batch:
             return _batch_counts(spark, attempt)
     attempt = f"{store}/batches/{batch}-{uuid.uuid4().hex}"
-    ingest_insert_dump(seed_lines, keep=("line_no",)).write.partitionBy("table_name").parquet(
-        f"{attempt}/_parsed"
-    )
-    parsed = spark.read.parquet(f"{attempt}/_parsed")
+    split = ingest_insert_dump(seed_lines, keep=("line_no",))
+    split.write.partitionBy("table_name").parquet(f"{attempt}/_parsed")
+    parsed = spark.read.schema(split.schema).parquet(f"{attempt}/_parsed")
     for table in LOAD_ORDER:
         _load_table(spark, store, attempt, parsed, table, commits)
 

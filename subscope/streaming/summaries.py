@@ -132,12 +132,13 @@ def _start(
     return writer.start()
 
 
-def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int) -> DataFrame:
-    return (
-        spark.readStream.schema(SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(source)
-    )
+def _stream(spark: SparkSession, source: str, table: str, files_per_trigger: int | None) -> DataFrame:
+    """The arriving rows of ``table``; a micro-batch takes all new files unless
+    ``files_per_trigger`` limits them."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(source)
 
 
 ENGAGEMENT_SCHEMA = (
@@ -170,7 +171,7 @@ def start_usage_engagement_stream(
     source: str,
     location: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start maintaining the per-user engagement summary of the usage rows
@@ -186,7 +187,7 @@ def start_payments_revenue_stream(
     source: str,
     location: str,
     checkpoint: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start maintaining successful revenue per month of the payment rows

@@ -45,3 +45,8 @@ def test_month_text(spark):
     df = spark.createDataFrame([(dt.date(2024, 2, 29),), (dt.date(999, 1, 1),)], "d date")
     assert [r[0] for r in df.select(ym("d")).collect()] == ["2024-02", "0999-01"]
     assert df.select(ym(F.lit(None).cast("date"))).first()[0] is None
+
+
+def test_ratio_is_exact_for_large_sums(spark):
+    df = spark.createDataFrame([(10**15, 10**15), (9 * 10**18, 9 * 10**18), (-(10**17), 3 * 10**17)], "n long, d long")
+    assert [str(r[0]) for r in df.select(ratio("n * 1", "d", 20, 4)).collect()] == ["1.0000", "1.0000", "-0.3333"]

@@ -377,3 +377,18 @@ def test_typed_scan_can_check_every_file(spark, scratch):
         scan.typed_scan(spark, f"{scratch}/mixed/*", "payments", check_all_files=True)
     only_good = scan.typed_scan(spark, f"{scratch}/mixed/a", "payments", check_all_files=True)
     assert [tuple(r) for r in only_good.collect()] == good
+
+
+def test_dump_with_only_comments_loads_nothing(spark, scratch):
+    lines = [(1, "users.sql", 1, "-- nothing yet"), (2, "plans.sql", 1, "GO")]
+    df = spark.createDataFrame(lines, "line_id bigint, file_name string, line_no bigint, line string")
+    rows = load.load_dataset(spark, df, f"{scratch}/store").collect()
+    assert sorted(tuple(r) for r in rows) == sorted((t, 0, 0) for t in LOAD_ORDER)
+
+
+def test_bare_decimal_is_split_and_rejected_by_type(spark):
+    columns = ", ".join(SCHEMAS["payments"].fieldNames())
+    line = f"insert into payments ({columns}) values (1, 2, '2024-01-05', 12.50, 'Success', 'Card');"
+    df = spark.createDataFrame([(1, "payments.sql", 1, line)], "line_id bigint, file_name string, line_no bigint, line string")
+    row = dump.ingest_insert_dump(df).first()
+    assert row.reject_reason is None and row.fields[3] == "12.50"
