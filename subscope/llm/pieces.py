@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,13 @@ SPACE = "▁"
 # merged where they are looked up.
 LONGEST = 62
 
+# Stands between packed words; a word that holds it is merged like a long one.
+END = "\0"
+
+# A word has many edges.  So many ranges of words keep those of one task small
+# enough to be sorted in memory.
+RANGES_PER_CHUNK = 4
+
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
 
 
@@ -134,69 +142,122 @@ def read_model(path: str) -> PieceModel:
 
 
 def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """``word`` and ``ids`` for the distinct words that pieces cover whole."""
+    """The distinct rows of ``words`` with the ``ids`` of each ``word``, null if
+    pieces do not cover it whole; a word without any piece has no row."""
     longest = max(map(len, model.pieces))
     table = words.sparkSession.createDataFrame(pa.table({
         "piece": list(model.pieces), "id": pa.array([i for i, _ in model.pieces.values()], pa.int32()), "rank": [-s for _, s in model.pieces.values()]}))
-    begins = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
+    begins = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
     ends = F.sequence(F.col("begin") + 1, F.least(F.col("begin") + longest, F.length("word")))
-    spans = begins.select("word", "begin", F.explode(ends).alias("end"))
+    spans = begins.select("*", F.explode(ends).alias("end"))
     edges = spans.withColumn("piece", F.substring(F.col("word"), F.col("begin") + 1, F.col("end") - F.col("begin"))).join(F.broadcast(table), "piece")
     bit = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n)
     edge = F.struct(
         "rank", "begin", "end", "id",
         (bit(F.col("begin")) + bit(F.col("end"))).alias("ends"),
         (bit(F.col("end")) - bit(F.col("begin") + 1)).alias("inner"))
-    lattice = edges.groupBy("word").agg(F.array_sort(F.collect_list(edge)).alias("edges"))
+    lattice = edges.groupBy(*words.columns).agg(F.array_sort(F.collect_list(edge)).alias("edges"))
     joins = lambda cuts, e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
     cuts = F.aggregate("edges", bit(F.length("word") + 1) - 1, lambda cuts, e: F.when(joins(cuts, e), cuts.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(cuts))
     chosen = lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inner"]) == 0)
     found = F.array_sort(F.transform(F.filter("edges", chosen), lambda e: F.struct(e["begin"], e["id"].alias("id"))))
     # Every boundary but the last begins a segment if no character lacks a piece.
-    found = lattice.withColumn("cuts", cuts).withColumn("found", found).where(F.size("found") == F.bit_count("cuts") - 1)
-    return found.select("word", F.col("found.id").alias("ids"))
+    # A filter on this would move below and fold the lattice again for each edge.
+    whole = F.size("found") == F.bit_count("cuts") - 1
+    return lattice.withColumn("cuts", cuts).withColumn("found", found).select(*words.columns, F.when(whole, F.col("found.id")).alias("ids"))
+
+
+@dataclass
+class _Known:
+    """Ids of many words, end to end."""
+
+    place: dict[str, int]
+    sizes: np.ndarray
+    ids: np.ndarray
+
+    def __post_init__(self) -> None:
+        self.begin = np.cumsum(self.sizes) - self.sizes
+
+    def add(self, words: list[str], ids: list[np.ndarray]) -> None:
+        self.place |= {word: len(self.place) + i for i, word in enumerate(words)}
+        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum([0, *map(len, ids)])[:-1]])
+        self.sizes = np.concatenate([self.sizes, [len(x) for x in ids]])
+        self.ids = np.concatenate([self.ids, *ids])
+
+    def of(self, words: list[str]) -> np.ndarray:
+        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        size = self.sizes[at]
+        ends = np.cumsum(size)
+        return self.ids[np.repeat(self.begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """One row per input row: ``doc`` (the row itself) and ``ids``, those of the
-    model for its whole text; none for a null or empty text."""
-    chunked, _ = chunks.by_chunk(docs, text)
+    model for its whole text; none for a null or empty text.
+
+    Each chunk of documents names its distinct words once, packed into one row
+    per hash range of words.  A range's words are segmented where they meet, and
+    each chunk gets its own back with their ids.
+    """
+    chunked, ranges = chunks.by_chunk(docs, text)
+    ranges *= RANGES_PER_CHUNK
 
     def distinct(table: pa.Table) -> pa.Table:
         found: set[str] = set()
         for value in chunks.field(table, text):
             found.update(model.words(value.as_py() or ""))
-        short = [w for w in found if len(w) <= LONGEST]
-        return pa.table({"_chunk": pa.array([table.column("_chunk")[0].as_py()] * len(short), pa.int32()), "word": pa.array(short, pa.string())})
+        packed: dict[int, list[str]] = {}
+        for word in sorted(found):
+            if len(word) <= LONGEST and END not in word:
+                packed.setdefault(crc32(word.encode()) % ranges, []).append(word)
+        chunk = table.column("_chunk")[0].as_py()
+        return pa.table({
+            "_range": pa.array(list(packed), pa.int32()),
+            "_chunk": pa.array([chunk] * len(packed), pa.int32()),
+            "words": pa.array([END.join(words) for words in packed.values()], pa.string()),
+        })
 
-    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words, ids = chunks.column(answers, "word"), chunks.column(answers, "ids")
-        place = {w: i for i, w in enumerate(words.to_pylist())}
+    def answer(asked: pa.Table, segmented: pa.Table) -> pa.Table:
+        segmented = segmented.select(["word", "ids"]).drop_null()
+        words, ids = chunks.column(segmented, "word").to_pylist(), chunks.column(segmented, "ids")
         sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        known = ids.flatten().to_numpy(zero_copy_only=False).astype(np.int32)
-        begin = np.cumsum(sizes) - sizes
+        known = _Known({w: i for i, w in enumerate(words)}, sizes, ids.flatten().to_numpy(zero_copy_only=False))
+        out: dict[str, list] = {"words": [], "sizes": [], "ids": []}
+        for packed in asked.column("words"):
+            found = [w for w in packed.as_py().split(END) if w in known.place]
+            out["words"].append(END.join(found))
+            out["sizes"].append(sizes[[known.place[w] for w in found]].astype(np.uint8).tobytes() if found else b"")
+            out["ids"].append(known.of(found).astype(np.int32).tobytes())
+        return pa.table({
+            "_chunk": chunks.column(asked, "_chunk"),
+            "words": pa.array(out["words"], pa.string()),
+            "sizes": pa.array(out["sizes"], pa.binary()),
+            "ids": pa.array(out["ids"], pa.binary()),
+        })
+
+    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
+        words = [w for packed in answers.column("words") if len(packed.as_py()) for w in packed.as_py().split(END)]
+        joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
+        known = _Known({w: i for i, w in enumerate(words)}, joined("sizes", np.uint8).astype(np.int64), joined("ids", np.int32))
         texts = chunks.field(table, text)
         values, lengths = [np.zeros(0, np.int32)], [0]
         for a, b in text_slices(texts.fill_null("")):
             found = [model.words(value.as_py() or "") for value in texts.slice(a, b - a)]
             # Long words, and those with characters that have no piece.
-            rest = sorted({w for each in found for w in each if w not in place})
+            rest = sorted({w for each in found for w in each if w not in known.place})
             if rest:
-                more = [model.ids(word, model.merge(word)) for word in rest]
-                place |= {word: len(place) + i for i, word in enumerate(rest)}
-                begin = np.concatenate([begin, len(known) + np.cumsum([0, *map(len, more)])[:-1]])
-                sizes = np.concatenate([sizes, [len(x) for x in more]])
-                known = np.concatenate([known, *more])
+                known.add(rest, [model.ids(word, model.merge(word)) for word in rest])
             for each in found:
-                at = np.fromiter(map(place.__getitem__, each), np.int64, len(each))
-                size = sizes[at]
-                ends = np.cumsum(size)
-                values.append(known[np.repeat(begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)])
+                values.append(known.of(each))
                 lengths.append(len(values[-1]))
         return pa.table({"doc": chunks.column(table, "doc"), "ids": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values)))})
 
-    named = chunked.groupBy("_chunk").applyInArrow(distinct, "_chunk int, word string")
-    answers = named.join(segment(named.select("word").distinct(), model), "word")
+    asked = chunked.groupBy("_chunk").applyInArrow(distinct, "_range int, _chunk int, words string").repartition(ranges, "_range")
+    words = asked.select(F.col("_range").alias("_part"), "_chunk", F.explode(F.split("words", r"\x00")).alias("word"))
+    # With a chunk beside each word, both sides read the same columns and Spark
+    # plans their exchange once.
+    words = words.groupBy("_part", "word").agg(F.min("_chunk").alias("_chunk"))
+    answers = asked.groupBy("_range").cogroup(segment(words, model).groupBy("_part")).applyInArrow(answer, "_chunk int, words string, sizes binary, ids binary")
     return chunks.together(chunked, answers, look_up, chunks.rows_with(chunked, "ids array<int>"))
 
 

@@ -13,7 +13,7 @@ MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark, documents, data_root):
     rng = random.Random(8)
-    texts = [None, "", " ", "  two  spaces ", "line\nline\n\n\ttab", "日本語テキスト 😀 Ünïcödé", "x" * 500, "ab" * 90 + " end", "a" * 63, "=" * 100, "▁", "don't stop-me. (now)"]
+    texts = [None, "", " ", "  two  spaces ", "line\nline\n\n\ttab", "日本語テキスト 😀 Ünïcödé", "x" * 500, "ab" * 90 + " end", "a" * 63, "=" * 100, "▁", "nul\0 in\0side \0", "don't stop-me. (now)"]
     texts += ["".join(rng.choice("aeintrs .,'\n1É*") for _ in range(rng.randrange(1, 300))) for _ in range(100)]
     texts += [r.text for r in spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text").collect()]
     model, library = read_model(MODEL), sentencepiece.SentencePieceProcessor(model_file=MODEL)
