@@ -2,94 +2,73 @@
 single-partition window.
 
 A window with an ``orderBy`` but no ``partitionBy`` moves every row to one
-task.  Instead the rows are range-partitioned on the sort key (Spark samples
-the key to pick balanced bounds), numbered inside each partition, and shifted
-by the number of rows (or the weight) held by all earlier partitions.  The
-per-partition totals table has one row per range partition, so broadcasting
-it is bounded by the partition count, not by the data.
-
-The sort key given must be a total order (unique per row, e.g. ending in a
-key column) so that positions are reproducible when a task is retried.
+task.  Here rows fall into blocks of neighbouring values instead.  The blocks
+are summed first; a row's position is the total of all earlier blocks plus its
+place inside its own.  A block follows from the row's values alone, never from
+the partition that a row happens to be in, so the result is the same however
+often Spark computes a branch again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bits of monotonically_increasing_id() that hold the row index within a
-# partition; the partition index sits above them.
-_ROW_BITS = 33
-
+# A block spans 2 ** 12 neighbouring integers.
+_BLOCK_BITS = 12
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+def with_prefix_sum(df: DataFrame, value: str, weight: str) -> DataFrame:
+    """Add ``_before``: the sum of ``weight`` over all rows with a larger
+    ``value``, and ``_total``: the sum over all rows.
 
-def _partition_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
-    """Per range partition: the total weight of all earlier partitions and the
-    grand total.  One row per partition."""
-    per_part = ranged.groupBy("_part").agg(F.sum(weight).alias("_w"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy(F.lit(0))
-    return per_part.select(
-        "_part",
+    ``value`` is an integer column without repeats; a null comes last.
+    """
+    rows = df.withColumn("_block", F.shiftright(value, _BLOCK_BITS))
+    blocks = rows.groupBy("_block").agg(F.sum(weight).alias("_w"))
+    earlier = Window.orderBy(F.desc_nulls_last("_block")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select(
+        F.col("_block").alias("_of"),
         F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_w").over(everything).alias("_total"),
+        F.sum("_w").over(Window.partitionBy(F.lit(0))).alias("_total"),
     )
-
-
-def with_global_position(
-    df: DataFrame, order: list[Column], num_partitions: int | None = None
-) -> DataFrame:
-    """Add ``_pos`` (1-based position in ``order``) and ``_total`` (row count).
-
-    Rows are numbered inside each sorted range partition with
-    ``monotonically_increasing_id``, whose low bits are exactly the row index
-    within the partition, so no further shuffle is needed.
-    """
-    n = _partitions(df, num_partitions)
-    split = df.repartitionByRange(n, *order)
-    ranged = (
-        split.sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn(
-            "_idx",
-            F.monotonically_increasing_id()
-            - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS),
-        )
+    inside = (
+        Window.partitionBy("_block")
+        .orderBy(F.desc_nulls_last(value))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    # Both branches read the same range exchange (Spark reuses it), so the
-    # partition numbers agree; the count branch needs no sort.
-    offsets = _partition_offsets(split.withColumn("_part", F.spark_partition_id()), F.lit(1))
     return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn("_pos", F.col("_offset") + F.col("_idx") + 1)
-        .drop("_part", "_idx", "_offset")
+        rows.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        .join(offsets, F.col("_block").eqNullSafe(F.col("_of")))
+        .withColumn("_before", F.col("_offset") + F.col("_inside"))
+        .drop("_block", "_of", "_inside", "_offset")
     )
 
 
-def with_prefix_sum(
-    df: DataFrame,
-    order: list[Column],
-    weight: str,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """Add ``_before``: the sum of ``weight`` over all rows strictly earlier in
-    ``order``, and ``_total``: the sum over all rows."""
-    n = _partitions(df, num_partitions)
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
-    offsets = _partition_offsets(ranged, F.col(weight))
-    inside = (
-        Window.partitionBy("_part")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, -1)
+def with_global_position(df: DataFrame, value: str, key: str) -> DataFrame:
+    """Add ``_pos``, the 1-based position by ``value`` descending (null last)
+    then ``key`` ascending, and ``_total``, the number of rows.
+
+    Both are integer columns and ``key`` has no repeats, so a window holds at
+    most one block of keys, however many rows share a value.
+    """
+    rows = df.withColumn("_keys", F.shiftright(key, _BLOCK_BITS))
+    values = with_prefix_sum(df.groupBy(value).agg(F.count(F.lit(1)).alias("_n")), value, "_n")
+    values = values.select(F.col(value).alias("_value"), "_before", "_total")
+    earlier = Window.partitionBy(value).orderBy("_keys").rowsBetween(Window.unboundedPreceding, -1)
+    cells = rows.groupBy(value, "_keys").agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col(value).alias("_of_value"),
+        F.col("_keys").alias("_of_keys"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"),
     )
+    offsets = cells.join(values, F.col("_of_value").eqNullSafe(F.col("_value")))
+    inside = Window.partitionBy(value, "_keys").orderBy(key)
     return (
-        ranged.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn("_before", F.col("_offset") + F.col("_inside"))
-        .drop("_part", "_inside", "_offset")
+        rows.withColumn("_inside", F.row_number().over(inside))
+        .join(
+            offsets,
+            F.col(value).eqNullSafe(F.col("_of_value")) & F.col("_keys").eqNullSafe(F.col("_of_keys")),
+        )
+        .withColumn("_pos", F.col("_before") + F.col("_earlier") + F.col("_inside"))
+        .select(*df.columns, "_pos", "_total")
     )

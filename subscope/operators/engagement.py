@@ -117,12 +117,12 @@ def power_users(t: Tables, buckets: int = 5) -> DataFrame:
     """The first ``ceil(m / buckets)`` of the m users with sessions, ordered by
     sessions descending then user id: the top bucket of ``ntile(buckets)``.
 
-    Positions come from a range-partitioned global order (see
-    :mod:`subscope.functions.ordering`) instead of a single-task window, and
-    the user id in the sort key splits a crowd of users with equal counts.
+    Positions come from blocks of counts and user ids (see
+    :mod:`subscope.functions.ordering`) instead of a single-task window, so a
+    crowd of users with equal counts is spread over many tasks.
     """
     sessions = t.usage_logs.groupBy("user_id").agg(F.count(F.lit(1)).alias("sessions"))
-    ordered = with_global_position(sessions, [F.desc("sessions"), F.asc("user_id")])
+    ordered = with_global_position(sessions, "sessions", "user_id")
     top = F.expr(f"(_total + {buckets - 1}) div {buckets}")
     return ordered.where(F.col("_pos") <= top).select("user_id", "sessions")
 
@@ -139,7 +139,7 @@ def user_time_rank(t: Tables) -> DataFrame:
     """
     totals = vw_user_engagement(t).select("user_id", "total_minutes")
     hist = totals.groupBy("total_minutes").agg(F.count(F.lit(1)).alias("_n"))
-    ranks = with_prefix_sum(hist, [F.desc_nulls_last("total_minutes")], "_n").select(
+    ranks = with_prefix_sum(hist, "total_minutes", "_n").select(
         F.col("total_minutes").alias("_score"), (F.col("_before") + 1).alias("user_rank")
     )
     return totals.join(

@@ -47,8 +47,8 @@ def test_user_level_rows_are_never_windowed_in_one_partition(spark, data_root, n
         plan = executed_plan(getattr(jobs, name)(spark, f"{data_root}/sf0.001"))
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    # The only single-partition exchanges allowed feed the per-partition
-    # offsets table, whose input is one row per range partition.
+    # The only single-partition exchanges allowed feed the table of offsets,
+    # whose input is one row per block of values.
     for chunk in plan.split("Exchange SinglePartition")[1:]:
         below = chunk.split("\n")[1]
-        assert "HashAggregate(keys=[_part" in below
+        assert "HashAggregate(keys=[_block" in below
