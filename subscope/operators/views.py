@@ -1,8 +1,7 @@
 """The eight reusable views, as DataFrame functions and as named SQL views.
 
 Each function returns a lazy DataFrame; :func:`register_views` also registers
-them as temporary views so SQL users can query them by name.  A temp view
-holds a logical plan, so it always reflects the tables' current contents.
+them as temporary views so SQL users can query them by name.
 """
 
 from __future__ import annotations
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import ym
-from subscope.model import Tables
+from subscope.model import SCHEMAS, Tables, table_path
 
 SUCCESS = "Success"
 ACTIVE = "Active"
@@ -169,24 +168,78 @@ VIEWS = {
 }
 
 
+# The same views as SQL text, each ``{table}`` standing for the stored table.
+VIEW_SQL = {
+    "vw_active_subscriptions": """
+        SELECT subscription_id, user_id, plan_id, start_date, auto_renew
+        FROM {subscriptions} WHERE subscription_status = 'Active'""",
+    "vw_user_subscription_plan": """
+        SELECT user_id, signup_date, country, acquisition_channel, subscription_id,
+               subscription_status, plan_name, price
+        FROM {subscriptions} JOIN {plans} USING (plan_id) JOIN {users} USING (user_id)""",
+    "vw_successful_payments": """
+        SELECT payment_id, subscription_id, payment_date, amount
+        FROM {payments} WHERE payment_status = 'Success'""",
+    "vw_monthly_revenue": """
+        SELECT date_format(payment_date, 'yyyy-MM') AS revenue_month, sum(amount) AS total_revenue
+        FROM {payments} WHERE payment_status = 'Success' GROUP BY 1""",
+    "vw_churn_details": """
+        SELECT subscription_id, user_id, cancellation_date, cancellation_reason
+        FROM {cancellations} JOIN {subscriptions} USING (subscription_id)""",
+    "vw_user_engagement": """
+        SELECT user_id, count(*) AS total_sessions, sum(session_duration_minutes) AS total_minutes,
+               max(activity_date) AS last_activity_date
+        FROM {usage_logs} GROUP BY user_id""",
+    "vw_plan_change_history": """
+        SELECT subscription_id, change_date, change_type, old.plan_name AS old_plan, new.plan_name AS new_plan
+        FROM {plan_changes} JOIN {plans} AS old ON old.plan_id = old_plan_id
+        JOIN {plans} AS new ON new.plan_id = new_plan_id""",
+    "vw_country_revenue": """
+        WITH paid AS (
+            SELECT subscription_id, sum(amount) AS revenue
+            FROM {payments} WHERE payment_status = 'Success' GROUP BY subscription_id)
+        SELECT country, sum(revenue) AS revenue
+        FROM paid JOIN {subscriptions} USING (subscription_id) JOIN {users} USING (user_id)
+        GROUP BY country""",
+}
+
+
+def _stored(t: Tables) -> dict[str, str]:
+    """Each table as a subquery of its files under the declared types."""
+    found = {}
+    for name, schema in SCHEMAS.items():
+        columns = ", ".join(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
+        path = table_path(t.data_dir, name).replace("`", "``")
+        found[name] = f"(SELECT {columns} FROM parquet.`{path}`)"
+    return found
+
+
 def register_tables(t: Tables) -> None:
     """Register the eight tables as temp views under their own names, so SQL
     users can join them with the views."""
-    from subscope.model import SCHEMAS
-
+    stored = _stored(t) if t.data_dir else {}
     for name in SCHEMAS:
-        t.table(name).createOrReplaceTempView(name)
+        if stored:
+            t.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS SELECT * FROM {stored[name]}")
+        else:
+            t.table(name).createOrReplaceTempView(name)
 
 
 def register_views(t: Tables) -> DataFrame:
     """Register the eight views as temp views and report each one's row count.
 
+    Views of stored tables are SQL text that Spark resolves at each query, so
+    they show files added later.  Tables given as DataFrames stay as they are.
     Returns (view_name, row_count); the counts are computed by querying the
     registered names, so they prove the SQL surface works.
     """
     spark = t.spark
+    stored = _stored(t) if t.data_dir else {}
     for name, view in VIEWS.items():
-        view(t).createOrReplaceTempView(name)
+        if stored:
+            spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {VIEW_SQL[name].format(**stored)}")
+        else:
+            view(t).createOrReplaceTempView(name)
     counts = [
         spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("view_name"), "row_count"

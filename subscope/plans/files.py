@@ -6,13 +6,15 @@ and size), so the listing is itself a distributed job and needs no catalog.
 
 from __future__ import annotations
 
+import re
 import uuid
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A partition folder segment ``/name=value`` followed by a further segment.
-_PARTITION_SEGMENT = r"/[^/=]+=([^/]*)(?=/)"
+# A partition folder ``name=value/`` of a path below the table's location.
+_PARTITION_SEGMENT = r"[^/=]+=([^/]*)/"
 
 
 def file_inventory(spark: SparkSession, location: str) -> DataFrame:
@@ -23,6 +25,9 @@ def file_inventory(spark: SparkSession, location: str) -> DataFrame:
     joined with ``/``), or the empty string for an unpartitioned table.
     """
     scan = spark.read.parquet(location)
+    # Folders above the table may look like partitions too.
+    name = quote(location.rstrip("/").rsplit("/", 1)[-1], safe="=:,+$&@!~*'()")
+    below = F.regexp_replace("file_path", f"^.*/{re.escape(name)}(/|$)", "")
     files = scan.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_size").alias("_size"),
@@ -32,7 +37,7 @@ def file_inventory(spark: SparkSession, location: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"), F.max("_size").alias("bytes"))
         .select(
             F.array_join(
-                F.regexp_extract_all("file_path", F.lit(_PARTITION_SEGMENT), 1), "/"
+                F.regexp_extract_all(below, F.lit(_PARTITION_SEGMENT), 1), "/"
             ).alias("partition"),
             F.regexp_replace("file_path", "/[^/]*$", "").alias("folder"),
             "file_path",
