@@ -30,6 +30,11 @@ def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_plan(read_tables(spark, data_dir))
 
 
+def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run :func:`subscope.operators.revenue.net_revenue_by_month` over ``data_dir``."""
+    return revenue.net_revenue_by_month(read_tables(spark, data_dir))
+
+
 def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run :func:`subscope.operators.revenue.monthly_revenue_trend` over ``data_dir``."""
     return revenue.monthly_revenue_trend(read_tables(spark, data_dir))

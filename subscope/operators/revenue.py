@@ -57,6 +57,34 @@ def monthly_revenue_trend(t: Tables) -> DataFrame:
     )
 
 
+def net_revenue_by_month(t: Tables) -> DataFrame:
+    """Successful minus refunded amounts per ``yyyy-MM`` month, in month order.
+
+    Refunds are stored with either sign, so their absolute amounts count, in
+    the month of their own date.
+    """
+    amount = {
+        SUCCESS: F.col("amount"),
+        "Refunded": F.abs("amount"),
+    }
+    total = {
+        status: F.coalesce(F.sum(F.when(F.col("payment_status") == status, value)), F.lit(0))
+        for status, value in amount.items()
+    }
+    return (
+        t.payments.where(F.col("payment_status").isin(*amount))
+        .groupBy(F.trunc("payment_date", "month").alias("_month"))
+        .agg(total[SUCCESS].alias("gross_revenue"), total["Refunded"].alias("refunded_amount"))
+        .orderBy("_month")
+        .select(
+            ym("_month").alias("revenue_month"),
+            "gross_revenue",
+            "refunded_amount",
+            (F.col("gross_revenue") - F.col("refunded_amount")).alias("net_revenue"),
+        )
+    )
+
+
 def mrr(t: Tables) -> DataFrame:
     """Monthly recurring revenue as cash collected: the rows of
     :func:`monthly_revenue_trend` as (month, mrr).  List prices and billing

@@ -303,3 +303,10 @@ def test_empty_tables(spark):
         (name, 0) for name in quality.CHECKS
     }
     assert one(engagement.recently_active_users_approx(t, AS_OF)) == 0.0
+
+
+def test_refunds_of_either_sign_reduce_net_revenue(spark):
+    day = d(2024, 3, 5)
+    rows = [(1, 1, day, 100, "Success", None), (2, 1, day, 30, "Refunded", None), (3, 1, day, -20, "Refunded", None), (4, 1, day, 7, "Failed", None)]
+    got = revenue.net_revenue_by_month(make_tables(spark, payments=rows)).collect()
+    assert [tuple(r) for r in got] == [("2024-03", 100, 50, 50)]
