@@ -83,10 +83,8 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     plain word frequencies; a tenth is held out of training."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text")
     tree = suffix_tree.fit_tree(docs.where(~held_out("doc_id", 10)))
-    base = suffix_tree.unigram_scores(docs, ~held_out("doc_id", 10))
-    numbers = ["n_tokens", "n_known", "train_tokens", "base_score"]
-    scored = suffix_tree.score_texts(base.select("doc.doc_id", "doc.text", *numbers), tree)
-    return scored.select("doc.doc_id", held_out("doc.doc_id", 10).alias("held_out"), *(f"doc.{c}" for c in numbers), "score")
+    scored = suffix_tree.unigram_scores(docs, ~held_out("doc_id", 10), tree=tree)
+    return scored.select("doc.doc_id", held_out("doc.doc_id", 10).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,35 +2,83 @@ import itertools
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from corpus_rows import documents
-from subscope.llm.suffix_tree import DEPTH, fit_tree, score_texts, unigram_scores
+from subscope.llm.suffix_tree import DEPTH, SHORT, Level, _chances, fit_tree, score_texts, unigram_scores
+
+
+def levels_of(tree):
+    """All levels of the tree, those of the table put together from its parts."""
+    levels, rows = list(tree.short), tree.table.collect()
+    for k in range(len(levels), DEPTH + 1):
+        found = [[np.concatenate([np.zeros(0, t), *(np.frombuffer(r[f], t) for r in rows if r.level == k)]) for f, t in pair] for pair in (
+            (("contexts", np.uint64), ("rest", float)), (("windows", np.uint64), ("share", float)))]
+        levels.append(Level(*(x[np.argsort(pair[0])] for pair in found for x in pair)))
+    return levels
 
 
 def test_probabilities_sum_to_one(spark, documents):
-    tree = fit_tree(documents(["ab ba abba"] * 40 + ["b"]), least_share=1e-3, gain=1.0)
-    known = 10.0 ** tree.log10[:, 1:].astype(float)
-    unseen = 256 - (known.shape[1])
-    assert abs(known.sum(axis=1) + unseen * 10.0 ** tree.log10[:, 0].astype(float) - 1).max() < 1e-3
+    levels = levels_of(fit_tree(documents(["ab ba abba"] * 40 + ["b"]), gain=1.0))
+    assert len(levels[SHORT + 1].contexts)
+    for level in levels:
+        windows = (level.contexts[:, None] << np.uint64(8)) | np.arange(256, dtype=np.uint64)
+        assert abs(_chances(levels, windows.ravel()).reshape(-1, 256).sum(axis=1) - 1).max(initial=0) < 1e-9
+
+
+def expected_scores(training, texts, least, gain):
+    """Scores by the definition, context by context."""
+    lead = b"\n" * DEPTH
+    symbols = lambda t: lead + " ".join(t.split()).encode() + b"\n"
+    seen = defaultdict(Counter)
+    for t in map(symbols, training):
+        for i in range(DEPTH, len(t)):
+            for k in range(DEPTH + 1):
+                seen[t[i - k : i]][t[i]] += 1
+
+    @cache
+    def kept(context):
+        n = seen.get(context, {})
+        total = sum(n.values())
+        return not context or total >= least and sum(m * math.log2(m / total / chance(context[1:], s)) for s, m in n.items()) >= gain
+
+    @cache
+    def chance(context, symbol):
+        shorter = chance(context[1:], symbol) if context else 1 / 256
+        n = seen.get(context, {})
+        return (n.get(symbol, 0) + len(n) * shorter) / (sum(n.values()) + len(n)) if n and kept(context) else shorter
 
+    return [sum(math.log10(chance(t[i - DEPTH : i], t[i])) for i in range(DEPTH, len(t))) for t in map(symbols, texts)]
 
-def test_state_is_the_longest_context(spark, documents):
+
+def test_scores_equal_their_definition(spark, documents):
     rng = random.Random(5)
     texts = ["".join(rng.choice("aab ") for _ in range(200)) for _ in range(20)]
-    tree = fit_tree(documents(texts), least_share=0.002, gain=0.0)
-    # The score of a long text does not depend on how it is cut for scoring.
-    whole = " ".join(texts)
-    symbols = [tree.code[10]] * DEPTH + [tree.code[b] for b in " ".join(whole.split()).encode()] + [tree.code[10]]
-    state, total = 0, 0.0
-    for i, s in enumerate(symbols):
-        total += float(tree.log10[state, s]) if i >= DEPTH else 0
-        state = tree.following[state, s]
-    assert abs(tree.score(pa.array([whole]))[0] - total) < 1e-2
+    texts += [" ".join(texts), "unseen", "bbbbbbbb abz", ""]
+    for least, gain in ((2, 16.0), (5, 1.0)):
+        tree = fit_tree(documents(texts[:20]), least=least, gain=gain)
+        found = {r.doc_id: r.score for r in score_texts(documents(texts), tree).select("doc.doc_id", "score").collect()}
+        assert [found[i] for i in range(len(texts))] == pytest.approx(expected_scores(texts[:20], texts, least, gain), rel=1e-5)
+
+
+def test_contexts_stay_when_the_corpus_grows(spark, documents):
+    rare, common = ["quetzal jumps"] * 8, "ab " * 1_200_000
+    score = lambda texts: score_texts(documents(["quetzal jumps"]), fit_tree(documents(texts))).first().score
+    # Only the first symbol and those after short contexts become rarer.
+    assert score([*rare, common]) > score(rare) - 4
+
+
+def test_both_scores_from_one_exchange(spark, documents):
+    docs = documents(["the cat sat", None, "on the mat"] * 3)
+    tree = fit_tree(docs, gain=1.0)
+    both = unigram_scores(docs, F.lit(True), tree=tree).select("doc.doc_id", "score").collect()
+    alone = {r.doc_id: r.score for r in score_texts(docs, tree).select("doc.doc_id", "score").collect()}
+    assert {r.doc_id: r.score for r in both} == pytest.approx(alone)
 
 
 def test_held_out_text_is_likelier_than_by_word_frequency(spark, documents):
