@@ -27,6 +27,10 @@ UNDETERMINED = "und"
 # Compressed bytes from which a narrow win says something about the text.
 SHORT = 200
 
+# Each block of this many bytes is compressed on its own.  A dictionary saves a
+# bounded number of bytes, so over a whole long text every lead would vanish.
+BLOCK = 1 << 16
+
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 _REPEATED = re.compile(r"\b(\w+)(?: \1\b)+")
 
@@ -83,7 +87,8 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.
                     found = (UNDETERMINED, 0.0, True)
                 else:
                     data = letters(words)
-                    sizes = np.array([len(c.compress(data)) for c in coders])
+                    blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+                    sizes = np.array([sum(len(c.compress(b)) for b in blocks) for c in coders])
                     best = int(sizes.argmin())
                     gap = np.sort(sizes - sizes[best])
                     found = (names[best], float(1 / np.exp2(-gap.astype(float)).sum()), bool(len(gap) > 1 and sizes[best] >= SHORT and gap[1] < margin * sizes[best]))

@@ -27,6 +27,16 @@ def test_languages_of_held_out_texts(spark, documents):
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_a_long_text_is_not_rejected_for_its_length(spark, documents):
+    rng = random.Random(8)
+    # Made-up languages of 300 random words each.
+    words = [["".join(rng.choices("abcdefghijklmnop", k=7)) for _ in range(300)] for _ in range(2)]
+    dictionaries = {name: " ".join(w).encode() for name, w in zip(("aa", "bb"), words)}
+    docs = documents([" ".join(rng.choices(words[1], k=k)) for k in (400, 1_000_000)])
+    found = language_id.identify(docs, dictionaries, margin=0.002).select("lang_pred", "rejected").collect()
+    assert [tuple(r) for r in found] == [("bb", False)] * 2
+
+
 def targets(sizes, weights, share, most):
     """Share out step by step: whoever is above the limit stops there."""
     total, fixed = share * sum(sizes), {}
