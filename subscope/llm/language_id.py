@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from subscope.llm.chunks import rows_with
 
-# Bounds of the training sample: documents per language, characters of each.
+# Bounds of the training sample: different texts per language, characters of each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARS = 600
 
@@ -44,18 +44,23 @@ def letters(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Raw-content dictionary of every language in ``labelled``.
 
-    The sample is about :data:`SAMPLE_DOCUMENTS` documents of each language,
-    chosen by a hash of the text, with an excerpt of each; rows without text or
-    language are left out.  The most frequent language comes first.
+    The sample is the :data:`SAMPLE_DOCUMENTS` different texts of each language
+    with the smallest hashes, or all if there are fewer, with an excerpt of each
+    from a place that the hash decides; rows without text or language are left
+    out.  The most frequent language comes first.
     """
-    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     # One row per language, so it fits any task.
-    share = known.groupBy("lang").agg(F.count("*").alias("n"))
-    drawn = F.pmod(F.xxhash64("text"), F.lit(2**32))
-    sample = known.join(F.broadcast(share), "lang").where(drawn < 2.0**32 * SAMPLE_DOCUMENTS / F.col("n")).select(-F.col("n"), "lang", drawn.alias("drawn"), F.substring("text", 1, SAMPLE_CHARS).alias("text")).distinct()
+    share = known.groupBy("lang", "hash").agg(F.count("*").alias("n")).groupBy("lang").agg(F.sum("n").alias("n"), F.count("*").alias("texts"))
+    # Twice as many are drawn as needed, so that enough are left whatever the hashes.
+    drawn = F.pmod("hash", F.lit(2**32))
+    start = F.pmod(F.xxhash64("hash"), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    sample = known.join(F.broadcast(share), "lang").where(drawn < 2.0**32 * 2 * SAMPLE_DOCUMENTS / F.col("texts"))
+    sample = sample.select(-F.col("n"), "lang", drawn.alias("drawn"), F.col("text").substr(start.cast("int"), F.lit(SAMPLE_CHARS)).alias("text")).distinct()
     texts: dict[str, list[bytes]] = {}
     for row in sorted(sample.collect()):
-        texts.setdefault(row.lang, []).append(letters(row.text))
+        if len(found := texts.setdefault(row.lang, [])) < SAMPLE_DOCUMENTS:
+            found.append(letters(row.text))
     return {name: b" ".join(found) for name, found in texts.items()}
 
 

@@ -27,6 +27,21 @@ def test_languages_of_held_out_texts(spark, documents):
     assert {r.lang_pred for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_copies_do_not_thin_out_the_sample(spark, documents):
+    # Made-up texts: each language has one that stands there 1,000 times.
+    rows = [(i, f"word{'abcdefghij'[i % 10] * 3} again", f"l{i % 10}", "s") for i in range(10_000)]
+    rows += [(i, f"other {'x' * (i % 500 + 1)}", "many", "s") for i in range(5000)]
+    found = language_id.fit_dictionaries(documents(rows))
+    assert set(found) == {"many", *(f"l{i}" for i in range(10))}
+    assert found["many"].count(b"other") == language_id.SAMPLE_DOCUMENTS
+
+
+def test_excerpts_come_from_all_over_the_texts(spark, documents):
+    opening = "shared opening " * 60
+    found = language_id.fit_dictionaries(documents([opening + f"own {'y' * i} " * 300 for i in range(1, 40)]))["en"]
+    assert found.count(b"own") > found.count(b"shared")
+
+
 def test_a_long_text_is_not_rejected_for_its_length(spark, documents):
     rng = random.Random(8)
     # Made-up languages of 300 random words each.
