@@ -24,10 +24,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by 80 % common five-word sequences, keep the one with
-    the smallest id; rows that repeat an id count once, rows without one go."""
-    groups = ngram_join.join_similar(docs, n=5, percent=80)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    the smallest id, and of those that share it the one with the smallest hash of
+    its text; rows without an id come last.  Rows equal in both count once."""
+    place = F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.coalesce(F.sha2(F.col("text").cast("binary"), 256), F.lit("")).alias("digest"),
+    ).cast("struct<unnamed: boolean, id: bigint, digest: string>")
+    placed = docs.withColumn("_place", place)
+    groups = ngram_join.join_similar(placed, n=5, percent=80, key="_place")
+    first = groups.where("_place = component_id").select("_place").distinct()
+    return placed.join(first, "_place", "left_semi").dropDuplicates(["_place"]).select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
