@@ -5,10 +5,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from subscope.llm import ann, code_search, language_id, mixing, ngram_join, page_text, pieces, substring_dedup, suffix_tree, warc
+from subscope.llm import ann, clustering, code_search, language_id, line_dedup, mixing, ngram_join, page_text, pieces, substring_dedup, suffix_tree, warc
+from subscope.llm.tables import materialise
 from subscope.session import work_dir
 
 
@@ -99,3 +100,25 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     found = pieces.encode(_table(spark, data_dir, "documents", "doc_id", "text"), model)
     same = pieces.decode(F.col("ids"), model) == F.coalesce("doc.text", F.lit(""))
     return found.select("doc.doc_id", "ids", same.alias("restored"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that ten documents or more share, with a
+    digest of what is kept."""
+    found = line_dedup.drop_common_lines(_table(spark, data_dir, "documents", "doc_id", "text"), documents=10)
+    return found.select("doc.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, its squared distance from the centroid
+    and the inertia of the cluster and of all."""
+    vectors = _table(spark, data_dir, "embeddings", "vec_id", "embedding")
+    found, centroids = clustering.cluster(vectors, k=40, rounds=5, size=64, seed=2)
+    found = materialise(found, "clusters")
+    digests = spark.createDataFrame([(i, clustering.centroid_digest(c)) for i, c in enumerate(centroids)], "cluster long, centroid_sha256 string")
+    # One row per cluster.
+    inertia = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    inertia = inertia.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy())).join(digests, "cluster")
+    return found.join(F.broadcast(inertia), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
