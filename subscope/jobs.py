@@ -8,421 +8,128 @@ else :data:`subscope.session.DEFAULT_AS_OF`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subscope.model import SCHEMAS, read_tables, table_path
-from subscope.operators import accounts, churn, engagement, plan_moves, quality, reports, revenue, views
+from subscope.operators import accounts, billing, churn, engagement, plan_moves, quality, reports, revenue, views
 from subscope.plans import files, layout
 from subscope.session import run_date, work_dir
-from subscope.sources import dump, keys, load, scan
+from subscope.sources import clean, dump, keys, load, scan
 from subscope.streaming import summaries
 
 
-def total_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.total_revenue` over ``data_dir``."""
-    return revenue.total_revenue(read_tables(spark, data_dir))
-
-
-def revenue_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.revenue_by_plan` over ``data_dir``."""
-    return revenue.revenue_by_plan(read_tables(spark, data_dir))
-
-
-def net_revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.net_revenue_by_month` over ``data_dir``."""
-    return revenue.net_revenue_by_month(read_tables(spark, data_dir))
-
-
-def monthly_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.monthly_revenue_trend` over ``data_dir``."""
-    return revenue.monthly_revenue_trend(read_tables(spark, data_dir))
-
-
-def mrr(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.mrr` over ``data_dir``."""
-    return revenue.mrr(read_tables(spark, data_dir))
-
-
-def mrr_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.mrr_growth` over ``data_dir``."""
-    return revenue.mrr_growth(read_tables(spark, data_dir))
-
-
-def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.revenue_by_country` over ``data_dir``."""
-    return revenue.revenue_by_country(read_tables(spark, data_dir))
-
-
-def country_revenue_unsorted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.country_revenue_unsorted` over ``data_dir``."""
-    return revenue.country_revenue_unsorted(read_tables(spark, data_dir))
-
-
-def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.customer_lifetime_value` over ``data_dir``."""
-    return revenue.customer_lifetime_value(read_tables(spark, data_dir))
-
-
-def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.top_customers` over ``data_dir``."""
-    return revenue.top_customers(read_tables(spark, data_dir))
-
-
-def arpu(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.arpu` over ``data_dir``."""
-    return revenue.arpu(read_tables(spark, data_dir))
-
-
-def first_payment_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.first_payment_date` over ``data_dir``."""
-    return revenue.first_payment_date(read_tables(spark, data_dir))
-
-
-def few_paid_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.few_paid_months` over ``data_dir``."""
-    return revenue.few_paid_months(read_tables(spark, data_dir))
-
-
-def failed_only_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.failed_only_subscriptions` over ``data_dir``."""
-    return revenue.failed_only_subscriptions(read_tables(spark, data_dir))
-
-
-def unpaid_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.unpaid_users` over ``data_dir``."""
-    return revenue.unpaid_users(read_tables(spark, data_dir))
-
-
-def payments_per_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.payments_per_subscription` over ``data_dir``."""
-    return revenue.payments_per_subscription(read_tables(spark, data_dir))
-
-
-def recent_payment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.recent_payment_trend` over ``data_dir``."""
-    return revenue.recent_payment_trend(read_tables(spark, data_dir))
-
-
-def plan_revenue_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.plan_revenue_contribution` over ``data_dir``."""
-    return revenue.plan_revenue_contribution(read_tables(spark, data_dir))
-
-
-def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.top_countries` over ``data_dir``."""
-    return revenue.top_countries(read_tables(spark, data_dir))
-
-
-def total_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.total_users` over ``data_dir``."""
-    return accounts.total_users(read_tables(spark, data_dir))
-
-
-def users_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.users_by_status` over ``data_dir``."""
-    return accounts.users_by_status(read_tables(spark, data_dir))
-
-
-def users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.users_by_country` over ``data_dir``."""
-    return accounts.users_by_country(read_tables(spark, data_dir))
-
-
-def active_subscription_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.active_subscription_count` over ``data_dir``."""
-    return accounts.active_subscription_count(read_tables(spark, data_dir))
-
-
-def inactive_users_with_active_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.inactive_users_with_active_subscription` over ``data_dir``."""
-    return accounts.inactive_users_with_active_subscription(read_tables(spark, data_dir))
-
-
-def multi_subscription_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.multi_subscription_users` over ``data_dir``."""
-    return accounts.multi_subscription_users(read_tables(spark, data_dir))
-
-
-def top_plans_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.top_plans_per_country` over ``data_dir``."""
-    return accounts.top_plans_per_country(read_tables(spark, data_dir))
-
-
-def active_subscriptions_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.active_subscriptions_by_plan` over ``data_dir``."""
-    return accounts.active_subscriptions_by_plan(read_tables(spark, data_dir))
-
-
-def churned_subscription_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churned_subscription_count` over ``data_dir``."""
-    return churn.churned_subscription_count(read_tables(spark, data_dir))
-
-
-def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churn_rate` over ``data_dir``."""
-    return churn.churn_rate(read_tables(spark, data_dir))
-
-
-def churn_by_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churn_by_reason` over ``data_dir``."""
-    return churn.churn_by_reason(read_tables(spark, data_dir))
-
-
-def churn_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churn_reason_counts` over ``data_dir``."""
-    return churn.churn_reason_counts(read_tables(spark, data_dir))
-
-
-def churn_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churn_trend` over ``data_dir``."""
-    return churn.churn_trend(read_tables(spark, data_dir))
-
-
-def avg_days_to_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.avg_days_to_churn` over ``data_dir``."""
-    return churn.avg_days_to_churn(read_tables(spark, data_dir))
-
-
-def plan_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.plan_retention` over ``data_dir``."""
-    return churn.plan_retention(read_tables(spark, data_dir))
-
-
-def ticket_before_cancellation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.ticket_before_cancellation` over ``data_dir``."""
-    return churn.ticket_before_cancellation(read_tables(spark, data_dir))
-
-
-def top_cancellation_reason_per_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.top_cancellation_reason_per_plan` over ``data_dir``."""
-    return churn.top_cancellation_reason_per_plan(read_tables(spark, data_dir))
-
-
-def plan_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.plan_change_counts` over ``data_dir``."""
-    return plan_moves.plan_change_counts(read_tables(spark, data_dir))
-
-
-def upgrade_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.upgrade_paths` over ``data_dir``."""
-    return plan_moves.upgrade_paths(read_tables(spark, data_dir))
-
-
-def expansion_contraction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.expansion_contraction` over ``data_dir``."""
-    return plan_moves.expansion_contraction(read_tables(spark, data_dir))
-
-
-def repeat_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.repeat_upgrades` over ``data_dir``."""
-    return plan_moves.repeat_upgrades(read_tables(spark, data_dir))
-
-
-def latest_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.latest_plan` over ``data_dir``."""
-    return plan_moves.latest_plan(read_tables(spark, data_dir))
-
-
-def downgrade_after_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.plan_moves.downgrade_after_upgrade` over ``data_dir``."""
-    return plan_moves.downgrade_after_upgrade(read_tables(spark, data_dir))
-
-
-def feature_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.feature_usage` over ``data_dir``."""
-    return engagement.feature_usage(read_tables(spark, data_dir))
-
-
-def avg_session_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.avg_session_minutes` over ``data_dir``."""
-    return engagement.avg_session_minutes(read_tables(spark, data_dir))
-
-
-def total_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.total_tickets` over ``data_dir``."""
-    return engagement.total_tickets(read_tables(spark, data_dir))
-
-
-def tickets_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.tickets_by_status` over ``data_dir``."""
-    return engagement.tickets_by_status(read_tables(spark, data_dir))
-
-
-def avg_resolution_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.avg_resolution_days` over ``data_dir``."""
-    return engagement.avg_resolution_days(read_tables(spark, data_dir))
-
-
-def cohort_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.cohort_activity` over ``data_dir``."""
-    return engagement.cohort_activity(read_tables(spark, data_dir))
-
-
-def power_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.power_users` over ``data_dir``."""
-    return engagement.power_users(read_tables(spark, data_dir))
-
-
-def user_time_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.user_time_rank` over ``data_dir``."""
-    return engagement.user_time_rank(read_tables(spark, data_dir))
-
-
-def usage_drop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.usage_drop` over ``data_dir``."""
-    return engagement.usage_drop(read_tables(spark, data_dir))
-
-
-def engaged_without_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.engaged_without_subscription` over ``data_dir``."""
-    return engagement.engaged_without_subscription(read_tables(spark, data_dir))
-
-
-def dq_orphan_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_orphan_subscriptions` over ``data_dir``."""
-    return quality.dq_orphan_subscriptions(read_tables(spark, data_dir))
-
-
-def dq_orphan_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_orphan_payments` over ``data_dir``."""
-    return quality.dq_orphan_payments(read_tables(spark, data_dir))
-
-
-def dq_invalid_subscription_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_invalid_subscription_dates` over ``data_dir``."""
-    return quality.dq_invalid_subscription_dates(read_tables(spark, data_dir))
-
-
-def dq_early_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_early_payments` over ``data_dir``."""
-    return quality.dq_early_payments(read_tables(spark, data_dir))
-
-
-def dq_missing_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_missing_cancellations` over ``data_dir``."""
-    return quality.dq_missing_cancellations(read_tables(spark, data_dir))
-
-
-def dq_invalid_cancellation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_invalid_cancellation_status` over ``data_dir``."""
-    return quality.dq_invalid_cancellation_status(read_tables(spark, data_dir))
-
-
-def dq_zero_amount_success_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_zero_amount_success_payments` over ``data_dir``."""
-    return quality.dq_zero_amount_success_payments(read_tables(spark, data_dir))
-
-
-def dq_negative_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_negative_payments` over ``data_dir``."""
-    return quality.dq_negative_payments(read_tables(spark, data_dir))
-
-
-def dq_duplicate_payment_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_duplicate_payment_groups` over ``data_dir``."""
-    return quality.dq_duplicate_payment_groups(read_tables(spark, data_dir))
-
-
-def dq_inactive_users_with_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_inactive_users_with_usage` over ``data_dir``."""
-    return quality.dq_inactive_users_with_usage(read_tables(spark, data_dir))
-
-
-def dq_active_users_without_subscription(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_active_users_without_subscription` over ``data_dir``."""
-    return quality.dq_active_users_without_subscription(read_tables(spark, data_dir))
-
-
-def dq_invalid_plan_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.dq_invalid_plan_changes` over ``data_dir``."""
-    return quality.dq_invalid_plan_changes(read_tables(spark, data_dir))
-
-
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.quality_report` over ``data_dir``."""
-    return quality.quality_report(read_tables(spark, data_dir))
-
-
-def relationship_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.quality.relationship_profile` over ``data_dir``."""
-    return quality.relationship_profile(read_tables(spark, data_dir))
-
-
-def vw_active_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_active_subscriptions` over ``data_dir``."""
-    return views.vw_active_subscriptions(read_tables(spark, data_dir))
-
-
-def vw_user_subscription_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_user_subscription_plan` over ``data_dir``."""
-    return views.vw_user_subscription_plan(read_tables(spark, data_dir))
-
-
-def vw_successful_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_successful_payments` over ``data_dir``."""
-    return views.vw_successful_payments(read_tables(spark, data_dir))
-
-
-def vw_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_monthly_revenue` over ``data_dir``."""
-    return views.vw_monthly_revenue(read_tables(spark, data_dir))
-
-
-def vw_churn_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_churn_details` over ``data_dir``."""
-    return views.vw_churn_details(read_tables(spark, data_dir))
-
-
-def vw_user_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_user_engagement` over ``data_dir``."""
-    return views.vw_user_engagement(read_tables(spark, data_dir))
-
-
-def vw_plan_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_plan_change_history` over ``data_dir``."""
-    return views.vw_plan_change_history(read_tables(spark, data_dir))
-
-
-def vw_country_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.vw_country_revenue` over ``data_dir``."""
-    return views.vw_country_revenue(read_tables(spark, data_dir))
-
-
-def register_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.views.register_views` over ``data_dir``."""
-    return views.register_views(read_tables(spark, data_dir))
-
-
-def avg_subscription_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.accounts.avg_subscription_days` over ``data_dir`` at the run date."""
-    return accounts.avg_subscription_days(read_tables(spark, data_dir), run_date(spark))
-
-
-def dormant_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.dormant_users` over ``data_dir`` at the run date."""
-    return churn.dormant_users(read_tables(spark, data_dir), run_date(spark))
-
-
-def idle_subscriptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.idle_subscriptions` over ``data_dir`` at the run date."""
-    return churn.idle_subscriptions(read_tables(spark, data_dir), run_date(spark))
-
-
-def recently_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.recently_active_users` over ``data_dir`` at the run date."""
-    return engagement.recently_active_users(read_tables(spark, data_dir), run_date(spark))
-
-
-def recently_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.recently_active_users_approx` over ``data_dir`` at the run date."""
-    return engagement.recently_active_users_approx(read_tables(spark, data_dir), run_date(spark))
-
-
-def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.reports.kpi_summary` over ``data_dir`` at the run date."""
-    return reports.kpi_summary(read_tables(spark, data_dir), run_date(spark))
+def _report(query: Callable[..., DataFrame], dated: bool = False) -> Callable[[SparkSession, str], DataFrame]:
+    """The runner of a report over the tables of a data directory; a ``dated``
+    one also takes the run date."""
+
+    def run(spark: SparkSession, data_dir: str) -> DataFrame:
+        return query(read_tables(spark, data_dir), *([run_date(spark)] if dated else []))
+
+    run.__name__, run.__doc__ = query.__name__, query.__doc__
+    return run
+
+
+total_users = _report(accounts.total_users)
+users_by_status = _report(accounts.users_by_status)
+users_by_country = _report(accounts.users_by_country)
+active_subscription_count = _report(accounts.active_subscription_count)
+inactive_users_with_active_subscription = _report(accounts.inactive_users_with_active_subscription)
+multi_subscription_users = _report(accounts.multi_subscription_users)
+top_plans_per_country = _report(accounts.top_plans_per_country)
+active_subscriptions_by_plan = _report(accounts.active_subscriptions_by_plan)
+avg_subscription_days = _report(accounts.avg_subscription_days, dated=True)
+subscription_overlap = _report(accounts.subscription_overlap)
+
+total_revenue = _report(revenue.total_revenue)
+revenue_by_plan = _report(revenue.revenue_by_plan)
+net_revenue_by_month = _report(revenue.net_revenue_by_month)
+monthly_revenue_trend = _report(revenue.monthly_revenue_trend)
+mrr = _report(revenue.mrr)
+mrr_growth = _report(revenue.mrr_growth)
+revenue_by_country = _report(revenue.revenue_by_country)
+country_revenue_unsorted = _report(revenue.country_revenue_unsorted)
+customer_lifetime_value = _report(revenue.customer_lifetime_value)
+top_customers = _report(revenue.top_customers)
+arpu = _report(revenue.arpu)
+first_payment_date = _report(revenue.first_payment_date)
+few_paid_months = _report(revenue.few_paid_months)
+failed_only_subscriptions = _report(revenue.failed_only_subscriptions)
+unpaid_users = _report(revenue.unpaid_users)
+payments_per_subscription = _report(revenue.payments_per_subscription)
+recent_payment_trend = _report(revenue.recent_payment_trend)
+plan_revenue_contribution = _report(revenue.plan_revenue_contribution)
+top_countries = _report(revenue.top_countries)
+revenue_by_acquisition_channel = _report(revenue.revenue_by_acquisition_channel)
+revenue_by_payment_method = _report(revenue.revenue_by_payment_method)
+
+mrr_movements = _report(billing.mrr_movements, dated=True)
+payment_recovery = _report(billing.payment_recovery)
+payment_gaps = _report(billing.payment_gaps)
+
+churned_subscription_count = _report(churn.churned_subscription_count)
+churn_rate = _report(churn.churn_rate)
+churn_by_reason = _report(churn.churn_by_reason)
+churn_reason_counts = _report(churn.churn_reason_counts)
+churn_trend = _report(churn.churn_trend)
+avg_days_to_churn = _report(churn.avg_days_to_churn)
+plan_retention = _report(churn.plan_retention)
+ticket_before_cancellation = _report(churn.ticket_before_cancellation)
+top_cancellation_reason_per_plan = _report(churn.top_cancellation_reason_per_plan)
+dormant_users = _report(churn.dormant_users, dated=True)
+idle_subscriptions = _report(churn.idle_subscriptions, dated=True)
+churn_rate_by_channel = _report(churn.churn_rate_by_channel)
+
+plan_change_counts = _report(plan_moves.plan_change_counts)
+upgrade_paths = _report(plan_moves.upgrade_paths)
+expansion_contraction = _report(plan_moves.expansion_contraction)
+repeat_upgrades = _report(plan_moves.repeat_upgrades)
+latest_plan = _report(plan_moves.latest_plan)
+downgrade_after_upgrade = _report(plan_moves.downgrade_after_upgrade)
+
+feature_usage = _report(engagement.feature_usage)
+avg_session_minutes = _report(engagement.avg_session_minutes)
+total_tickets = _report(engagement.total_tickets)
+tickets_by_status = _report(engagement.tickets_by_status)
+avg_resolution_days = _report(engagement.avg_resolution_days)
+cohort_activity = _report(engagement.cohort_activity)
+power_users = _report(engagement.power_users)
+user_time_rank = _report(engagement.user_time_rank)
+usage_drop = _report(engagement.usage_drop)
+engaged_without_subscription = _report(engagement.engaged_without_subscription)
+recently_active_users = _report(engagement.recently_active_users, dated=True)
+recently_active_users_approx = _report(engagement.recently_active_users_approx, dated=True)
+monthly_active_users = _report(engagement.monthly_active_users)
+ticket_stats_by_issue_type = _report(engagement.ticket_stats_by_issue_type)
+
+dq_orphan_subscriptions = _report(quality.dq_orphan_subscriptions)
+dq_orphan_payments = _report(quality.dq_orphan_payments)
+dq_invalid_subscription_dates = _report(quality.dq_invalid_subscription_dates)
+dq_early_payments = _report(quality.dq_early_payments)
+dq_missing_cancellations = _report(quality.dq_missing_cancellations)
+dq_invalid_cancellation_status = _report(quality.dq_invalid_cancellation_status)
+dq_zero_amount_success_payments = _report(quality.dq_zero_amount_success_payments)
+dq_negative_payments = _report(quality.dq_negative_payments)
+dq_duplicate_payment_groups = _report(quality.dq_duplicate_payment_groups)
+dq_inactive_users_with_usage = _report(quality.dq_inactive_users_with_usage)
+dq_active_users_without_subscription = _report(quality.dq_active_users_without_subscription)
+dq_invalid_plan_changes = _report(quality.dq_invalid_plan_changes)
+quality_report = _report(quality.quality_report)
+relationship_profile = _report(quality.relationship_profile)
+
+vw_active_subscriptions = _report(views.vw_active_subscriptions)
+vw_user_subscription_plan = _report(views.vw_user_subscription_plan)
+vw_successful_payments = _report(views.vw_successful_payments)
+vw_monthly_revenue = _report(views.vw_monthly_revenue)
+vw_churn_details = _report(views.vw_churn_details)
+vw_user_engagement = _report(views.vw_user_engagement)
+vw_plan_change_history = _report(views.vw_plan_change_history)
+vw_country_revenue = _report(views.vw_country_revenue)
+register_views = _report(views.register_views)
+
+kpi_summary = _report(reports.kpi_summary, dated=True)
 
 
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,6 +173,19 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.load_dataset(spark, _seed_lines(spark, data_dir), work_dir(spark, "load"))
 
 
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the dump lines of ``data_dir`` and then its later batches into a new
+    store; counts per batch and table."""
+    later = scan.typed_scan(spark, table_path(data_dir, "later_lines"), "later_lines")
+    return load.load_batches(spark, _seed_lines(spark, data_dir), later, work_dir(spark, "increments"))
+
+
+def clean_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write cleaned copies of the tables of ``data_dir`` under the session's
+    checkpoint folder and return what changed."""
+    return clean.clean_tables(read_tables(spark, data_dir), work_dir(spark, "cleaned"))
+
+
 def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.typed_scan(spark, table_path(data_dir, "payments"), "payments")
 
@@ -533,28 +253,3 @@ def payments_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.payments_revenue_stream(
         spark, _stream_source(data_dir, "payments"), f"{base}/table", f"{base}/checkpoint"
     )
-
-
-def revenue_by_acquisition_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.revenue_by_acquisition_channel` over ``data_dir``."""
-    return revenue.revenue_by_acquisition_channel(read_tables(spark, data_dir))
-
-
-def monthly_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.monthly_active_users` over ``data_dir``."""
-    return engagement.monthly_active_users(read_tables(spark, data_dir))
-
-
-def ticket_stats_by_issue_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.engagement.ticket_stats_by_issue_type` over ``data_dir``."""
-    return engagement.ticket_stats_by_issue_type(read_tables(spark, data_dir))
-
-
-def revenue_by_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.revenue.revenue_by_payment_method` over ``data_dir``."""
-    return revenue.revenue_by_payment_method(read_tables(spark, data_dir))
-
-
-def churn_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`subscope.operators.churn.churn_rate_by_channel` over ``data_dir``."""
-    return churn.churn_rate_by_channel(read_tables(spark, data_dir))

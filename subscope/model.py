@@ -99,6 +99,15 @@ SEED_LINES_SCHEMA = _schema(
     ("line", _S, False),
 )
 
+# Dump lines that arrive in later batches, numbered in order of arrival.
+LATER_LINES_SCHEMA = _schema(
+    ("line_id", _L, False),
+    ("batch_no", _L, False),
+    ("file_name", _S, False),
+    ("line_no", _L, False),
+    ("line", _S, False),
+)
+
 # Business tables with no parent first, so loading in this order lets every
 # child be checked against its parents' accepted rows.
 LOAD_ORDER = (

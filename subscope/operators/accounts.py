@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subscope.functions import as_of_date, int_avg
 from subscope.model import Tables
-from subscope.operators.views import plans_dim, vw_active_subscriptions
+from subscope.operators.views import ACTIVE, plans_dim, vw_active_subscriptions
 
 INACTIVE = "Inactive"
 
@@ -73,6 +73,51 @@ def multi_subscription_users(t: Tables) -> DataFrame:
     )
 
 
+def subscription_overlap(t: Tables) -> DataFrame:
+    """Users with a day on which two or more ``Active`` subscriptions run.
+
+    A subscription runs from its start to its end date, both included, or
+    without end.  ``overlapping_subs`` counts those that share a day with
+    another, ``peak_subs`` is the largest number on one day and
+    ``first_overlap_date`` the earliest day with two.
+
+    A running count sweeps over the days on which something starts or has
+    ended; a user's subscriptions are folded by day first, never compared in
+    pairs.
+    """
+    endless = F.lit("9999-12-31").cast("date")
+    spans = t.subscriptions.where((F.col("subscription_status") == ACTIVE) & F.expr("end_date IS NULL OR end_date >= start_date"))
+    until = F.coalesce("end_date", endless)
+    start = F.struct(F.col("start_date").alias("day"), F.lit(1).alias("starts"), F.lit(1).alias("change"), until.alias("until"))
+    over = F.struct(F.date_add("end_date", 1).alias("day"), F.lit(0).alias("starts"), F.lit(-1).alias("change"), F.lit(None).cast("date").alias("until"))
+    days = (
+        spans.select("user_id", F.inline(F.array(start, over)))
+        .where("day IS NOT NULL")
+        .groupBy("user_id", "day")
+        .agg(F.sum("starts").alias("starts"), F.sum("change").alias("change"), F.max("until").alias("until"))
+    )
+    sweep = Window.partitionBy("user_id").orderBy("day")
+    counted = days.select(
+        "user_id", "day", "starts", "until",
+        F.sum("change").over(sweep).alias("running"),
+        F.lead("day").over(sweep).alias("next_day"),
+        F.lead("starts").over(sweep).alias("next_starts"),
+    )
+    # One that starts alone still overlaps if the next event is a start that
+    # comes no later than its end.
+    joined_later = (F.col("running") == 1) & (F.col("starts") == 1) & (F.col("next_starts") > 0) & (F.col("next_day") <= F.col("until"))
+    overlapping = F.when(F.col("running") > 1, F.col("starts")).when(joined_later, 1).otherwise(0)
+    return (
+        counted.groupBy("user_id")
+        .agg(
+            F.sum(overlapping).alias("overlapping_subs"),
+            F.max("running").alias("peak_subs"),
+            F.min(F.when(F.col("running") > 1, F.col("day"))).alias("first_overlap_date"),
+        )
+        .where("peak_subs > 1")
+    )
+
+
 def top_plans_per_country(t: Tables, n: int = 3) -> DataFrame:
     """The ``n`` most subscribed plans in each country, keeping ties.
 

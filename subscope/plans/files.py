@@ -6,12 +6,20 @@ and size), so the listing is itself a distributed job and needs no catalog.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 import uuid
-from urllib.parse import quote
+from functools import reduce
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+# Below a table's location: one folder per compaction, and their log.
+RUNS = "_compacted-"
+LOG = "_compactions"
 
 # A partition folder ``name=value/`` of a path below the table's location.
 _PARTITION_SEGMENT = r"[^/=]+=([^/]*)/"
@@ -77,101 +85,120 @@ def layout_inventory(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
     return result
 
 
-def _hadoop_fs(spark: SparkSession, location: str):
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    return jvm, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+COMPACTION = "run string, committed_at timestamp, folders array<string>"
+
+
+def compactions(spark: SparkSession, location: str) -> dict[str, str]:
+    """Which compaction holds each partition folder: ``{folder: run}``.
+
+    Reads the compaction log, a short record per run.  Folders are named below
+    the table's location, as the writer spelled them.
+    """
+    try:
+        log = spark.read.schema(COMPACTION).option("recursiveFileLookup", "true").json(f"{location}/{LOG}")
+        runs = log.orderBy("committed_at").collect()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return {}
+    return {folder: r.run for r in runs for folder in r.folders}
+
+
+def _folder_pattern(location: str) -> str:
+    """Matches a decoded file path; its group holds the partition folders below
+    the table or one of its compactions."""
+    return rf"^.*/{re.escape(location.rsplit('/', 1)[-1])}/(?:{RUNS}[0-9a-f]+/)?(.+=.*)/[^/]*$"
+
+
+def _folder(location: str) -> Column:
+    """Partition folders of the file that a row comes from."""
+    # Paths are percent-encoded, but a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    return F.regexp_extract(path, _folder_pattern(location), 1)
+
+
+def read_compacted(spark: SparkSession, location: str, text_partitions: bool = False) -> DataFrame:
+    """The table at ``location`` with each compacted partition in its new files.
+
+    Partition columns and their filters work as in a plain read; with
+    ``text_partitions`` they hold the text of the folder's name.
+    """
+    location = location.rstrip("/")
+    plain = spark.read.parquet(location)
+    pattern = re.compile(_folder_pattern(location))
+    stored = {m[1] for m in map(pattern.match, map(unquote, plain.inputFiles())) if m}
+    schema = plain.schema
+    if text_partitions and stored:
+        names = {part.split("=")[0] for part in next(iter(stored)).split("/")}
+        schema = StructType([StructField(f.name, StringType() if f.name in names else f.dataType) for f in schema])
+    replaced = compactions(spark, location)
+    places = {"": sorted(stored - set(replaced))}
+    for folder, run in sorted(replaced.items()):
+        places.setdefault(f"/{RUNS}{run}", []).append(folder)
+    parts = [
+        spark.read.schema(schema).option("basePath", location + place).parquet(*(f"{location}{place}/{f}" for f in folders))
+        for place, folders in places.items()
+        if folders
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else plain
+
+
+def _files(table: DataFrame, location: str) -> DataFrame:
+    """(folder, file, rows, bytes) of every data file that holds rows."""
+    found = table.select(_folder(location).alias("folder"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
+    return found.groupBy("folder", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
 
 
 def compact_small_files(
     spark: SparkSession,
     location: str,
-    partition_col: str,
     target_bytes: int,
     threshold_pct: int = 20,
 ) -> DataFrame:
     """Rewrite the partitions of a table where too many files are undersized.
 
-    A file is undersized below ``target_bytes``; a partition is compacted
-    when more than ``threshold_pct`` percent of its files are.  Its rows are
-    rewritten into ``min(files, ceil(bytes / target_bytes))`` files: each row
-    is assigned a file slot by hashing the row, and a shuffle on (partition,
-    slot) gives each write task whole files.  The new files are written to a
-    new staging folder; only when every selected partition has been written
-    does each old partition folder move aside (to ``_replaced-<run>``, which
-    readers ignore) and the new one take its place.  Nothing is deleted.
+    A file is undersized below ``target_bytes``; a partition is compacted when
+    more than ``threshold_pct`` percent of its files are.  Its rows are dealt
+    over ``min(files, ceil(bytes / target_bytes))`` new files in a folder of
+    this run.  One record in the compaction log then switches all partitions at
+    once: :func:`read_compacted` reads the new files from there on.  Nothing is
+    moved or deleted, so a plain read of ``location`` returns the old files, and
+    a run that stops leaves no trace that readers see.
 
-    Meant for month-partitioned tables without buckets: the rewritten files
-    carry no bucket numbers, so a bucketed table should be rewritten with
-    its layout job instead.
+    For tables with partitions and without buckets: the new files carry no
+    bucket numbers.  Rows that arrive later for a compacted partition belong in
+    its new folder.
 
-    Returns (partition, files_before, files_after, rows) per partition.
+    Returns (partition, files_before, files_after, rows) per partition, the
+    partition being the folder's value as text.
     """
-    run = uuid.uuid4().hex
-    before = file_inventory(spark, location)
-    per_partition = before.groupBy("partition", "folder").agg(
-        F.count(F.lit(1)).alias("files_before"),
-        F.count_if(F.col("bytes") < target_bytes).alias("_small"),
-        F.sum("rows").alias("rows"),
-        F.sum("bytes").alias("_bytes"),
+    location = location.rstrip("/")
+    table = read_compacted(spark, location, text_partitions=True)
+    small = F.count_if(F.col("bytes") < target_bytes) * 100 > F.count(F.lit(1)) * threshold_pct
+    before = _files(table, location).groupBy("folder").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"), small.alias("chosen")
     )
-    selected = per_partition.where(
-        F.col("_small") * 100 > F.col("files_before") * threshold_pct
-    ).withColumn(
-        "_slots",
-        F.least(F.col("files_before"), F.ceil(F.col("_bytes") / F.lit(target_bytes))).cast("int"),
-    )
-    # One row per partition folder: bounded by the number of partitions.
-    chosen = selected.select("partition", "folder", "files_before", "_slots").collect()
-    report_before = per_partition.select(
-        "partition", F.col("files_before").cast("long"), F.col("rows").cast("long")
-    ).collect()
-
-    if chosen:
-        staging = f"{location.rstrip('/')}/_compaction-{run}"
-        slots = spark.createDataFrame(
-            [(r["partition"], r["_slots"]) for r in chosen], "_partition string, _slots int"
-        )
-        table = spark.read.parquet(location)
-        values = [r["partition"] for r in chosen]
-        rows = table.where(F.col(partition_col).cast("string").isin(values)).withColumn(
-            "_partition", F.col(partition_col).cast("string")
-        )
-        slotted = rows.join(slots, "_partition").withColumn(
-            "_slot", F.pmod(F.hash(*table.columns), F.col("_slots"))
-        )
+    # One row per partition folder.
+    before = before.collect()
+    slots = {r.folder: min(r.files, -(-r.bytes // target_bytes)) for r in before if r.chosen}
+    if slots:
+        run = uuid.uuid4().hex
+        counts = spark.createDataFrame(list(slots.items()), "_of string, _slots int")
+        partition_columns = [part.split("=")[0] for part in next(iter(slots)).split("/")]
+        rows = table.withColumns({"_folder": _folder(location), "_at": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
+        dealt = rows.join(F.broadcast(counts), F.col("_folder") == F.col("_of")).withColumn("_slot", F.pmod("_at", "_slots"))
         (
-            slotted.repartition(F.col(partition_col), F.col("_slot"))
-            .drop("_partition", "_slots", "_slot")
-            .write.partitionBy(partition_col)
+            dealt.repartition("_folder", "_slot")
+            .select(table.columns)
+            .write.partitionBy(*partition_columns)
             .mode("errorifexists")
-            .parquet(staging)
+            .parquet(f"{location}/{RUNS}{run}")
         )
-        jvm, fs = _hadoop_fs(spark, location)
-        Path = jvm.org.apache.hadoop.fs.Path
-        aside = f"{location.rstrip('/')}/_replaced-{run}"
-        fs.mkdirs(Path(aside))
-        for r in chosen:
-            folder = r["folder"]
-            leaf = folder.rstrip("/").rsplit("/", 1)[-1]
-            new_folder = f"{staging}/{leaf}"
-            if not fs.rename(Path(folder), Path(f"{aside}/{leaf}")):
-                raise RuntimeError(f"could not move {folder} aside")
-            if not fs.rename(Path(new_folder), Path(folder)):
-                raise RuntimeError(f"could not move {new_folder} into place")
-
-    after = (
-        file_inventory(spark, location)
-        .groupBy("partition")
-        .agg(F.count(F.lit(1)).cast("long").alias("files_after"))
-    )
-    before_df = spark.createDataFrame(
-        [(r["partition"], r["files_before"], r["rows"]) for r in report_before],
-        "partition string, files_before bigint, rows bigint",
-    )
-    return before_df.join(after, "partition", "left").select(
-        "partition",
-        "files_before",
-        F.coalesce("files_after", F.lit(0)).cast("long").alias("files_after"),
-        "rows",
+        done = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc), list(slots))], COMPACTION)
+        done.coalesce(1).write.mode("errorifexists").json(f"{location}/{LOG}/{run}")
+    after = {r.folder: r["count"] for r in _files(read_compacted(spark, location), location).groupBy("folder").count().collect()}
+    value = lambda folder: "/".join(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
+    return spark.createDataFrame(
+        [(value(r.folder), r.files, after[r.folder], r.rows) for r in before],
+        "partition string, files_before long, files_after long, rows long",
     )

@@ -8,10 +8,12 @@ kept and why not.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subscope.model import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, Tables
+from subscope.model import FOREIGN_KEYS, PRIMARY_KEYS, Tables
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -42,26 +44,24 @@ def enforce_primary_key(
     smallest by ``order`` (default: the remaining columns in schema order,
     nulls first), then by ``row_id``, a column that is unique per stored row.
 
-    The choice is a ``min`` of a struct per key, an aggregate that Spark
-    combines map-side, so a key with a huge number of copies is reduced
-    before the shuffle.  Marking joins back on (key, row id), which is unique,
-    so no join partition receives a whole hot key.
+    Keys that occur once are found by their count and need no comparison.  Only
+    rows of repeated keys are compared, by a ``min`` per key that every task
+    takes before the shuffle; the choice is then joined back by key.  A null key
+    is a key like any other.
     """
     if order is None:
         order = [c for c in df.columns if c not in (key, row_id)]
-    kept = df.groupBy(key).agg(F.min(F.struct(*order, row_id)).alias("_kept")).select(
-        F.col(key).alias("_k"),
-        F.col(f"_kept.{row_id}").alias("_kept_id"),
-        F.lit(True).alias("_is_kept"),
-    )
-    marked = df.join(
-        kept,
-        (df[key] == kept["_k"]) & (df[row_id] == kept["_kept_id"]),
-        "left",
+    repeated = df.groupBy(key).count().where("count > 1").select(F.col(key).alias("_k"))
+    kept = (
+        df.join(repeated, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+        .groupBy(F.col(key).alias("_k"))
+        .agg(F.min(F.struct(*order, row_id)).alias("_kept"))
+        .select("_k", F.col(f"_kept.{row_id}").alias("_kept_id"))
     )
+    marked = df.join(kept, df[key].eqNullSafe(kept["_k"]), "left")
     return marked.select(
         *[df[c] for c in df.columns],
-        F.when(F.col("_is_kept").isNull(), F.lit(DUPLICATE_KEY)).alias("reject_reason"),
+        F.when(F.col("_kept_id") != F.col(row_id), F.lit(DUPLICATE_KEY)).alias("reject_reason"),
     )
 
 
@@ -72,18 +72,17 @@ def accepted_subscriptions(subscriptions: DataFrame, users: DataFrame, plans: Da
     )
 
 
-def subscription_rejects(subscriptions: DataFrame, users: DataFrame, plans: DataFrame) -> DataFrame:
-    """Subscriptions missing a parent, with ``missing_user`` taking precedence
-    over ``missing_plan``."""
-    no_user = subscriptions.join(users.select("user_id"), "user_id", "left_anti").withColumn(
-        "reject_reason", F.lit("missing_user")
-    )
-    no_plan = (
-        subscriptions.join(users.select("user_id"), "user_id", "left_semi")
-        .join(plans.select("plan_id"), "plan_id", "left_anti")
-        .withColumn("reject_reason", F.lit("missing_plan"))
-    )
-    return no_user.unionByName(no_plan)
+def without_parent(child: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    """Rows of ``child`` whose ``column`` names none of ``parents`` (the one
+    column of that name), nulls included.
+
+    The keys that have no parent are found among the child's distinct keys, so
+    a key with a third of the rows is one row per task.  The rows are then
+    picked by that list, which Spark broadcasts if it is small.
+    """
+    keys = child.select(column).distinct().join(parents, column, "left_anti")
+    missing = keys.select(F.col(column).alias("_missing"))
+    return child.join(missing, F.col(column).eqNullSafe(F.col("_missing")), "left_semi")
 
 
 def enforce_foreign_keys(t: Tables) -> DataFrame:
@@ -93,38 +92,19 @@ def enforce_foreign_keys(t: Tables) -> DataFrame:
     (those whose user and plan exist), so a subscription on a missing plan
     also rejects its payments, cancellations and plan changes.  Returns
     (child_table, child_id, reject_reason), one row per rejected stored row;
-    accepted rows do not appear.  Anti joins never multiply rows; AQE
-    broadcasts a small parent side and splits a hot child key otherwise.
+    accepted rows do not appear.  A subscription without user and plan counts
+    as ``missing_user``.
     """
-    parts = []
-    subs = subscription_rejects(t.subscriptions, t.users, t.plans)
-    parts.append(
-        subs.select(
-            F.lit("subscriptions").alias("child_table"),
-            F.col("subscription_id").alias("child_id"),
-            "reject_reason",
-        )
-    )
-    good_subs = accepted_subscriptions(t.subscriptions, t.users, t.plans).select(
-        "subscription_id"
-    )
+    users = t.users.select("user_id")
+    no_user = without_parent(t.subscriptions, "user_id", users)
+    no_plan = without_parent(t.subscriptions, "plan_id", t.plans.select("plan_id")).join(users, "user_id", "left_semi")
+    parents = {"users": users, "subscriptions": accepted_subscriptions(t.subscriptions, t.users, t.plans).select("subscription_id")}
+    rejected = [("subscriptions", no_user, "missing_user"), ("subscriptions", no_plan, "missing_plan")]
     for child, column, parent, reason in FOREIGN_KEYS:
-        if child == "subscriptions":
-            continue
-        parent_keys = good_subs if parent == "subscriptions" else t.table(parent).select(
-            F.col(PRIMARY_KEYS[parent]).alias(column)
-        )
-        if parent == "subscriptions":
-            parent_keys = parent_keys.withColumnRenamed("subscription_id", column)
-        rejected = t.table(child).join(parent_keys, column, "left_anti")
-        parts.append(
-            rejected.select(
-                F.lit(child).alias("child_table"),
-                F.col(SCHEMAS[child].fieldNames()[0]).alias("child_id"),
-                F.lit(reason).alias("reject_reason"),
-            )
-        )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+        if child != "subscriptions":
+            rejected.append((child, without_parent(t.table(child), column, parents[parent]), reason))
+    parts = [
+        rows.select(F.lit(child).alias("child_table"), F.col(PRIMARY_KEYS[child]).alias("child_id"), F.lit(reason).alias("reject_reason"))
+        for child, rows, reason in rejected
+    ]
+    return reduce(DataFrame.unionByName, parts)

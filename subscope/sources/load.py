@@ -14,9 +14,10 @@ again, which makes appends idempotent.  Nothing is ever deleted or
 overwritten.
 
 Within a batch the steps follow the constraints of the schema: split the
-lines, convert types, keep the first line per primary key (also rejecting
-keys that earlier batches already hold), then check foreign keys against the
-accepted parent rows, parents first.  Each accepted table is written before
+lines, convert types, check foreign keys against the accepted parent rows,
+parents first, then keep the first line per primary key among those that are
+left, rejecting keys that earlier batches already hold.  A rejected line takes
+no key.  Each accepted table is written before
 its children read it back, which cuts the lineage between tables.
 """
 
@@ -32,6 +33,7 @@ from pyspark.storagelevel import StorageLevel
 
 from subscope.model import FOREIGN_KEYS, LOAD_ORDER, PRIMARY_KEYS, SCHEMAS, Tables
 from subscope.sources.dump import conform_types, ingest_insert_dump
+from subscope.sources.keys import DUPLICATE_KEY
 
 REJECT_SCHEMA = "table_name string, line_id bigint, reject_reason string"
 COUNT_SCHEMA = "table_name string, accepted bigint, rejected bigint"
@@ -109,22 +111,11 @@ def _load_table(
     bad_values = typed.where(F.col("reject_reason").isNotNull())
     valid = typed.where(F.col("reject_reason").isNull()).drop("reject_reason")
 
-    # Keys already held by committed batches are taken.
-    earlier = read_store_table(spark, store, table, commits).select(F.col(key).alias("_taken"))
-    fresh = valid.join(earlier, valid[key] == earlier["_taken"], "left_anti")
-    first = fresh.groupBy(key).agg(F.min(F.struct("line_no", "line_id")).alias("_first"))
-    first_ids = first.select(F.col("_first.line_id").alias("line_id"), F.lit(True).alias("_first"))
-    marked = valid.join(first_ids, "line_id", "left")
-    duplicates = marked.where(F.col("_first").isNull()).withColumn(
-        "reject_reason", F.lit("duplicate_key")
-    )
-    unique = marked.where(F.col("_first").isNotNull()).drop("_first")
-
     # Foreign keys, checked against accepted parents: earlier batches plus the
     # parents this attempt has already written.  The first failing link in
     # declared order gives the reason.
     reason = F.lit(None).cast("string")
-    checked = unique
+    checked = valid
     for child, column, parent, why in FOREIGN_KEYS:
         if child != table:
             continue
@@ -136,14 +127,23 @@ def _load_table(
         parents = parents.select(F.col(pk).alias(column), F.lit(True).alias(flag)).distinct()
         checked = checked.join(parents, column, "left")
         reason = F.when(reason.isNotNull(), reason).when(F.col(flag).isNull(), F.lit(why))
-    # Both outputs come from the typed and the key-checked rows; keep them
-    # between the two writes instead of converting and joining twice.  Lost
-    # blocks are recomputed from the staged lines.
+    # Several steps read the typed and the checked rows; keep them instead of
+    # converting and joining again.  Lost blocks are recomputed from the staged
+    # lines.
     typed.persist(StorageLevel.MEMORY_AND_DISK)
     checked = checked.withColumn("reject_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = checked.where(F.col("reject_reason").isNull()).select(*columns)
     orphans = checked.where(F.col("reject_reason").isNotNull())
 
+    # Only a line that is fine otherwise takes its key.  Keys that committed
+    # batches hold are taken already.
+    sound = checked.where(F.col("reject_reason").isNull())
+    earlier = read_store_table(spark, store, table, commits).select(F.col(key).alias("_taken"))
+    fresh = sound.join(earlier, sound[key] == earlier["_taken"], "left_anti")
+    first = fresh.groupBy(key).agg(F.min(F.struct("line_no", "line_id")).alias("_first"))
+    first_ids = first.select(F.col("_first.line_id").alias("line_id"))
+    accepted = sound.join(first_ids, "line_id", "left_semi").select(*columns)
+    duplicates = sound.join(first_ids, "line_id", "left_anti").withColumn("reject_reason", F.lit(DUPLICATE_KEY))
+
     accepted.write.mode("errorifexists").parquet(f"{attempt}/{table}")
     rejected = (
         _rejects(malformed, table)
@@ -202,8 +202,8 @@ def load_batch(spark: SparkSession, seed_lines: DataFrame, store: str, batch: st
 def load_dataset(spark: SparkSession, seed_lines: DataFrame, store: str) -> DataFrame:
     """Load the eight tables from dump lines into a new store.
 
-    Parses, types, enforces primary keys (smaller ``line_no`` wins) and
-    foreign keys parents first, writes accepted and rejected rows, and returns
+    Parses, types, enforces foreign keys, parents first, and primary keys
+    (smaller ``line_no`` wins), writes accepted and rejected rows, and returns
     (table_name, accepted, rejected).  Accepted plus rejected equals the
     lines that are not blank, comments or ``GO``.
     """
@@ -223,6 +223,23 @@ def incremental_load(
     return load_batch(spark, seed_lines, store, batch)
 
 
+def load_batches(spark: SparkSession, seed_lines: DataFrame, later_lines: DataFrame, store: str) -> DataFrame:
+    """Load a dump and then its later batches in the order of ``batch_no``.
+
+    Returns (batch, table_name, accepted, rejected), the first batch being
+    ``initial``.  Called again after a stop, it goes on with the first batch
+    that is not committed.
+    """
+    counts = load_dataset(spark, seed_lines, store).select(F.lit("initial").alias("batch"), "*")
+    # One number per delivery.
+    numbers = sorted(r.batch_no for r in later_lines.select("batch_no").distinct().collect())
+    for number in numbers:
+        lines = later_lines.where(F.col("batch_no") == number).drop("batch_no")
+        batch = f"later-{number}"
+        counts = counts.unionByName(incremental_load(spark, lines, store, batch).select(F.lit(batch).alias("batch"), "*"))
+    return counts
+
+
 def store_tables(spark: SparkSession, store: str) -> Tables:
     """The committed contents of a store as :class:`Tables`, so every report
     runs on loaded, validated data."""

@@ -88,17 +88,36 @@ def test_composite_keeps_each_user_in_one_sorted_bucket(spark, data_root, scratc
 
 
 def test_compaction_rewrites_only_fragmented_months(spark, data_root, scratch):
-    src = payments(spark, data_root).withColumn("payment_month", F.trunc("payment_date", "month"))
-    location = f"{scratch}/frag"
+    month = F.when(F.col("payment_id") % 9 > 0, F.trunc("payment_date", "month"))
+    src = payments(spark, data_root).withColumn("payment_month", month)
+    location = f"{scratch}/some table/frag +1"
     src.repartition(5, "payment_month", "payment_id").write.partitionBy("payment_month").parquet(location)
     before = rows_of(spark.read.parquet(location))
-    untouched = files.compact_small_files(spark, location, "payment_month", 1, 20).collect()
+    untouched = files.compact_small_files(spark, location, 1, 20).collect()
     assert all(r.files_after == r.files_before for r in untouched)
-    report = files.compact_small_files(spark, location, "payment_month", 1 << 20, 20).collect()
-    assert rows_of(spark.read.parquet(location)) == before
-    assert all(r.files_after <= r.files_before for r in report)
-    assert any(r.files_after < r.files_before for r in report)
+    report = files.compact_small_files(spark, location, 1 << 20, 20).collect()
+    assert any(r.partition == "__HIVE_DEFAULT_PARTITION__" for r in report)
+    assert all(r.files_after == 1 < r.files_before for r in report if r.files_before > 1)
     assert sum(r.rows for r in report) == len(before)
+    compacted = files.read_compacted(spark, location)
+    assert rows_of(compacted) == before and compacted.schema == spark.read.parquet(location).schema
+    assert len(compacted.inputFiles()) == len(report)
+    # The old files stay for readers that started earlier.
+    assert rows_of(spark.read.parquet(location)) == before
+    # Nothing is left to do.
+    assert all(r.files_after == r.files_before == 1 for r in files.compact_small_files(spark, location, 1 << 20, 100).collect())
+
+
+def test_compaction_that_stops_before_its_record_changes_nothing(spark, scratch):
+    # Two folders whose text would change if it were read as a number.
+    location = f"{scratch}/stopped"
+    rows = spark.range(40).withColumn("part", F.concat(F.lit("0"), F.col("id") % 2))
+    rows.repartition(4).write.partitionBy("part").parquet(location)
+    spark.range(3).withColumn("part", F.lit("00")).write.partitionBy("part").parquet(f"{location}/{files.RUNS}abc")
+    assert files.read_compacted(spark, location).count() == 40
+    report = files.compact_small_files(spark, location, 1 << 20).collect()
+    assert {(r.partition, r.files_after, r.rows) for r in report} == {("00", 1, 20), ("01", 1, 20)}
+    assert sorted(r.id for r in files.read_compacted(spark, location).collect()) == list(range(40))
 
 
 def test_inventory_and_default_layouts_keep_counts(spark, data_root, scratch):

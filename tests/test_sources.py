@@ -234,19 +234,16 @@ def brute_force_load(rows):
             ):
                 rejected += 1
                 continue
+            if any(row[col] not in accepted[parent] for col, parent in links.get(table, [])):
+                rejected += 1
+                continue
             k = row[PRIMARY_KEYS[table]]
             if k in seen:
                 rejected += 1
                 continue
             seen.add(k)
             good.append(row)
-        kept = []
-        for row in good:
-            ok = all(row[col] in accepted[parent] for col, parent in links.get(table, []))
-            if ok:
-                kept.append(row)
-            else:
-                rejected += 1
+        kept = good
         accepted[table] = {r[PRIMARY_KEYS[table]] for r in kept}
         counts[table] = (len(kept), rejected)
     return counts
@@ -365,7 +362,19 @@ def test_dump_lines_round_trip(spark, values):
         assert out[i].fields == [str(n), str(n), a, "2024-01-01", None, b]
 
 
-def test_typed_scan_can_check_every_file(spark, scratch):
+@pytest.mark.parametrize("table", ["payments", "subscriptions"])
+def test_typed_scan_finds_a_file_without_a_column(spark, data_root, scratch, table):
+    stored = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
+    whole = f"{scratch}/{table}/a"
+    stored.repartition(3).write.parquet(whole)
+    assert scan.typed_scan(spark, whole, table).count() == stored.count()
+    for column in (stored.columns[0], stored.columns[3], stored.columns[-1]):
+        stored.limit(9).drop(column).write.parquet(f"{scratch}/{table}-{column}")
+        with pytest.raises(ValueError, match=column):
+            scan.typed_scan(spark, f"{{{whole},{scratch}/{table}-{column}}}", table)
+
+
+def test_typed_scan_fails_on_a_file_with_another_type(spark, scratch):
     good = [(1, 2, date(2024, 1, 1), 5, "Success", "Card")]
     spark.createDataFrame(good, nullable(SCHEMAS["payments"])).write.parquet(f"{scratch}/mixed/a")
     spark.createDataFrame(
@@ -374,8 +383,8 @@ def test_typed_scan_can_check_every_file(spark, scratch):
         "payment_status string, payment_method string",
     ).write.parquet(f"{scratch}/mixed/b")
     with pytest.raises(Exception):
-        scan.typed_scan(spark, f"{scratch}/mixed/*", "payments", check_all_files=True)
-    only_good = scan.typed_scan(spark, f"{scratch}/mixed/a", "payments", check_all_files=True)
+        scan.typed_scan(spark, f"{scratch}/mixed/*", "payments").collect()
+    only_good = scan.typed_scan(spark, f"{scratch}/mixed/a", "payments")
     assert [tuple(r) for r in only_good.collect()] == good
 
 
@@ -392,3 +401,36 @@ def test_bare_decimal_is_split_and_rejected_by_type(spark):
     df = spark.createDataFrame([(1, "payments.sql", 1, line)], "line_id bigint, file_name string, line_no bigint, line string")
     row = dump.ingest_insert_dump(df).first()
     assert row.reject_reason is None and row.fields[3] == "12.50"
+
+
+def insert(table, *values):
+    text = ", ".join("null" if v is None else str(v) if isinstance(v, int) else f"'{v}'" for v in values)
+    return f"insert into {table} ({', '.join(SCHEMAS[table].fieldNames())}) values ({text});"
+
+
+def test_a_rejected_line_takes_no_key(spark, scratch):
+    # Made-up dump lines: each subscription first comes with an unknown user.
+    sub = lambda key, user: insert("subscriptions", key, user, 1, "2024-01-01", None, "Active", 1)
+    lines = [("plans.sql", insert("plans", 1, "Basic", "Monthly", 499, 1)), ("users.sql", insert("users", 7, "2024-01-01", "Chad", "Organic", "Business", "Active"))]
+    lines += [("subscriptions.sql", sub(k, u)) for k in (1, 2) for u in (99, 7, 7, 98)]
+    rows = [(i, f, i, line) for i, (f, line) in enumerate(lines, 1)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_name string, line_no bigint, line string")
+    counts = {r.table_name: (r.accepted, r.rejected) for r in load.load_dataset(spark, df, f"{scratch}/keys").collect()}
+    assert counts["subscriptions"] == (2, 6)
+    reasons = [r.reject_reason for r in load.read_store_rejects(spark, f"{scratch}/keys").orderBy("line_id").collect()]
+    assert reasons == ["missing_user", "duplicate_key", "missing_user"] * 2
+
+
+def test_later_batches_load_in_order_and_once(spark, data_root, scratch):
+    seed, later = (scan.typed_scan(spark, f"{data_root}/odd/{n}.parquet", n) for n in ("seed_lines", "later_lines"))
+    counts = load.load_batches(spark, seed, later, f"{scratch}/store").collect()
+    assert [r.batch for r in counts[::8]] == ["initial", "later-1", "later-2", "later-3"]
+    tables = load.store_tables(spark, f"{scratch}/store")
+    for name in SCHEMAS:
+        assert tables.table(name).count() == sum(r.accepted for r in counts if r.table_name == name)
+    assert not keys.enforce_foreign_keys(tables).count()
+    # The missing plan comes with the second batch, a known plan keeps its price.
+    assert {r.table_name: r.accepted for r in counts if r.batch == "later-2"}["plans"] == 1
+    again = load.incremental_load(spark, later.where("batch_no = 2").drop("batch_no"), f"{scratch}/store", "later-2")
+    assert sorted(map(tuple, again.collect())) == sorted(tuple(r)[1:] for r in counts if r.batch == "later-2")
+    assert load.store_tables(spark, f"{scratch}/store").payments.count() == tables.payments.count()
