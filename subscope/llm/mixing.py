@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subscope.llm.tables import materialise
 from subscope.llm.words import WORD
 
 # Key ranges per source over which totals are summed before the cut.
@@ -74,23 +75,30 @@ def mix_sources(
     place = F.when(F.col(key).isNotNull(), F.xxhash64(F.lit(seed), F.col(key))).otherwise(F.xxhash64(F.lit(seed), F.col(text)))
     rows = docs.select(F.struct("*").alias("doc"), F.col(source).alias("source"), F.col(text).alias("text"), place.alias("place"))
     rows = rows.withColumn("range", F.shiftright("place", 64 - RANGES.bit_length() + 1))
-    ranges = rows.groupBy("source", "range").agg(F.sum(word_count(F.col("text"))).alias("words"))
+    # Texts stay where they are read: only word counts are shuffled, and the
+    # tables they meet have one row per source or range, which Spark broadcasts
+    # as long as they are small.
+    counted = rows.select("source", "range", "place", word_count(F.col("text")).alias("size"))
+    ranges = materialise(counted.groupBy("source", "range").agg(F.sum("size").alias("words")), "mix-ranges")
     sizes = ranges.groupBy("source").agg(F.sum("words").alias("source_size"))
     plan = source_targets(sizes, weights, share, most).withColumn("epochs", F.coalesce(F.floor(F.col("target") / F.nullif("source_size", F.lit(0))), F.lit(0)))
     plan = plan.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
     by_range = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
     sums = ranges.withColumn("end", F.sum("words").over(by_range)).withColumn("begin", F.col("end") - F.col("words"))
-    cut = sums.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source AND p.budget > s.begin AND p.budget <= s.end"))
-    cut = cut.select("s.source", "s.range", "s.begin", "p.budget")
-    inside = rows.alias("r").join(cut.alias("c"), F.expr("r.source <=> c.source AND r.range = c.range"))
-    inside = inside.select("r.source", "r.place", "c.begin", "c.budget", word_count(F.col("r.text")).alias("size"))
-    inside = inside.groupBy("source", "place", "begin", "budget").agg(F.sum("size").alias("size"))
+    cut = sums.alias("s").join(plan.alias("p"), F.expr("s.source <=> p.source"), "right")
+    inside = F.expr("p.budget > s.begin AND p.budget <= s.end")
+    # One row per source: its plan and the range that the cut falls into.
+    cut = cut.groupBy("p.source", "p.source_size", "p.target", "p.epochs", "p.budget").agg(
+        F.max(F.when(inside, F.struct("s.range", "s.begin"))).alias("at")
+    )
+    cut = materialise(cut.select("source", "source_size", "target", "epochs", "budget", "at.range", "at.begin"), "mix-cuts")
+    near = counted.alias("r").join(cut.alias("c"), F.expr("r.source <=> c.source AND r.range = c.range"))
+    near = near.groupBy("r.source", "r.place", "c.begin", "c.budget").agg(F.sum("r.size").alias("size"))
     by_place = Window.partitionBy("source").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("begin") + F.sum("size").over(by_place) - F.col("size") / 2
-    last = inside.withColumn("middle", middle).groupBy("source", F.col("begin").alias("from")).agg(
-        F.max(F.when(F.col("middle") <= F.col("budget"), F.col("place"))).alias("last"))
-    cuts = plan.alias("p").join(cut.alias("c"), F.expr("p.source <=> c.source"), "left").join(last.alias("l"), F.expr("p.source <=> l.source"), "left")
-    cuts = cuts.select("p.source", "p.source_size", "p.target", "p.epochs", "c.range", "l.last")
+    last = near.withColumn("middle", middle).groupBy("source").agg(F.max(F.when(F.col("middle") <= F.col("budget"), F.col("place"))).alias("last"))
+    cuts = cut.alias("c").join(last.alias("l"), F.expr("c.source <=> l.source"), "left")
+    cuts = materialise(cuts.select("c.source", "c.source_size", "c.target", "c.epochs", "c.range", "l.last"), "mix-cuts")
     taken = F.coalesce(F.when(F.col("r.range") == F.col("k.range"), F.col("r.place") <= F.col("k.last")).otherwise(F.col("r.range") < F.col("k.range")), F.lit(False))
     return rows.alias("r").join(cuts.alias("k"), F.expr("r.source <=> k.source")).select(
         "r.doc",

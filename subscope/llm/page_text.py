@@ -9,7 +9,9 @@ table keeps the blocks that belong to the main text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,13 +29,15 @@ BLOCKS = frozenset(
 # Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("button datalist head iframe noscript object option script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("aside dialog footer form menu nav".split())
+FURNITURE = frozenset("aside dialog footer menu nav".split())
 # Words of class, id and role names that mark furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer footer menu "
     "nav navigation navbar newsletter notice pagination popup promo promoted related replies reply search share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Of these, those of reader comments, which can be longer than the article.
+COMMENT_NAMES = frozenset("comment comments replies reply".split())
 _NAME_PARTS = re.compile(r"[^A-Za-z]+|(?<=[a-z])(?=[A-Z])")
 
 # Labelled blocks: in the article (1); in furniture (1); words and link density
@@ -123,13 +127,35 @@ def _decide(tree: tuple | bool, row: tuple) -> bool:
     return tree
 
 
+@dataclass
+class _Suspect:
+    """An element that may be page furniture, inside another such element.
+
+    ``sure`` ones are furniture by their tag.  A name is no proof: it may stand
+    on a wrapper around the article, as in ``<main class="has-sidebar">``.
+    """
+
+    outer: int
+    sure: bool
+    comments: bool
+    words: int = 0
+    holds_article: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Collects ``(text, words, link density, in article, in furniture)``."""
+    """Collects ``(text, words, link density, in article, suspect)``, the last
+    being the place of the innermost suspect in ``suspects``."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, float, int, int]] = []
-        self.open: list[tuple[str, bool, bool, bool]] = [("", False, False, False)]
+        self.suspects = [_Suspect(0, False, False)]
+        # Tag, in article, innermost suspect, hidden.
+        self.open: list[tuple[str, bool, int, bool]] = [("", False, 0, False)]
+        # How often each tag is open: blocks, and the rest within each open block.
+        self.blocks: Counter[str] = Counter()
+        self.inline: list[Counter[str]] = [Counter()]
+        self.article: str | None = None
         self.text: list[str] = []
         self.linked = 0
         self.links = 0
@@ -137,10 +163,19 @@ class _Blocks(HTMLParser):
     def flush(self) -> None:
         words = "".join(self.text).split()
         if words:
-            _, article, furniture, _ = self.open[-1]
-            self.found.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), int(article), int(furniture)))
+            _, article, suspect, _ = self.open[-1]
+            self.suspects[suspect].words += len(words)
+            self.found.append((" ".join(words), len(words), min(1.0, self.linked / len(words)), int(article), suspect))
         self.text, self.linked = [], 0
 
+    def close_last(self) -> None:
+        tag = self.open.pop()[0]
+        if tag in BLOCKS:
+            self.blocks[tag] -= 1
+            self.inline.pop()
+        else:
+            self.inline[-1][tag] -= 1
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.flush()
@@ -149,26 +184,42 @@ class _Blocks(HTMLParser):
         if tag in VOID:
             return
         if tag == "p" and self.open[-1][0] == "p" or tag == "li" and self.open[-1][0] == "li":
-            self.open.pop()
-        _, article, furniture, hidden = self.open[-1]
+            self.close_last()
+        _, article, suspect, hidden = self.open[-1]
         if tag == "a":
             self.links += 1
         elif tag not in ("html", "body"):
             names = {part.lower() for name, value in attrs if name in ("class", "id", "role") and value for part in _NAME_PARTS.split(value)}
-            furniture = furniture or tag in FURNITURE or tag == "header" and not article or bool(names & FURNITURE_NAMES)
-        self.open.append((tag, article or tag in ("article", "main"), furniture, hidden or tag in HIDDEN))
+            sure = tag in FURNITURE or tag == "header" and not article
+            if sure or tag == "form" or names & FURNITURE_NAMES:
+                outer = self.suspects[suspect]
+                comments = outer.comments or tag not in ("article", "main") and bool(names & COMMENT_NAMES)
+                self.suspects.append(_Suspect(suspect, sure, comments))
+                suspect = len(self.suspects) - 1
+        if tag == "main" != self.article or tag == "article" and self.article is None and not self.suspects[suspect].comments:
+            # The first main element, or else the first article, is the page's own.
+            for other in self.suspects if self.article else ():
+                other.holds_article = False
+            self.article = tag
+            self.suspects[suspect].holds_article = True
+        self.open.append((tag, article or tag in ("article", "main"), suspect, hidden or tag in HIDDEN))
+        if tag in BLOCKS:
+            self.blocks[tag] += 1
+            self.inline.append(Counter())
+        else:
+            self.inline[-1][tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.flush()
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for at in range(len(self.open) - 1, 0, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
-            if tag not in BLOCKS and self.open[at][0] in BLOCKS:
-                break
+        # An end tag closes what is open inside its element; without one it is
+        # stray, and an inline one ends nothing beyond its block.
+        if (self.blocks if tag in BLOCKS else self.inline[-1])[tag]:
+            while self.open[-1][0] != tag:
+                self.close_last()
+            self.close_last()
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][3]:
@@ -176,6 +227,19 @@ class _Blocks(HTMLParser):
             if self.links:
                 self.linked += len(data.split())
 
+    def furniture(self) -> list[bool]:
+        """Whether each suspect is furniture: by its tag, or by its name unless
+        it holds the article or, comments aside, most of the page's words."""
+        for suspect in reversed(self.suspects[1:]):
+            outer = self.suspects[suspect.outer]
+            outer.words += suspect.words
+            outer.holds_article |= suspect.holds_article
+        total, found = self.suspects[0].words, [False]
+        for suspect in self.suspects[1:]:
+            wraps = suspect.holds_article or not suspect.comments and 2 * suspect.words > total
+            found.append(found[suspect.outer] or suspect.sure or not wraps)
+        return found
+
 
 def main_text(html: str, tree: tuple | bool) -> str:
     """Main text of one page: its blocks in page order, an empty line between."""
@@ -183,11 +247,11 @@ def main_text(html: str, tree: tuple | bool) -> str:
     parser.feed(html)
     parser.close()
     parser.flush()
-    found = parser.found
+    found, furniture = parser.found, parser.furniture()
     sides = [(0, 0.0), *((words, density) for _, words, density, _, _ in found), (0, 0.0)]
     kept = []
-    for at, (text, words, density, article, furniture) in enumerate(found):
-        if _decide(tree, (article, furniture, words, density, *sides[at], *sides[at + 2])):
+    for at, (text, words, density, article, suspect) in enumerate(found):
+        if _decide(tree, (article, int(furniture[suspect]), words, density, *sides[at], *sides[at + 2])):
             kept.append(text)
     return "\n\n".join(kept)
 

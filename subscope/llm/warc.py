@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subscope.llm.tables import materialise
+
 VERSION = "WARC/1.1"
 _END = b"\r\n\r\n"
 _NEXT = re.compile(rb"WARC/1\.[01]\r\n|\x1f\x8b\x08")
@@ -49,7 +51,9 @@ def write_archives(
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
     rows = rows.withColumn("size", F.octet_length("payload")).withColumn("digest", sha1_base32(F.col("payload").cast("binary")))
     repeated = rows.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("id").alias("original"), F.count("*").alias("n")).where("n > 1")
-    rows = rows.join(repeated.drop("n"), "digest", "left")
+    # Written first: while the list is small Spark sends it to the pages, and
+    # no payload is shuffled.
+    rows = rows.join(materialise(repeated.drop("n"), "repeated-payloads"), "digest", "left")
     revisit = F.coalesce(F.col("id") != F.col("original"), F.col("original").isNotNull())
     name = lambda c: F.concat(F.lit("<urn:record:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("size"), F.lit("\r\n\r\n"))

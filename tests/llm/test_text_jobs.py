@@ -1,5 +1,6 @@
 import gzip
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,26 @@ def test_main_text_leaves_furniture_out(spark):
     odd = spark.createDataFrame([(1, "u", None), (2, "u", ""), (3, "u", "<div><p>unclosed <b>text of a plain page that has no article element at all"), (4, "u", html)], PAGE)
     got = {r.page_id: r.main_text for r in extract_text(odd).select("doc.page_id", "main_text").collect()}
     assert got[1] == got[2] == "" and got[3].startswith("unclosed text of") and got[4].startswith("A & B")
+
+
+def test_names_on_wrappers_do_not_remove_the_article():
+    article = "<h1>Title of it</h1>" + "<p>A paragraph with quite a few plain words in it, one after another.</p>" * 3
+    comments = '<div id="comments">' + "<article class=comment><p>A reader writes at great length about something that nobody asked for.</p></article>" * 9 + "</div>"
+    frame = "<nav><ul><li><a>One</a><li><a>Two</a></ul></nav>{}<div class=ads><p>Buy this thing now, it is cheap and it is good for you.</p></div><footer><p>Some notes about the owner of these pages.</p></footer>"
+    expected = main_text(frame.format(f"<article>{article}</article>"), labelled_tree())
+    assert expected.startswith("Title of it") and expected.count("paragraph") == 3
+    wrappers = [
+        '<main class="has-sidebar">{}</main>', '<div class="ad-free"><article>{}</article></div>', '<article class="post comments-open">{}</article>',
+        '<div id="search-result"><main>{}</main></div>', '<form action="/"><article>{}</article></form>', '<div class="ad-free">{}</div>',
+    ]
+    for wrapper in wrappers:
+        assert main_text(frame.format(wrapper.format(article)), labelled_tree()) == expected, wrapper
+    for wrapper in wrappers[:5]:
+        assert main_text(frame.format(wrapper.format(article) + comments), labelled_tree()) == expected, wrapper
+
+
+def test_pages_of_unclosed_tags_take_little_time():
+    page = "<main><i><div class=ad>" + "<b>" * 100_000 + "text" + "</i></u>" * 100_000 + "<div class=promo>" * 50_000 + "</section>" * 50_000
+    began = time.perf_counter()
+    main_text(page, labelled_tree())
+    assert time.perf_counter() - began < 10
