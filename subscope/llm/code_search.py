@@ -9,6 +9,7 @@ as soon as its k-th verified distance lies within what the radius covers.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -54,13 +55,15 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
     own = codes.select(F.col("id").alias("query_id"), F.lit(1).alias("own")).distinct()
     others = F.lit(total) - F.coalesce("own", F.lit(0))
     open_queries = materialise(asked.join(own, "query_id", "left").select("query_id", "query", others.alias("others")).where("others > 0"), "queries")
-    found = spark.createDataFrame([], "query_id long, rank int, id long, distance int")
+    found = [spark.createDataFrame([], "query_id long, rank int, id long, distance int")]
     earlier = None
     for radius in range(BITS + 1):
         flips = ",".join(str(sum(1 << b for b in bits)) for bits in combinations(range(BITS), radius))
         probes = open_queries.select("query_id", "query", F.explode(_segments(F.col("query"))).alias("at"))
         probes = probes.withColumn("flip", F.explode(F.split(F.lit(flips), ",").cast("array<int>"))).select("query_id", "query", F.col("at.segment").alias("segment"), F.col("at.value").bitwiseXOR(F.col("flip")).alias("value"))
-        near = probes.join(index, ["segment", "value"]).select("query_id", "query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "code", "ids").distinct()
+        # The probes grow with every radius, beyond what Spark expects and could
+        # broadcast.
+        near = probes.join(index.hint("merge"), ["segment", "value"]).select("query_id", "query", F.bit_count(F.col("query").bitwiseXOR(F.col("code"))).alias("distance"), "code", "ids").distinct()
         near = near.select("query_id", "query", "distance", F.explode("ids").alias("id")).where("id <> query_id")
         if earlier is not None:
             near = near.unionByName(earlier.join(open_queries.select("query_id"), "query_id", "left_semi")).distinct()
@@ -71,8 +74,8 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
         state = earlier.groupBy("query_id").agg(F.count("*").alias("n"), F.max("distance").alias("last")).join(open_queries, "query_id")
         done = state.where((F.col("n") >= F.col("others")) | (F.col("n") >= k) & (F.col("last") < covered))
         ranked = earlier.join(done, "query_id", "left_semi").select("query_id", F.row_number().over(best).alias("rank"), "id", "distance")
-        found = found.unionByName(ranked)
+        found.append(materialise(ranked, "found"))
         open_queries = materialise(open_queries.join(done, "query_id", "left_anti"), "queries")
         if open_queries.isEmpty():
             break
-    return found
+    return reduce(DataFrame.unionByName, found)

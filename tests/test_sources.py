@@ -365,13 +365,15 @@ def test_dump_lines_round_trip(spark, values):
 @pytest.mark.parametrize("table", ["payments", "subscriptions"])
 def test_typed_scan_finds_a_file_without_a_column(spark, data_root, scratch, table):
     stored = spark.read.parquet(f"{data_root}/odd/{table}.parquet")
-    whole = f"{scratch}/{table}/a"
-    stored.repartition(3).write.parquet(whole)
-    assert scan.typed_scan(spark, whole, table).count() == stored.count()
-    for column in (stored.columns[0], stored.columns[3], stored.columns[-1]):
-        stored.limit(9).drop(column).write.parquet(f"{scratch}/{table}-{column}")
+    for column in (None, stored.columns[0], stored.columns[3], stored.columns[-1]):
+        folder = f"{scratch}/{column}"
+        stored.repartition(3).write.parquet(f"{folder}/a")
+        if column is None:
+            assert scan.typed_scan(spark, f"{folder}/*", table).count() == stored.count()
+            continue
+        stored.limit(9).drop(column).write.parquet(f"{folder}/b")
         with pytest.raises(ValueError, match=column):
-            scan.typed_scan(spark, f"{{{whole},{scratch}/{table}-{column}}}", table)
+            scan.typed_scan(spark, f"{folder}/*", table)
 
 
 def test_typed_scan_fails_on_a_file_with_another_type(spark, scratch):
