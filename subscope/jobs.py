@@ -68,6 +68,8 @@ revenue_by_payment_method = _report(revenue.revenue_by_payment_method)
 mrr_movements = _report(billing.mrr_movements, dated=True)
 payment_recovery = _report(billing.payment_recovery)
 payment_gaps = _report(billing.payment_gaps)
+deferred_revenue = _report(billing.deferred_revenue)
+billing_reconciliation = _report(billing.billing_reconciliation, dated=True)
 
 churned_subscription_count = _report(churn.churned_subscription_count)
 churn_rate = _report(churn.churn_rate)
@@ -81,6 +83,7 @@ top_cancellation_reason_per_plan = _report(churn.top_cancellation_reason_per_pla
 dormant_users = _report(churn.dormant_users, dated=True)
 idle_subscriptions = _report(churn.idle_subscriptions, dated=True)
 churn_rate_by_channel = _report(churn.churn_rate_by_channel)
+subscription_survival = _report(churn.subscription_survival, dated=True)
 
 plan_change_counts = _report(plan_moves.plan_change_counts)
 upgrade_paths = _report(plan_moves.upgrade_paths)
@@ -95,6 +98,7 @@ total_tickets = _report(engagement.total_tickets)
 tickets_by_status = _report(engagement.tickets_by_status)
 avg_resolution_days = _report(engagement.avg_resolution_days)
 cohort_activity = _report(engagement.cohort_activity)
+cohort_retention = _report(engagement.cohort_retention)
 power_users = _report(engagement.power_users)
 user_time_rank = _report(engagement.user_time_rank)
 usage_drop = _report(engagement.usage_drop)
@@ -130,6 +134,7 @@ vw_country_revenue = _report(views.vw_country_revenue)
 register_views = _report(views.register_views)
 
 kpi_summary = _report(reports.kpi_summary, dated=True)
+customer_health = _report(reports.customer_health, dated=True)
 
 
 def typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,5 @@
-"""Billing over time: recurring revenue by its movements, recovered charges and
-unpaid months.
+"""Billing over time: recurring revenue by its movements, recovered charges,
+unpaid months, earned and deferred revenue, and arrears.
 
 Each report turns a subscription's history into a few dated events and reads
 them in order.  Events are folded by day or month before they are ordered, so
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subscope.functions import ratio, ym
@@ -166,3 +166,124 @@ def payment_gaps(t: Tables) -> DataFrame:
             "missing_months",
         )
     )
+
+
+def _yearly_subscriptions(t: Tables) -> DataFrame:
+    """Ids of the subscriptions whose row names a plan billed by the year."""
+    yearly = t.plans.where(F.col("billing_cycle") == YEARLY)
+    return t.subscriptions.join(yearly, "plan_id", "left_semi").select("subscription_id").distinct()
+
+
+def deferred_revenue(t: Tables) -> DataFrame:
+    """Successful payments per month, what of them is earned in that month and
+    what is still owed to customers at its end.
+
+    A payment for a yearly plan is earned over twelve months, its own the first:
+    after n months n twelfths, rounded half away from zero.  Any other payment is
+    earned at once.  Months run without gaps to the last in which a payment is
+    being earned.
+
+    The twelfths of an amount are whole units and those of its remainder, so
+    payments are folded to one row per month and remainder before they are spread.
+    """
+    paid = (
+        t.payments.where(F.col("payment_status") == SUCCESS)
+        .groupBy("subscription_id", F.trunc("payment_date", "month").alias("month"), F.expr("amount % 12").alias("odd"))
+        .agg(F.sum("amount").alias("collected"), F.expr("sum(amount div 12)").alias("whole"), F.count("*").alias("payments"))
+        .join(_yearly_subscriptions(t).withColumn("yearly", F.lit(True)), "subscription_id", "left")
+        .groupBy("month", "odd", "yearly")
+        .agg(*(F.sum(c).alias(c) for c in ("collected", "whole", "payments")))
+    )
+    part = F.explode(F.when(F.col("yearly"), F.sequence(F.lit(0), F.lit(11))).otherwise(F.array(F.lit(0)))).alias("part")
+    twelfths = F.col("whole") + F.col("payments") * (ratio("odd * (part + 1)", "12", 18, 2) - ratio("odd * part", "12", 18, 2))
+    sums = (
+        paid.select("*", part)
+        .groupBy(F.expr("add_months(month, part)").alias("month"))
+        .agg(
+            F.sum(F.when(F.col("part") == 0, F.col("collected"))).alias("collected"),
+            F.sum(F.when(F.col("yearly"), twelfths).otherwise(F.col("collected"))).alias("earned"),
+        )
+    )
+    span = sums.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
+    months = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    # Ordered over months only, one row each.
+    balance = F.sum(F.col("collected") - F.col("earned")).over(Window.orderBy("month"))
+    return (
+        months.join(sums, "month", "left")
+        .select("month", *(F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("collected", "earned")))
+        .select(ym("month").alias("month"), "collected", "earned", balance.cast(MONEY).alias("deferred_balance"))
+        .orderBy("month")
+    )
+
+
+def _due_days(last: str) -> Column:
+    """How many due days there are up to the day ``last``: ``start_date`` and
+    the same day of every later month, or that month's last day if it is shorter."""
+    months = f"(year({last}) - year(start_date)) * 12 + month({last}) - month(start_date)"
+    return F.expr(f"greatest(0, {months} + if(add_months(start_date, {months}) <= {last}, 1, 0))")
+
+
+def billing_reconciliation(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
+    """What each subscription should have paid by ``as_of``, what it paid, and
+    since when it is behind.
+
+    A charge at list price falls due on the start date and on the same day of
+    every later month (yearly plans: every twelfth), before the end date.  The
+    plan is that of the latest change up to the due day; a missing plan costs
+    nothing.  Copies of a payment count once.  ``unpaid_since`` is the first due
+    day on which the charges so far exceed all that was paid, or null.
+
+    A subscription is one row per change of plan, not one per due day: between
+    two changes the price is fixed, so sums and the day they pass an amount
+    follow from it.  List prices are not negative.
+    """
+    today = as_of_date(as_of)
+    subs = t.subscriptions.withColumn("_last", F.least(F.date_sub("end_date", 1), today)).select(
+        "subscription_id", "start_date", "plan_id", F.coalesce(_due_days("_last"), F.lit(0)).alias("dues")
+    )
+    changes = (
+        t.plan_changes.groupBy("subscription_id", "change_date")
+        .agg(F.max(F.struct("change_id", "new_plan_id")).alias("change"))
+        .join(subs.drop("plan_id"), "subscription_id")
+        # A change counts from the first due day that is not before it.
+        .withColumn("_before", F.date_sub("change_date", 1))
+        .select("subscription_id", "start_date", "dues", _due_days("_before").alias("number"), "change_date", F.col("change.new_plan_id").alias("plan_id"))
+        .where("number < dues")
+    )
+    latest = F.max(F.struct("change_date", "plan_id")).alias("latest")
+    states = (
+        changes.unionByName(subs.withColumn("number", F.lit(0)), allowMissingColumns=True)
+        .groupBy("subscription_id", "start_date", "dues", "number")
+        .agg(latest)
+        .select("subscription_id", "start_date", "dues", "number", "latest.plan_id")
+        .join(t.plans.select("plan_id", F.col("price"), F.when(F.col("billing_cycle") == YEARLY, 12).otherwise(1).alias("every")), "plan_id", "left")
+        .fillna({"price": 0, "every": 1})
+    )
+    paid = (
+        t.payments.where((F.col("payment_status") == SUCCESS) & (F.col("payment_date") <= today))
+        .select("payment_id", "subscription_id", "amount")
+        .dropDuplicates(["payment_id"])
+        .groupBy("subscription_id")
+        .agg(F.sum("amount").alias("paid_amount"))
+    )
+    history = Window.partitionBy("subscription_id").orderBy("number")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    # Charges are numbered from the first due day at or after the change that bears one.
+    charged = (
+        states.withColumn("until", F.coalesce(F.lead("number").over(history), "dues"))
+        .withColumn("first", F.expr("(number + every - 1) div every"))
+        .withColumn("cost", F.expr("price * ((until + every - 1) div every - first)"))
+        .withColumn("before", F.coalesce(F.sum("cost").over(earlier), F.lit(0)))
+        .join(paid, "subscription_id", "left")
+        .fillna({"paid_amount": 0})
+    )
+    behind = F.expr(
+        "CASE WHEN number >= until THEN NULL WHEN before > paid_amount THEN number"
+        " WHEN before + cost > paid_amount THEN (first + (paid_amount - before) div price) * every END"
+    )
+    return (
+        charged.withColumn("behind", behind.cast("int"))
+        .groupBy("subscription_id", "start_date")
+        .agg(F.sum("cost").alias("due_amount"), F.first("paid_amount").alias("paid_amount"), F.min("behind").alias("behind"))
+        .select("subscription_id", "due_amount", "paid_amount", F.expr("add_months(start_date, behind)").alias("unpaid_since"))
+    )

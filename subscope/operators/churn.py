@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import ratio, stale_before, ym
+from subscope.functions import as_of_date, ratio, stale_before, ym
 from subscope.model import Tables
 from subscope.operators.views import ACTIVE, plans_dim, vw_churn_details
 
@@ -211,3 +211,30 @@ def churn_rate_by_channel(t: Tables) -> DataFrame:
             ratio("100 * cancelled", "subscriptions").alias("churn_rate_percentage"),
         )
     )
+
+
+def subscription_survival(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
+    """Share of each plan's subscriptions not yet cancelled at each age in days.
+
+    The Kaplan-Meier estimate: at every age at which some are cancelled, the
+    share so far shrinks by the part of those still observed that goes.
+    Subscriptions that run on at ``as_of`` or end without a cancellation count
+    until then and leave without lowering the share.
+
+    Subscriptions are folded to one row per plan and age before ages are ordered.
+    """
+    today = as_of_date(as_of)
+    ended = F.coalesce(F.col("end_date") <= today, F.lit(False))
+    ages = (
+        t.subscriptions.where(F.col("start_date") <= today)
+        .where("end_date IS NULL OR end_date >= start_date")
+        .groupBy("plan_id", F.datediff(F.when(ended, F.col("end_date")).otherwise(today), "start_date").cast("long").alias("days"))
+        .agg(F.count(F.lit(1)).alias("left"), F.count_if(ended & (F.col("subscription_status") == CANCELLED)).alias("churned"))
+    )
+    by_age = Window.partitionBy("plan_id").orderBy("days")
+    staying = 1 - F.col("churned") / F.col("at_risk")
+    return (
+        ages.withColumn("at_risk", F.sum("left").over(by_age.rowsBetween(0, Window.unboundedFollowing)))
+        .where("churned > 0")
+        .select("plan_id", "days", "at_risk", "churned", F.product(staying).over(by_age).alias("survival"))
+    )

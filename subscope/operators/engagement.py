@@ -9,7 +9,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from subscope.functions import int_avg, stale_before, ym
+from subscope.functions import int_avg, ratio, stale_before, ym
 from subscope.functions.exprs import since
 from subscope.functions.ordering import with_global_position, with_prefix_sum
 from subscope.model import Tables
@@ -113,6 +113,36 @@ def cohort_activity(t: Tables) -> DataFrame:
     )
 
 
+def cohort_retention(t: Tables) -> DataFrame:
+    """Share of each signup cohort that uses the product some months later.
+
+    Cohorts and active users are those of :func:`cohort_activity`, without
+    usage from before the cohort's month.  ``cohort_users`` counts everyone
+    with a first subscription in that month, active or not.
+    """
+    sizes = (
+        t.subscriptions.groupBy("user_id")
+        .agg(F.min("start_date").alias("_began"))
+        .where("user_id IS NOT NULL")
+        .groupBy(ym("_began").alias("cohort_month"))
+        .agg(F.count(F.lit(1)).alias("cohort_users"))
+    )
+    number = lambda month: F.substring(month, 1, 4).cast("long") * 12 + F.substring(month, 6, 2).cast("long")
+    return (
+        cohort_activity(t)
+        .where("activity_month >= cohort_month")
+        .join(sizes, "cohort_month")
+        .select(
+            "cohort_month",
+            (number("activity_month") - number("cohort_month")).alias("months_since"),
+            "cohort_users",
+            "active_users",
+            ratio("active_users * 100", "cohort_users").alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since")
+    )
+
+
 def power_users(t: Tables, buckets: int = 5) -> DataFrame:
     """The first ``ceil(m / buckets)`` of the m users with sessions, ordered by
     sessions descending then user id: the top bucket of ``ntile(buckets)``.

@@ -1,4 +1,5 @@
-"""Headline report combining the single-value metrics."""
+"""Reports that combine several tables: the headline figures and the state of
+each customer."""
 
 from __future__ import annotations
 
@@ -8,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subscope.functions import as_of_date, int_avg, ratio, stale_before
+from subscope.functions.exprs import since
 from subscope.model import Tables
+from subscope.operators.billing import FAILED
 from subscope.operators.churn import CANCELLED
 from subscope.operators.views import ACTIVE, SUCCESS
 
@@ -65,3 +68,61 @@ def kpi_summary(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
         tickets.select("avg").scalar().alias("avg_resolution_days"),
         "avg_subscription_days",
     )
+
+
+def customer_health(t: Tables, as_of: str | dt.date | None = None) -> DataFrame:
+    """One row per user with the signs of a customer about to leave.
+
+    Active subscriptions, revenue and failed charges of the last 90 days,
+    sessions of the last 30 days and of the 30 before, the last day of use and
+    the tickets open on ``as_of``.  Rows dated after ``as_of`` don't count;
+    where nothing matches, counts and sums are 0.
+
+    Each table is folded to a row per subscription or user before it is joined.
+    """
+    today = as_of_date(as_of)
+    ago = lambda days: F.date_sub(today, days)
+    paid = F.col("payment_status") == SUCCESS
+    charges = (
+        since(t.payments, "payment_date", ago(90), strict=True)
+        .where(F.col("payment_date") <= today)
+        .groupBy("subscription_id")
+        .agg(F.sum(F.when(paid, F.col("amount"))).alias("revenue"), F.count_if(F.col("payment_status") == FAILED).alias("failed"))
+    )
+    subscribed = (
+        t.subscriptions.select("subscription_id", "user_id", "subscription_status")
+        .join(charges, "subscription_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("subscription_status") == ACTIVE).alias("active_subscriptions"),
+            F.sum("revenue").alias("revenue_90d"),
+            F.sum("failed").alias("failed_90d"),
+        )
+    )
+    used = (
+        t.usage_logs.where(F.col("activity_date") <= today)
+        .groupBy("user_id")
+        .agg(
+            F.count_if(F.col("activity_date") > ago(30)).alias("sessions_30d"),
+            F.count_if((F.col("activity_date") > ago(60)) & (F.col("activity_date") <= ago(30))).alias("sessions_prior_30d"),
+            F.max("activity_date").alias("last_activity_date"),
+        )
+    )
+    tickets = (
+        t.support_tickets.where((F.col("created_date") <= today) & (F.col("resolved_date").isNull() | (F.col("resolved_date") > today)))
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("open_tickets"))
+    )
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return (
+        t.users.select("user_id")
+        .join(subscribed, "user_id", "left")
+        .join(used, "user_id", "left")
+        .join(tickets, "user_id", "left")
+        .select(
+            "user_id",
+            *map(count, ("active_subscriptions", "revenue_90d", "failed_90d", "sessions_30d", "sessions_prior_30d")),
+            "last_activity_date",
+            count("open_tickets"),
+        )
+    )
