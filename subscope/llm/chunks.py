@@ -77,19 +77,29 @@ def entries(chunk: int, keys: np.ndarray, counts: np.ndarray, ranges: int) -> pa
     })
 
 
-def tally(given: DataFrame, least: int = 2) -> DataFrame:
-    """:data:`ANSWERS` with the total of every key that reaches ``least``."""
+def tally(given: DataFrame, least: int = 2, mark_first: bool = False) -> DataFrame:
+    """:data:`ANSWERS` with the total of every key that reaches ``least``.
+
+    With ``mark_first`` the chunk with the smallest number among those that hold
+    a key gets the total as a negative number.
+    """
 
     def add(table: pa.Table) -> pa.Table:
         keys = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")]
         counts = [np.frombuffer(x.as_buffer(), np.int32) for x in table.column("counts")]
         _, which = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.bincount(which, weights=np.concatenate(counts)).astype(np.int64)[which]
+        if mark_first:
+            holder = np.repeat(table.column("_chunk").to_numpy(), [len(k) for k in keys])
+            first = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max)
+            np.minimum.at(first, which, holder)
         out, at = [], 0
         for chunk, mine in zip(table.column("_chunk").to_pylist(), keys):
             sums = total[at : at + len(mine)]
             at += len(mine)
             kept = sums >= least
+            if mark_first:
+                sums = np.where(first[which[at - len(mine) : at]] == chunk, -sums, sums)
             if kept.any():
                 out.append((chunk, mine[kept].tobytes(), sums[kept].tobytes()))
         return pa.table([pa.array([x[i] for x in out], t) for i, t in enumerate((pa.int32(), pa.binary(), pa.binary()))], names=["_chunk", "keys", "counts"])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from subscope.llm import chunks
@@ -107,13 +108,32 @@ def _kept_text(words: Words, gone: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     return kept, np.bincount(text[gone], minlength=texts)
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35) -> DataFrame:
+def _later(keys: np.ndarray, repeated: np.ndarray, totals: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    """Positions of the windows whose words an earlier window has.
+
+    The total of a repeated key is negative if no earlier chunk holds it;
+    ``seen`` marks those already met in this chunk and is brought up to date.
+    """
+    at = np.flatnonzero(chunks.among(repeated, keys))
+    which = np.searchsorted(repeated, keys[at])
+    found, first = np.unique(which, return_index=True)
+    new = first[(totals[found] < 0) & ~seen[found]]
+    seen[found] = True
+    return np.delete(at, new)
+
+
+def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35, keep_first: bool = False) -> DataFrame:
     """One row per input row: ``doc`` (the row itself), ``kept_text`` (the words
     left, joined by one space), ``n_words`` and ``n_removed``.
 
     A null text counts as empty; texts shorter than a window stay whole; rows
     that repeat are copies of each other and lose what they share.  ``length``
     is at least 4.
+
+    With ``keep_first`` a window goes only if an earlier one has its words, so one
+    of each passage stays; a text that repeats itself without a break shrinks to
+    what it repeats.  Earlier is the smaller chunk, then the smaller text: reruns
+    agree for one number of chunks, but for which of several equal texts is kept.
     """
     if length < 4:
         raise ValueError("a window has at least 4 words")
@@ -148,10 +168,14 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35) -> Dat
         return named(table, [_candidates(w, length, short, repeated) for w in slices(table)])
 
     def remove(table: pa.Table, answers: pa.Table) -> pa.Table:
-        repeated, _ = chunks.answered(answers)
+        repeated, totals = chunks.answered(answers)
         kept, removed, total = [], [], []
+        if keep_first:
+            table = table.take(pc.sort_indices(chunks.field(table, text)))
+            seen = np.zeros(len(repeated), bool)
         for w in slices(table):
-            at = np.flatnonzero(chunks.among(repeated, _windows(w, length)))
+            keys = _windows(w, length)
+            at = _later(keys, repeated, totals, seen) if keep_first else np.flatnonzero(chunks.among(repeated, keys))
             texts, gone = _kept_text(w, _spread(len(w.key), at, at + length))
             kept.append(texts)
             removed.append(gone)
@@ -165,5 +189,5 @@ def remove_repeats(docs: DataFrame, text: str = "text", length: int = 35) -> Dat
 
     short_ones = chunks.tally(chunked.groupBy("_chunk").applyInArrow(anchors, chunks.ENTRIES))
     double_ones = chunks.tally(chunks.together(chunked, short_ones, doubled, chunks.ENTRIES))
-    full_ones = chunks.tally(chunks.together(chunked, double_ones, windows, chunks.ENTRIES))
+    full_ones = chunks.tally(chunks.together(chunked, double_ones, windows, chunks.ENTRIES), mark_first=keep_first)
     return chunks.together(chunked, full_ones, remove, chunks.rows_with(chunked, "kept_text string, n_words bigint, n_removed bigint"))

@@ -38,3 +38,24 @@ def test_empty_table_and_clashing_columns(spark, documents):
     assert remove_repeats(documents([])).count() == 0
     clash = spark.createDataFrame([(None, "a b", 5), (None, "a b", 5)], "doc_id long, text string, _chunk int")
     assert [tuple(r) for r in remove_repeats(clash, length=4).select("doc._chunk", "kept_text").collect()] == [(5, "a b")] * 2
+
+
+@pytest.mark.parametrize("length", [4, 35])
+def test_one_of_each_passage_stays(spark, documents, length):
+    rng = random.Random(length)
+    new = iter(range(10**6))
+    fresh = lambda n: [f"w{next(new)}" for _ in range(n)]
+    passages = [fresh(rng.randrange(length, 3 * length)) for _ in range(6)]
+    # Fresh words part the passages, so that no window spans two of them.
+    texts = [[x for _ in range(rng.randrange(1, 4)) for x in fresh(3) + rng.choice(passages)] + fresh(2) for _ in range(40)]
+    texts += [passages[0], passages[0], fresh(2 * length)]
+    rows = remove_repeats(documents([" ".join(t) for t in texts] + [None]), length=length, keep_first=True).collect()
+    kept = {r.doc.doc_id: r.kept_text.split() for r in rows}
+    assert Counter(x for t in kept.values() for x in t) == Counter({x for t in texts for x in t})
+    assert sum(" ".join(passages[0]) in " ".join(t) for t in kept.values()) == 1
+    assert all(r.n_removed == r.n_words - len(kept[r.doc.doc_id]) for r in rows) and kept[42] == texts[42]
+
+
+def test_endless_repetition_shrinks_to_its_period(spark, documents):
+    rows = remove_repeats(documents(["same words " * 60]), length=35, keep_first=True).collect()
+    assert [(r.kept_text, r.n_removed) for r in rows] == [("same words", 118)]
