@@ -38,9 +38,9 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 35 words or more that stand elsewhere too; documents of
-    which nothing is left go."""
-    found = substring_dedup.remove_repeats(docs, length=35)
+    """Cut passages of 35 words or more that also stand earlier, so one of each
+    stays in the corpus; documents of which nothing is left go."""
+    found = substring_dedup.remove_repeats(docs, length=35, keep_first=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("doc.text"))
     doc = F.col("doc").withField("text", text).withField("n_chars", F.length(text).cast("long"))
     return found.where("n_removed < n_words").select(doc.alias("doc")).select("doc.*")
