@@ -204,13 +204,14 @@ def deferred_revenue(t: Tables) -> DataFrame:
             F.sum(F.when(F.col("yearly"), twelfths).otherwise(F.col("collected"))).alias("earned"),
         )
     )
-    span = sums.agg(F.min("month").alias("first"), F.max("month").alias("last")).where("first IS NOT NULL")
-    months = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
     # Ordered over months only, one row each.
-    balance = F.sum(F.col("collected") - F.col("earned")).over(Window.orderBy("month"))
+    in_order = Window.orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_order), -1), "month")
+    months = sums.withColumn("until", until).select("*", F.posexplode(F.sequence("month", "until", F.expr("INTERVAL 1 MONTH"))).alias("gap", "day"))
+    amount = lambda name: F.when(F.col("gap") == 0, F.coalesce(name, F.lit(0))).otherwise(0).cast(MONEY).alias(name)
+    balance = F.sum(F.col("collected") - F.col("earned")).over(in_order)
     return (
-        months.join(sums, "month", "left")
-        .select("month", *(F.coalesce(c, F.lit(0)).cast(MONEY).alias(c) for c in ("collected", "earned")))
+        months.select(F.col("day").alias("month"), amount("collected"), amount("earned"))
         .select(ym("month").alias("month"), "collected", "earned", balance.cast(MONEY).alias("deferred_balance"))
         .orderBy("month")
     )
