@@ -110,20 +110,18 @@ def _folder_pattern(location: str) -> str:
     return rf"^.*/{re.escape(location.rsplit('/', 1)[-1])}/(?:{RUNS}[0-9a-f]+/)?(.+=.*)/[^/]*$"
 
 
-def _folder(location: str) -> Column:
-    """Partition folders of the file that a row comes from."""
+def _folder(location: str, file: str) -> Column:
+    """Partition folders of the path in column ``file``."""
     # Paths are percent-encoded, but a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    path = F.url_decode(F.replace(file, F.lit("+"), F.lit("%2B")))
     return F.regexp_extract(path, _folder_pattern(location), 1)
 
 
-def read_compacted(spark: SparkSession, location: str, text_partitions: bool = False) -> DataFrame:
-    """The table at ``location`` with each compacted partition in its new files.
+def _scans(spark: SparkSession, location: str, text_partitions: bool) -> list[DataFrame]:
+    """One scan of the partitions never compacted and one of each compaction's.
 
-    Partition columns and their filters work as in a plain read; with
-    ``text_partitions`` they hold the text of the folder's name.
+    Only a scan knows the files of its rows (``_metadata``); their union does not.
     """
-    location = location.rstrip("/")
     plain = spark.read.parquet(location)
     pattern = re.compile(_folder_pattern(location))
     stored = {m[1] for m in map(pattern.match, map(unquote, plain.inputFiles())) if m}
@@ -135,18 +133,29 @@ def read_compacted(spark: SparkSession, location: str, text_partitions: bool = F
     places = {"": sorted(stored - set(replaced))}
     for folder, run in sorted(replaced.items()):
         places.setdefault(f"/{RUNS}{run}", []).append(folder)
-    parts = [
+    scans = [
         spark.read.schema(schema).option("basePath", location + place).parquet(*(f"{location}{place}/{f}" for f in folders))
         for place, folders in places.items()
         if folders
     ]
-    return reduce(DataFrame.unionByName, parts) if parts else plain
+    return scans or [plain]
+
+
+def read_compacted(spark: SparkSession, location: str, text_partitions: bool = False) -> DataFrame:
+    """The table at ``location`` with each compacted partition in its new files.
+
+    Partition columns and their filters work as in a plain read; with
+    ``text_partitions`` they hold the text of the folder's name.
+    """
+    return reduce(DataFrame.unionByName, _scans(spark, location.rstrip("/"), text_partitions))
 
 
-def _files(table: DataFrame, location: str) -> DataFrame:
+def _files(scans: list[DataFrame], location: str) -> DataFrame:
     """(folder, file, rows, bytes) of every data file that holds rows."""
-    found = table.select(_folder(location).alias("folder"), F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size"))
-    return found.groupBy("folder", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
+    columns = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_size").alias("size")]
+    found = reduce(DataFrame.unionByName, [scan.select(columns) for scan in scans])
+    counted = found.groupBy("file").agg(F.count(F.lit(1)).alias("rows"), F.max("size").alias("bytes"))
+    return counted.select(_folder(location, "file").alias("folder"), "file", "rows", "bytes")
 
 
 def compact_small_files(
@@ -173,9 +182,9 @@ def compact_small_files(
     partition being the folder's value as text.
     """
     location = location.rstrip("/")
-    table = read_compacted(spark, location, text_partitions=True)
+    scans = _scans(spark, location, text_partitions=True)
     small = F.count_if(F.col("bytes") < target_bytes) * 100 > F.count(F.lit(1)) * threshold_pct
-    before = _files(table, location).groupBy("folder").agg(
+    before = _files(scans, location).groupBy("folder").agg(
         F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"), small.alias("chosen")
     )
     # One row per partition folder.
@@ -183,20 +192,22 @@ def compact_small_files(
     slots = {r.folder: min(r.files, -(-r.bytes // target_bytes)) for r in before if r.chosen}
     if slots:
         run = uuid.uuid4().hex
-        counts = spark.createDataFrame(list(slots.items()), "_of string, _slots int")
+        counts = spark.createDataFrame(list(slots.items()), "folder string, _slots int")
+        chosen = _files(scans, location).join(F.broadcast(counts), "folder").select(F.col("folder").alias("_folder"), F.col("file").alias("_file"), "_slots")
         partition_columns = [part.split("=")[0] for part in next(iter(slots)).split("/")]
-        rows = table.withColumns({"_folder": _folder(location), "_at": F.xxhash64("_metadata.file_path", "_metadata.row_index")})
-        dealt = rows.join(F.broadcast(counts), F.col("_folder") == F.col("_of")).withColumn("_slot", F.pmod("_at", "_slots"))
+        placed = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+        rows = reduce(DataFrame.unionByName, [scan.withColumns(placed) for scan in scans])
+        dealt = rows.join(F.broadcast(chosen), "_file").withColumn("_slot", F.pmod(F.xxhash64("_file", "_row"), "_slots"))
         (
             dealt.repartition("_folder", "_slot")
-            .select(table.columns)
+            .select(scans[0].columns)
             .write.partitionBy(*partition_columns)
             .mode("errorifexists")
             .parquet(f"{location}/{RUNS}{run}")
         )
         done = spark.createDataFrame([(run, dt.datetime.now(dt.timezone.utc), list(slots))], COMPACTION)
         done.coalesce(1).write.mode("errorifexists").json(f"{location}/{LOG}/{run}")
-    after = {r.folder: r["count"] for r in _files(read_compacted(spark, location), location).groupBy("folder").count().collect()}
+    after = {r.folder: r["count"] for r in _files(_scans(spark, location, text_partitions=False), location).groupBy("folder").count().collect()}
     value = lambda folder: "/".join(unquote(part.split("=", 1)[1]) for part in folder.split("/"))
     return spark.createDataFrame(
         [(value(r.folder), r.files, after[r.folder], r.rows) for r in before],

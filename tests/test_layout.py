@@ -108,6 +108,17 @@ def test_compaction_rewrites_only_fragmented_months(spark, data_root, scratch):
     assert all(r.files_after == r.files_before == 1 for r in files.compact_small_files(spark, location, 1 << 20, 100).collect())
 
 
+def test_compaction_of_some_partitions_leaves_the_others(spark, scratch):
+    location = f"{scratch}/uneven"
+    rows = spark.range(40_000).withColumn("part", F.when(F.col("id") < 39_000, 1).otherwise(2))
+    rows.repartition(4).write.partitionBy("part").parquet(location)
+    for target, after in ((20_000, {"1": 4, "2": 1}), (1 << 20, {"1": 1, "2": 1})):
+        report = files.compact_small_files(spark, location, target).collect()
+        assert {r.partition: r.files_after for r in report} == after
+        assert {r.partition: r.rows for r in report} == {"1": 39_000, "2": 1_000}
+        assert rows_of(files.read_compacted(spark, location)) == rows_of(rows)
+
+
 def test_compaction_that_stops_before_its_record_changes_nothing(spark, scratch):
     # Two folders whose text would change if it were read as a number.
     location = f"{scratch}/stopped"
