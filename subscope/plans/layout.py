@@ -33,6 +33,10 @@ def _table_name(prefix: str) -> str:
 # Aim for output files of about this size when the caller gives no count.
 TARGET_FILE_BYTES = 256 << 20
 
+# Rows that one write task sorts.  Repeated values take little room in a file
+# but their full width in a sort, so the size of the files does not bound it.
+TASK_ROWS = 4_000_000
+
 
 def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
     """Number of write tasks that gives files of about ``target_bytes``.
@@ -49,6 +53,15 @@ def planned_partitions(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) ->
     return max(1, -(-size // target_bytes))
 
 
+def write_tasks(df: DataFrame) -> int:
+    """Number of write tasks that gives files of :data:`TARGET_FILE_BYTES` at
+    most and leaves each task about :data:`TASK_ROWS` rows to sort.
+
+    Counts the rows; for a stored table that reads footers only.
+    """
+    return max(planned_partitions(df), -(-df.count() // TASK_ROWS))
+
+
 def month_column(date_col: str) -> str:
     """Name of the month column derived from a date column
     (``payment_date`` gives ``payment_month``)."""
@@ -94,12 +107,12 @@ def partition_by_month(
     first column) before writing: each task holds a contiguous date range and
     writes one or two month folders, and a large month is spread over several
     tasks instead of landing in one.  Without ``num_partitions`` the task
-    count follows the input size, for files of about 256 MB.
+    count follows the input (:func:`write_tasks`).
     """
     spark = df.sparkSession
     month = month_column(date_col)
     tiebreak = tiebreak or [df.columns[0]]
-    n = num_partitions or planned_partitions(df)
+    n = num_partitions or write_tasks(df)
     out = df.withColumn(month, F.trunc(date_col, "month"))
     (
         out.repartitionByRange(n, F.col(date_col), *[F.col(c) for c in tiebreak])

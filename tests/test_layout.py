@@ -87,6 +87,18 @@ def test_composite_keeps_each_user_in_one_sorted_bucket(spark, data_root, scratc
         assert keys == sorted(keys)
 
 
+def rows_per_file(spark, location):
+    return [r["count"] for r in spark.read.parquet(location).groupBy("_metadata.file_path").count().collect()]
+
+
+def test_month_tasks_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 1000)
+    days = spark.range(8000).withColumn("day", F.lit(date(2024, 1, 1)))
+    out = layout.partition_by_month(days, "day", f"{scratch}/m")
+    assert max(rows_per_file(spark, f"{scratch}/m")) < 2000
+    assert rows_of(out.drop(layout.month_column("day"))) == rows_of(days)
+
+
 def test_compaction_rewrites_only_fragmented_months(spark, data_root, scratch):
     month = F.when(F.col("payment_id") % 9 > 0, F.trunc("payment_date", "month"))
     src = payments(spark, data_root).withColumn("payment_month", month)
