@@ -137,11 +137,11 @@ def cluster_by_filter(
     a filter on ``col`` skips the others.  A tiebreak column in the range key
     (default the first column) lets a value shared by most rows spread over
     several files.  Nulls sort first and are kept.  Without
-    ``num_partitions`` the file count follows the input size.
+    ``num_partitions`` the file count follows the input (:func:`write_tasks`).
     """
     spark = df.sparkSession
     tiebreak = tiebreak or [df.columns[0]]
-    n = num_partitions or planned_partitions(df)
+    n = num_partitions or write_tasks(df)
     order: list[Column] = [F.col(col).asc_nulls_first()] + [F.col(c) for c in tiebreak]
     (
         df.repartitionByRange(n, *order)

@@ -99,6 +99,14 @@ def test_month_tasks_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
     assert rows_of(out.drop(layout.month_column("day"))) == rows_of(days)
 
 
+def test_clustering_tasks_hold_a_bounded_number_of_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 1000)
+    same = spark.range(8000).withColumn("status", F.lit("paid"))
+    out = layout.cluster_by_filter(same, "status", f"{scratch}/c")
+    assert max(rows_per_file(spark, f"{scratch}/c")) < 2000
+    assert rows_of(out) == rows_of(same)
+
+
 def test_compaction_rewrites_only_fragmented_months(spark, data_root, scratch):
     month = F.when(F.col("payment_id") % 9 > 0, F.trunc("payment_date", "month"))
     src = payments(spark, data_root).withColumn("payment_month", month)
