@@ -68,29 +68,44 @@ def month_column(date_col: str) -> str:
     return month_of(date_col)
 
 
-def bucket_by_key(
-    df: DataFrame, key: str, n: int, location: str, name: str | None = None
-) -> DataFrame:
-    """Write ``df`` as ``n`` buckets on ``key``, sorted by ``key``, and return
-    the table read back through the catalog.
+def _write_buckets(df: DataFrame, key: str, sort: list[str], n: int, location: str, name: str) -> DataFrame:
+    """Write ``df`` as ``n`` buckets on ``key``, each file sorted on ``sort``,
+    and return the table read back through the catalog.
 
     Rows are first hash-partitioned on the key with the same hash the bucket
     writer uses, so each task writes exactly one bucket file instead of one
-    file per bucket.  The table is registered under a unique name with its
-    bucket spec, so a join of two tables bucketed alike on the join key reads
-    them without an exchange.
+    file per bucket.  If a bucket has more than :data:`TASK_ROWS` rows, tasks
+    take ranges of (bucket, ``sort``) instead, so that a large bucket, or a
+    key with very many rows, becomes several files of one bucket.
     """
-    spark = df.sparkSession
-    name = name or _table_name("bucketed")
+    bucket = F.pmod(F.hash(key), F.lit(n))
+    sizes = df.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("rows"))
+    found = sizes.agg(F.max("rows").alias("largest"), F.sum("rows").alias("rows")).first()
+    if (found.largest or 0) <= TASK_ROWS:
+        placed = df.repartition(n, key)
+    else:
+        placed = df.repartitionByRange(-(-found.rows // TASK_ROWS), bucket, *sort, df.columns[0])
     (
-        df.repartition(n, key)
-        .write.bucketBy(n, key)
-        .sortBy(key)
+        placed.write.bucketBy(n, key)
+        .sortBy(*sort)
         .option("path", location)
         .mode("errorifexists")
         .saveAsTable(name)
     )
-    return spark.table(name)
+    return df.sparkSession.table(name)
+
+
+def bucket_by_key(
+    df: DataFrame, key: str, n: int, location: str, name: str | None = None
+) -> DataFrame:
+    """Write ``df`` as ``n`` buckets on ``key``, sorted by ``key``, and return
+    the table read back through the catalog.
+
+    The table is registered under a unique name with its bucket spec, so a
+    join of two tables bucketed alike on the join key reads them without an
+    exchange.
+    """
+    return _write_buckets(df, key, [key], n, location, name or _table_name("bucketed"))
 
 
 def partition_by_month(
@@ -158,20 +173,11 @@ def cluster_composite(
     """Write ``df`` as ``n`` buckets on ``key`` sorted on ``key`` then ``col``,
     registered in the catalog, and return it read back.
 
-    All rows of one key share a bucket, and within the bucket file they are
+    All rows of one key share a bucket, and within a bucket file they are
     ordered by ``col``, which serves the lookups a (key, col) index served.
+    Files of a large bucket hold successive ranges of (key, col).
     """
-    spark = df.sparkSession
-    name = name or _table_name("clustered")
-    (
-        df.repartition(n, key)
-        .write.bucketBy(n, key)
-        .sortBy(key, col)
-        .option("path", location)
-        .mode("errorifexists")
-        .saveAsTable(name)
-    )
-    return spark.table(name)
+    return _write_buckets(df, key, [key, col], n, location, name or _table_name("clustered"))
 
 
 # Default layouts, replacing the secondary indexes: month folders for the

@@ -107,6 +107,23 @@ def test_clustering_tasks_hold_a_bounded_number_of_rows(spark, scratch, monkeypa
     assert rows_of(out) == rows_of(same)
 
 
+def test_large_buckets_become_several_sorted_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(layout, "TASK_ROWS", 1000)
+    # Half of the rows have one key.
+    rows = spark.range(8000).select("id", F.when(F.col("id") % 2 == 0, 7).otherwise(F.col("id") % 100).alias("key"), (F.col("id") * 37 % 1000).alias("at"))
+    out = layout.cluster_composite(rows, "key", "at", 4, f"{scratch}/b")
+    assert rows_of(out) == rows_of(rows)
+    assert max(rows_per_file(spark, f"{scratch}/b")) < 2000
+    stored = spark.read.parquet(f"{scratch}/b").select("_metadata.file_name", "_metadata.row_index", "key", "at").collect()
+    by_file, buckets = {}, {}
+    for r in sorted(stored):
+        by_file.setdefault(r.file_name, []).append((r.key, r.at))
+        buckets.setdefault(r.key, set()).add(r.file_name.split("_")[-1].split(".")[0])
+    assert all(found == sorted(found) for found in by_file.values())
+    assert all(len(found) == 1 for found in buckets.values())
+    assert "Exchange" not in out.groupBy("key").count()._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compaction_rewrites_only_fragmented_months(spark, data_root, scratch):
     month = F.when(F.col("payment_id") % 9 > 0, F.trunc("payment_date", "month"))
     src = payments(spark, data_root).withColumn("payment_month", month)
