@@ -18,10 +18,14 @@ from pyspark.sql import functions as F
 
 from subscope.llm.chunks import rows_with
 
-# Bounds of the training sample: different texts per language, characters of each.
+# Bounds of the excerpts in a dictionary: different texts per language, characters of each.
 SAMPLE_DOCUMENTS = 400
 SAMPLE_CHARS = 600
 
+# A dictionary has every word that stands in one of this many texts or more often,
+# and in two at least: a single text may have the wrong label.
+WORD_TEXTS = 1000
+
 UNDETERMINED = "und"
 
 # Compressed bytes from which a narrow win says something about the text.
@@ -44,10 +48,12 @@ def letters(text: str) -> bytes:
 def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang") -> dict[str, bytes]:
     """Raw-content dictionary of every language in ``labelled``.
 
-    The sample is the :data:`SAMPLE_DOCUMENTS` different texts of each language
-    with the smallest hashes, or all if there are fewer, with an excerpt of each
-    from a place that the hash decides; rows without text or language are left
-    out.  The most frequent language comes first.
+    It holds the words of all texts of the language, but for those rarer than one
+    text in :data:`WORD_TEXTS`, and then excerpts, which show how words follow each
+    other.  Excerpts come from the :data:`SAMPLE_DOCUMENTS` different texts with the
+    smallest hashes, or all if there are fewer, each from a place that the hash
+    decides; rows without text or language are left out.  The most frequent
+    language comes first.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text).alias("hash"))
     # One row per language, so it fits any task.
@@ -61,7 +67,16 @@ def fit_dictionaries(labelled: DataFrame, text: str = "text", lang: str = "lang"
     for row in sorted(sample.collect()):
         if len(found := texts.setdefault(row.lang, [])) < SAMPLE_DOCUMENTS:
             found.append(letters(row.text))
-    return {name: b" ".join(found) for name, found in texts.items()}
+    words = known.select("lang", F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("word")).where("word <> ''")
+    counted = words.groupBy("lang", "word").agg(F.count("*").alias("found")).where("found > 1")
+    common = counted.join(F.broadcast(share), "lang").where(F.col("found") * WORD_TEXTS >= F.col("n")).select("found", "word", "lang")
+    shown = {name: set(b" ".join(found).split()) for name, found in texts.items()}
+    rest: dict[str, list[bytes]] = {name: [] for name in texts}
+    # The most frequent come last, where a match costs least.
+    for row in sorted(common.collect()):
+        if (word := row.word.encode()) not in shown[row.lang]:
+            rest[row.lang].append(word)
+    return {name: b" ".join(rest[name] + found) for name, found in texts.items()}
 
 
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], margin: float = 0.0, text: str = "text", level: int = 3) -> DataFrame:

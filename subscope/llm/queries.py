@@ -33,7 +33,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document; a fifth is held out of training."""
     docs = _table(spark, data_dir, "documents", "doc_id", "text", "lang")
     dictionaries = language_id.fit_dictionaries(docs.where(~held_out("doc_id", 5)))
-    found = language_id.identify(docs.select("doc_id", "text"), dictionaries)
+    found = language_id.identify(docs.select("doc_id", "text"), dictionaries, margin=0.002)
     return found.select("doc.doc_id", held_out("doc.doc_id", 5).alias("held_out"), "lang_pred", "score", "rejected")
 
 

@@ -37,6 +37,13 @@ def test_copies_do_not_thin_out_the_sample(spark, documents):
     assert found["many"].count(b"other") == language_id.SAMPLE_DOCUMENTS
 
 
+def test_dictionaries_learn_from_every_text(spark, documents):
+    # Made-up words, each in two texts, more texts than there are excerpts.
+    words = ["".join("abcdefghij"[int(c)] for c in str(i)) for i in range(1000, 1000 + 2 * language_id.SAMPLE_DOCUMENTS)]
+    texts = [f"{a} {b}" for a, b in zip(words, words[1:] + words[:1])]
+    assert set(language_id.fit_dictionaries(documents(texts))["en"].decode().split()) == set(words)
+
+
 def test_excerpts_come_from_all_over_the_texts(spark, documents):
     opening = "shared opening " * 60
     found = language_id.fit_dictionaries(documents([opening + f"own {'y' * i} " * 300 for i in range(1, 40)]))["en"]
