@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, count
 from pathlib import Path
-from zlib import crc32
+from zlib import compress, crc32, decompress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subscope.llm import chunks
-from subscope.llm.words import text_slices
 
 SPACE = "▁"
 
@@ -34,7 +36,7 @@ LONGEST = 62
 END = "\0"
 
 # A word has many edges.  So many ranges of words keep those of one task small
-# enough to be sorted in memory.
+# enough to be sorted and folded in memory.
 RANGES_PER_CHUNK = 4
 
 NORMAL, UNKNOWN, BYTE = 1, 2, 6  # kinds of pieces in a model file
@@ -141,54 +143,63 @@ def read_model(path: str) -> PieceModel:
     return PieceModel(pieces, texts, bytes_at, re.compile(f"[{alone}]|{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" if alone else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+"))
 
 
-def segment(words: DataFrame, model: PieceModel) -> DataFrame:
-    """The distinct rows of ``words`` with the ``ids`` of each ``word``, null if
-    pieces do not cover it whole; a word without any piece has no row."""
+def lattice(words: DataFrame, model: PieceModel) -> DataFrame:
+    """One row per edge: a row of ``words`` with the ``begin`` and ``end`` of a
+    piece in its ``word``, and the ``rank`` in which that piece is merged."""
     longest = max(map(len, model.pieces))
-    table = words.sparkSession.createDataFrame(pa.table({
-        "piece": list(model.pieces), "id": pa.array([i for i, _ in model.pieces.values()], pa.int32()), "rank": [-s for _, s in model.pieces.values()]}))
+    _, rank = np.unique([-score for _, score in model.pieces.values()], return_inverse=True)
+    table = words.sparkSession.createDataFrame(pa.table({"piece": list(model.pieces), "rank": pa.array(rank, pa.int32())}))
     begins = words.select("*", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("begin"))
     ends = F.sequence(F.col("begin") + 1, F.least(F.col("begin") + longest, F.length("word")))
     spans = begins.select("*", F.explode(ends).alias("end"))
     edges = spans.withColumn("piece", F.substring(F.col("word"), F.col("begin") + 1, F.col("end") - F.col("begin"))).join(F.broadcast(table), "piece")
-    bit = lambda n: F.call_function("shiftleft", F.lit(1).cast("long"), n)
-    edge = F.struct(
-        "rank", "begin", "end", "id",
-        (bit(F.col("begin")) + bit(F.col("end"))).alias("ends"),
-        (bit(F.col("end")) - bit(F.col("begin") + 1)).alias("inner"))
-    lattice = edges.groupBy(*words.columns).agg(F.array_sort(F.collect_list(edge)).alias("edges"))
-    joins = lambda cuts, e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (F.bit_count(cuts.bitwiseAND(e["inner"])) == 1)
-    cuts = F.aggregate("edges", bit(F.length("word") + 1) - 1, lambda cuts, e: F.when(joins(cuts, e), cuts.bitwiseAND(F.bitwise_not(e["inner"]))).otherwise(cuts))
-    chosen = lambda e: (F.col("cuts").bitwiseAND(e["ends"]) == e["ends"]) & (F.col("cuts").bitwiseAND(e["inner"]) == 0)
-    found = F.array_sort(F.transform(F.filter("edges", chosen), lambda e: F.struct(e["begin"], e["id"].alias("id"))))
+    return edges.select(*words.columns, F.col("begin").cast("byte").alias("begin"), F.col("end").cast("byte").alias("end"), "rank")
+
+
+def fold(edges: pa.Table) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Segment the words of whole lattices: the words, the number of segments of
+    each, none if pieces do not cover it, and the lengths of all segments."""
+    coded = chunks.column(edges, "word").dictionary_encode()
+    number = lambda values: values.to_numpy(zero_copy_only=False).astype(np.int64)
+    begin, end, rank = (number(chunks.column(edges, name)) for name in ("begin", "end", "rank"))
+    # Edges by word, then by rank, the leftmost first.
+    key = np.sort(number(coded.indices) << 36 | rank << 12 | begin << 6 | end)
+    word, begin, end = key >> 36, key >> 6 & 63, key & 63
+    bit = lambda n: np.left_shift(np.int64(1), n)
+    ends, inner = bit(begin) | bit(end), bit(end) - bit(begin + 1)
+    size = number(pc.utf8_length(coded.dictionary))
+    cuts = bit(size) | bit(size) - 1
+    n = np.bincount(word, minlength=len(size))
+    first, most = np.cumsum(n) - n, np.argsort(-n)
+    for step in range(n.max(initial=0)):
+        # The next edge of every word that has one.
+        most = most[: np.searchsorted(-n[most], -step)]
+        at, now = first[most] + step, cuts[most]
+        gone = now & inner[at]
+        joins = (now & ends[at] == ends[at]) & (gone != 0) & (gone & gone - 1 == 0)
+        cuts[most] = np.where(joins, now & ~inner[at], now)
+    now = cuts[word]
     # Every boundary but the last begins a segment if no character lacks a piece.
-    # A filter on this would move below and fold the lattice again for each edge.
-    whole = F.size("found") == F.bit_count("cuts") - 1
-    return lattice.withColumn("cuts", cuts).withColumn("found", found).select(*words.columns, F.when(whole, F.col("found.id")).alias("ids"))
+    key = np.sort((word << 12 | begin << 6 | end)[(now & ends == ends) & (now & inner == 0)])
+    found = np.bincount(key >> 12, minlength=len(size))
+    whole = found == np.bitwise_count(cuts) - 1
+    return coded.dictionary.to_pylist(), np.where(whole, found, 0), ((key & 63) - (key >> 6 & 63))[whole[key >> 12]].astype(np.uint8)
 
 
 @dataclass
 class _Known:
-    """Ids of many words, end to end."""
+    """Values of numbered words, end to end."""
 
-    place: dict[str, int]
     sizes: np.ndarray
-    ids: np.ndarray
+    values: np.ndarray
 
     def __post_init__(self) -> None:
         self.begin = np.cumsum(self.sizes) - self.sizes
 
-    def add(self, words: list[str], ids: list[np.ndarray]) -> None:
-        self.place |= {word: len(self.place) + i for i, word in enumerate(words)}
-        self.begin = np.concatenate([self.begin, len(self.ids) + np.cumsum([0, *map(len, ids)])[:-1]])
-        self.sizes = np.concatenate([self.sizes, [len(x) for x in ids]])
-        self.ids = np.concatenate([self.ids, *ids])
-
-    def of(self, words: list[str]) -> np.ndarray:
-        at = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        size = self.sizes[at]
+    def of(self, words: np.ndarray) -> np.ndarray:
+        size = self.sizes[words]
         ends = np.cumsum(size)
-        return self.ids[np.repeat(self.begin[at] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
+        return self.values[np.repeat(self.begin[words] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
@@ -197,68 +208,74 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
 
     Each chunk of documents names its distinct words once, packed into one row
     per hash range of words.  A range's words are segmented where they meet, and
-    each chunk gets its own back with their ids.
+    each chunk gets the lengths of its words' pieces back, in the order in which
+    it named the words.
     """
-    chunked, ranges = chunks.by_chunk(docs, text)
-    ranges *= RANGES_PER_CHUNK
+    packed = chunks.packed(docs, text)
+    ranges = chunks.count_chunks(docs, text) * RANGES_PER_CHUNK
 
-    def distinct(table: pa.Table) -> pa.Table:
+    def by_range(words: Iterable[str]) -> dict[int, list[str]]:
+        """Words for the lattice, in order."""
+        found: dict[int, list[str]] = {}
+        for word in sorted(words):
+            if len(word) <= LONGEST and END not in word:
+                found.setdefault(crc32(word.encode()) % ranges, []).append(word)
+        return found
+
+    def distinct(packs: pa.Table) -> pa.Table:
         found: set[str] = set()
-        for value in chunks.field(table, text):
+        for value in chunks.unpack(packs).field(text):
             found.update(model.words(value.as_py() or ""))
-        packed: dict[int, list[str]] = {}
-        for word in sorted(found):
-            if len(word) <= LONGEST and END not in word:
-                packed.setdefault(crc32(word.encode()) % ranges, []).append(word)
-        chunk = table.column("_chunk")[0].as_py()
+        asked = by_range(found)
         return pa.table({
-            "_range": pa.array(list(packed), pa.int32()),
-            "_chunk": pa.array([chunk] * len(packed), pa.int32()),
-            "words": pa.array([END.join(words) for words in packed.values()], pa.string()),
+            "_range": pa.array(list(asked), pa.int32()),
+            "_chunk": pa.array([packs.column("_chunk")[0].as_py()] * len(asked), pa.int64()),
+            "words": pa.array([END.join(words) for words in asked.values()], pa.string()),
         })
 
-    def answer(asked: pa.Table, segmented: pa.Table) -> pa.Table:
-        segmented = segmented.select(["word", "ids"]).drop_null()
-        words, ids = chunks.column(segmented, "word").to_pylist(), chunks.column(segmented, "ids")
-        sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-        known = _Known({w: i for i, w in enumerate(words)}, sizes, ids.flatten().to_numpy(zero_copy_only=False))
-        out: dict[str, list] = {"words": [], "sizes": [], "ids": []}
-        for packed in asked.column("words"):
-            found = [w for w in packed.as_py().split(END) if w in known.place]
-            out["words"].append(END.join(found))
-            out["sizes"].append(sizes[[known.place[w] for w in found]].astype(np.uint8).tobytes() if found else b"")
-            out["ids"].append(known.of(found).astype(np.int32).tobytes())
+    def answer(asked: pa.Table, edges: pa.Table) -> pa.Table:
+        words, sizes, lengths = fold(edges)
+        place = {word: i for i, word in enumerate(words) if sizes[i]}
+        # The last entry, one length of 0, stands for all words that pieces do not cover.
+        known = _Known(np.append(sizes, 1), np.append(lengths, np.uint8(0)))
+        found = [known.of(np.array([place.get(word, len(words)) for word in value.as_py().split(END)])) for value in asked.column("words")]
         return pa.table({
-            "_chunk": chunks.column(asked, "_chunk"),
-            "words": pa.array(out["words"], pa.string()),
-            "sizes": pa.array(out["sizes"], pa.binary()),
-            "ids": pa.array(out["ids"], pa.binary()),
+            "_chunk": asked.column("_chunk"),
+            "_range": asked.column("_range"),
+            "lengths": pa.array([compress(x.tobytes(), 1) for x in found], pa.binary()),
         })
 
-    def look_up(table: pa.Table, answers: pa.Table) -> pa.Table:
-        words = [w for packed in answers.column("words") if len(packed.as_py()) for w in packed.as_py().split(END)]
-        joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-        known = _Known({w: i for i, w in enumerate(words)}, joined("sizes", np.uint8).astype(np.int64), joined("ids", np.int32))
-        texts = chunks.field(table, text)
-        values, lengths = [np.zeros(0, np.int32)], [0]
-        for a, b in text_slices(texts.fill_null("")):
-            found = [model.words(value.as_py() or "") for value in texts.slice(a, b - a)]
-            # Long words, and those with characters that have no piece.
-            rest = sorted({w for each in found for w in each if w not in known.place})
-            if rest:
-                known.add(rest, [model.ids(word, model.merge(word)) for word in rest])
-            for each in found:
-                values.append(known.of(each))
-                lengths.append(len(values[-1]))
-        return pa.table({"doc": chunks.column(table, "doc"), "ids": pa.ListArray.from_arrays(pa.array(np.cumsum(lengths), pa.int32()), pa.array(np.concatenate(values)))})
-
-    asked = chunked.groupBy("_chunk").applyInArrow(distinct, "_range int, _chunk int, words string").repartition(ranges, "_range")
+    def look_up(packs: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(packs):  # answers to a chunk that was packed anew
+            return pa.table({})
+        rows = chunks.unpack(packs)
+        number: dict[str, int] = defaultdict(count().__next__)
+        texts = [np.fromiter(map(number.__getitem__, model.words(value.as_py() or "")), np.int32) for value in rows.field(text)]
+        asked = by_range(number)
+        ids: list[list[int] | np.ndarray | None] = [None] * len(number)
+        for part, lengths in zip(answers.column("_range").to_pylist(), answers.column("lengths").to_pylist()):
+            each = iter(decompress(lengths))
+            for word in asked[part]:
+                at, found = 0, []
+                while at < len(word) and (size := next(each)):
+                    found.append(model.pieces[word[at : at + size]][0])
+                    at += size
+                ids[number[word]] = found or None
+        for word, i in number.items():
+            if ids[i] is None:  # a long word, or one with characters that have no piece
+                ids[i] = model.ids(word, model.merge(word))
+        known = _Known(np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.int32))
+        values = [known.of(words) for words in texts]
+        ends = np.cumsum([0, *map(len, values)])
+        return pa.table({"doc": rows, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))})
+
+    asked = packed.groupBy("_chunk").applyInArrow(distinct, "_range int, _chunk long, words string").repartition(ranges, "_range")
     words = asked.select(F.col("_range").alias("_part"), "_chunk", F.explode(F.split("words", r"\x00")).alias("word"))
-    # With a chunk beside each word, both sides read the same columns and Spark
-    # plans their exchange once.
-    words = words.groupBy("_part", "word").agg(F.min("_chunk").alias("_chunk"))
-    answers = asked.groupBy("_range").cogroup(segment(words, model).groupBy("_part")).applyInArrow(answer, "_chunk int, words string, sizes binary, ids binary")
-    return chunks.together(chunked, answers, look_up, chunks.rows_with(chunked, "ids array<int>"))
+    # As a chunk is asked for beside each word, both sides read the same columns
+    # and Spark plans their exchange once.
+    words = words.groupBy("_part", "word").agg(F.min("_chunk").alias("_chunk")).where("_chunk IS NOT NULL").drop("_chunk")
+    answers = asked.groupBy("_range").cogroup(lattice(words, model).groupBy("_part")).applyInArrow(answer, "_chunk long, _range int, lengths binary")
+    return chunks.together(packed, answers, look_up, chunks.rows_with(docs.select(F.struct("*").alias("doc")), "ids array<int>"))
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
