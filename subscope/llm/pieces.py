@@ -14,7 +14,7 @@ import struct
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain, count
+from itertools import count
 from pathlib import Path
 from zlib import compress, crc32, decompress
 
@@ -35,6 +35,9 @@ LONGEST = 62
 # Stands between packed words; a word that holds it is merged like a long one.
 END = "\0"
 
+# Marks the length of a word that pieces do not cover.
+UNCOVERED = 128
+
 # A word has many edges.  So many ranges of words keep those of one task small
 # enough to be sorted and folded in memory.
 RANGES_PER_CHUNK = 4
@@ -214,18 +217,20 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     packed = chunks.packed(docs, text)
     ranges = chunks.count_chunks(docs, text) * RANGES_PER_CHUNK
 
+    id_of = {piece: i for piece, (i, _) in model.pieces.items()}
+
     def by_range(words: Iterable[str]) -> dict[int, list[str]]:
-        """Words for the lattice, in order."""
+        """Words for the lattice, in the order given."""
         found: dict[int, list[str]] = {}
-        for word in sorted(words):
+        for word in words:
             if len(word) <= LONGEST and END not in word:
                 found.setdefault(crc32(word.encode()) % ranges, []).append(word)
         return found
 
     def distinct(packs: pa.Table) -> pa.Table:
-        found: set[str] = set()
+        found: dict[str, None] = {}
         for value in chunks.unpack(packs).field(text):
-            found.update(model.words(value.as_py() or ""))
+            found.update(dict.fromkeys(model.words(value.as_py() or "")))
         asked = by_range(found)
         return pa.table({
             "_range": pa.array(list(asked), pa.int32()),
@@ -236,9 +241,13 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     def answer(asked: pa.Table, edges: pa.Table) -> pa.Table:
         words, sizes, lengths = fold(edges)
         place = {word: i for i, word in enumerate(words) if sizes[i]}
-        # The last entry, one length of 0, stands for all words that pieces do not cover.
+        # The last entry stands for all words that pieces do not cover.
         known = _Known(np.append(sizes, 1), np.append(lengths, np.uint8(0)))
-        found = [known.of(np.array([place.get(word, len(words)) for word in value.as_py().split(END)])) for value in asked.column("words")]
+        found = []
+        for value in asked.column("words"):
+            named = value.as_py().split(END)
+            found.append(known.of(np.array([place.get(word, len(words)) for word in named])))
+            found[-1][found[-1] == 0] = [UNCOVERED | len(word) for word in named if word not in place]
         return pa.table({
             "_chunk": asked.column("_chunk"),
             "_range": asked.column("_range"),
@@ -252,20 +261,21 @@ def encode(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
         number: dict[str, int] = defaultdict(count().__next__)
         texts = [np.fromiter(map(number.__getitem__, model.words(value.as_py() or "")), np.int32) for value in rows.field(text)]
         asked = by_range(number)
-        ids: list[list[int] | np.ndarray | None] = [None] * len(number)
-        for part, lengths in zip(answers.column("_range").to_pylist(), answers.column("lengths").to_pylist()):
-            each = iter(decompress(lengths))
-            for word in asked[part]:
-                at, found = 0, []
-                while at < len(word) and (size := next(each)):
-                    found.append(model.pieces[word[at : at + size]][0])
-                    at += size
-                ids[number[word]] = found or None
-        for word, i in number.items():
-            if ids[i] is None:  # a long word, or one with characters that have no piece
-                ids[i] = model.ids(word, model.merge(word))
-        known = _Known(np.fromiter(map(len, ids), np.int64), np.fromiter(chain.from_iterable(ids), np.int32))
-        values = [known.of(words) for words in texts]
+        named = [word for part in answers.column("_range").to_pylist() for word in asked[part]]
+        lengths = np.frombuffer(b"".join(map(decompress, answers.column("lengths").to_pylist())), np.uint8)
+        ends = np.cumsum(lengths & UNCOVERED - 1, dtype=np.int64)
+        joined, begins = "".join(named), [0, *ends.tolist()]
+        ids = np.fromiter((id_of.get(joined[a:b], 0) for a, b in zip(begins, begins[1:])), np.int32, len(ends))
+        last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, named), np.int64, len(named))))
+        covered = np.flatnonzero(lengths[last] < UNCOVERED)
+        place = np.full(len(number), -1)
+        place[np.fromiter(map(number.__getitem__, named), np.int64, len(named))[covered]] = covered
+        # Long words, and those with characters that have no piece.
+        rest, every = np.flatnonzero(place < 0), list(number)
+        place[rest] = len(named) + np.arange(len(rest))
+        merged = [model.ids(every[i], model.merge(every[i])) for i in rest]
+        known = _Known(np.concatenate([np.diff(last, prepend=-1), np.array([len(x) for x in merged], np.int64)]), np.concatenate([ids, *merged]))
+        values = [known.of(place[words]) for words in texts]
         ends = np.cumsum([0, *map(len, values)])
         return pa.table({"doc": rows, "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(values)))})
 
